@@ -57,6 +57,11 @@ def add_days(ts: Column, days: int | Column) -> Column:
     return F.timestamp_add("DAY", days if isinstance(days, Column) else F.lit(days), ts)
 
 
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from ``start`` to ``end`` (both ``timestamp_ntz``), session-zone free."""
+    return F.timestamp_diff("MICROSECOND", start, end)
+
+
 def state_ladder(
     dateline: Column,
     local_clock: Column,

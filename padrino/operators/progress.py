@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from padrino.functions.time import as_of_literal, local_now, state_ladder, to_local
 from padrino.sources.schemas import PARTICIPANT_COLUMNS
-from padrino.sources.tables import Tables
+from padrino.sources.tables import Tables, bounded_broadcast
 
 STRANGE_ALERT_PATTERNS = ["%distance_too_short%", "%duration_too_short%"]
 """SQL LIKE patterns of the alert rule ('_' matches any one character)."""
@@ -151,7 +151,7 @@ def journey_progress(t: Tables, participants: DataFrame | None = None, rule: str
 
 def refresh_participants(participants: DataFrame, progress: DataFrame, as_of, age_idle: bool = False,
                          states: list[str] | None = None, clear_days: int = 7,
-                         obsolete_days: int = 9) -> DataFrame:
+                         obsolete_days: int = 9, carry: list[str] | None = None) -> DataFrame:
     """New snapshot: recounted drop-offs, the ladder in local time, audit stamps.
 
     A row is updated when it is open (``states`` or, by default, any state but
@@ -159,9 +159,11 @@ def refresh_participants(participants: DataFrame, progress: DataFrame, as_of, ag
     deadline.  With ``age_idle`` open rows without progress are also aged
     (counters kept).  Every other row and column passes through unchanged, so
     the row multiset is preserved.  The progress side is unique on its key,
-    so the left join never multiplies rows.
+    so the left join never multiplies rows.  ``carry`` names extra input
+    columns to pass through (for example the old state, for transition counts).
     """
-    p = participants.select(*PARTICIPANT_COLUMNS)
+    carry = list(carry or [])
+    p = participants.select(*PARTICIPANT_COLUMNS, *carry)
     prog = progress.select(
         "applicant_id",
         "dateline_dttm",
@@ -189,7 +191,7 @@ def refresh_participants(participants: DataFrame, progress: DataFrame, as_of, ag
         "updated_at_utc": F.when(update, as_of_literal(as_of)).otherwise(F.col("updated_at_utc")),
         "updated_at_local": F.when(update, local).otherwise(F.col("updated_at_local")),
     }
-    return joined.select(*[changes[c].alias(c) if c in changes else F.col(c) for c in PARTICIPANT_COLUMNS])
+    return joined.select(*[changes[c].alias(c) if c in changes else F.col(c) for c in PARTICIPANT_COLUMNS], *carry)
 
 
 def stage_journeys(t: Tables, participants: DataFrame | None = None, states: list[str] | None = None) -> DataFrame:
@@ -238,7 +240,7 @@ def staged_progress_input(staged: DataFrame, zones: DataFrame, rule: str) -> Dat
     """Turn staged journeys (and the staged zone table) into progress input rows."""
     flag = strange_by_alerts(F.col("alerts")) if rule == "alerts" else strange_by_pricing(F.col("ds_pricing_source"))
     return (
-        staged.join(F.broadcast(zones.select("region_id", "time_zone")), "region_id", "left")
+        staged.join(bounded_broadcast(zones.select("region_id", "time_zone"), 100_000), "region_id", "left")
         .select(
             F.col("driver_id").alias("applicant_id"),
             F.col("journey_id").alias("sk_journey"),
