@@ -62,6 +62,15 @@ def micros_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end)
 
 
+def utc_instant(ts_utc: Column) -> Column:
+    """A UTC wall-clock ``timestamp_ntz`` as the same instant (``timestamp``), session-zone free.
+
+    Streaming watermarks need an instant-typed event time.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(micros_between(epoch, ts_utc))
+
+
 def state_ladder(
     dateline: Column,
     local_clock: Column,

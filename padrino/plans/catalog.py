@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from padrino.plans import core, jobs, reports
+from padrino.plans import core, graph, jobs, models, reports, sketches, streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -81,4 +81,20 @@ CATALOG: dict[str, Query] = {
     "participants_validation": reports.participants_validation,
     "ledger_validation": reports.ledger_validation,
     "ledger_reconciliation": reports.ledger_reconciliation,
+    # approximate statistics, graph and models
+    "approx_distinct_drivers_by_region_day": sketches.approx_distinct_drivers_by_region_day,
+    "approx_dropoff_quantiles": sketches.approx_dropoff_quantiles,
+    "approx_heavy_referrers": sketches.approx_heavy_referrers,
+    "referral_tree_metrics": graph.referral_tree_metrics,
+    "achievement_propensity": models.achievement_propensity,
+    "dropoff_forecast": models.dropoff_forecast,
+    "referral_fraud_score": models.referral_fraud_score,
+    "referrer_segments": models.referrer_segments,
+    # streaming
+    "streaming_progress": streams.streaming_progress,
+    "streaming_first_dropoffs": streams.streaming_first_dropoffs,
+    "streaming_goal_reached": streams.streaming_goal_reached,
+    "streaming_late_arrivals": streams.streaming_late_arrivals,
+    "streaming_ledger_dedup": streams.streaming_ledger_dedup,
+    "streaming_region_dropoffs_hourly": streams.streaming_region_dropoffs_hourly,
 }
