@@ -165,7 +165,8 @@ def referrer_activity(t: Tables, participants: DataFrame) -> DataFrame:
         progress.strange_journeys(t, "pricing").withColumn("_s", F.lit(True)), "sk_journey", "left"
     )
     per_applicant = journeys.groupBy("applicant_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.count_if(F.coalesce(F.col("_s"), F.lit(False))).alias("_strange")
+        F.count_distinct("sk_journey").alias("_n"),
+        F.count_distinct(F.when(F.col("_s"), F.col("sk_journey"))).alias("_strange"),
     )
     strange = keys.join(per_applicant, "applicant_id").groupBy("godfather_id").agg(
         (F.sum("_strange") / F.sum("_n")).alias("strange_share")

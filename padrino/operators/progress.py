@@ -87,10 +87,13 @@ def open_participants(participants: DataFrame, states: list[str] | None = None)
 
 
 def participant_journeys(t: Tables, keys: DataFrame) -> DataFrame:
-    """Completed journeys of the drivers in ``keys`` (applicant_id, ...), one row per journey.
+    """Completed journeys of the drivers in ``keys`` (applicant_id, ...).
 
     Output: applicant_id, sk_journey, tm_start_utc_at, local_start (own-zone
     wall clock, NULL for unknown zones), fk_region_id, dt_start_local_at.
+    Exact copies of a journey are not removed here: every caller aggregates
+    per ``sk_journey`` next, and that aggregation collapses copies map-side
+    without an extra shuffle.
     """
     ids = keys.select("applicant_id").distinct()
     drivers = (
@@ -110,7 +113,6 @@ def participant_journeys(t: Tables, keys: DataFrame) -> DataFrame:
             "dt_start_local_at",
             to_local(F.col("tm_start_utc_at"), F.col("time_zone")).alias("local_start"),
         )
-        .distinct()
     )
 
 

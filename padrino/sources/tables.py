@@ -18,15 +18,26 @@ from pyspark.sql import functions as F
 from padrino.sources import schemas
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+_ROW_BOUNDS: dict[tuple[str, str], bool] = {}
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int, cache_key: str | None = None) -> DataFrame:
     """Broadcast ``df`` only after proving it holds at most ``max_rows`` rows.
 
     Used for the fixed dimensions (regions, agencies, end states, current
     terms).  Beyond the bound the frame is returned unhinted and adaptive
     query execution chooses the join strategy from runtime statistics.
+    ``cache_key`` (a table path) lets repeated plans in one application
+    reuse a check of the same immutable input.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.sparkSession.sparkContext.applicationId, cache_key) if cache_key else None
+    if key is not None and key in _ROW_BOUNDS:
+        small = _ROW_BOUNDS[key]
+    else:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        if key is not None:
+            _ROW_BOUNDS[key] = small
+    return F.broadcast(df) if small else df
 
 
 class Tables:
@@ -38,6 +49,7 @@ class Tables:
         self.fmt = fmt
         self._frames: dict[str, DataFrame] = {}
         self._small: dict[str, DataFrame] = {}
+        self._overridden: set[str] = set()
 
     def path(self, name: str) -> str:
         return os.path.join(self.base_dir, f"{name}.{self.fmt}")
@@ -49,6 +61,7 @@ class Tables:
             *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
         )
         self._small.pop(name, None)
+        self._overridden.add(name)
         return self
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -65,7 +78,8 @@ class Tables:
     def dimension(self, name: str) -> DataFrame:
         """A fixed-size dimension, broadcast once its row bound is checked."""
         if name not in self._small:
-            self._small[name] = bounded_broadcast(self[name], schemas.FIXED_DIMENSIONS[name])
+            cache_key = self.path(name) if name not in self._overridden else None
+            self._small[name] = bounded_broadcast(self[name], schemas.FIXED_DIMENSIONS[name], cache_key)
         return self._small[name]
 
     # Commonly used derived dimensions -------------------------------------------------
