@@ -195,8 +195,12 @@ def config_validation(config: DataFrame, regions: DataFrame) -> DataFrame:
 
 # State tables -----------------------------------------------------------------------------
 
-def participants_validation(participants: DataFrame) -> DataFrame:
-    """Participant rows breaking a basic rule, with the first rule broken."""
+def participants_validation(participants: DataFrame, keep_valid: bool = False) -> DataFrame:
+    """Participant rows breaking a basic rule, with the first rule broken.
+
+    With ``keep_valid`` every row is returned and valid rows carry a NULL
+    reason, so one pass can route rows to the quarantine and the clean table.
+    """
     expected_deadline = add_days(F.col("first_do_local_dttm"), F.col("conditions_week_num") * 7 + 1)
     bonus_ok = (F.col("bonus_request_id") == leg_id(REFERRER_SUFFIX)) | (
         F.col("bonus_request_id") == leg_id(APPLICANT_SUFFIX)
@@ -213,7 +217,8 @@ def participants_validation(participants: DataFrame) -> DataFrame:
             (F.col("bonus_request_id").isNotNull() & ~F.coalesce(bonus_ok, F.lit(False)), "bad_bonus_id"),
         ]
     )
-    return participants.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+    checked = participants.withColumn("reason", reason)
+    return checked if keep_valid else checked.filter(F.col("reason").isNotNull())
 
 
 def ledger_validation(ledger: DataFrame) -> DataFrame:

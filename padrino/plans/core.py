@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from padrino import DEFAULT_AS_OF
 from padrino.operators import bonuses, enrolment, outbox, profiles, progress, terms
+from padrino.plans.state import open_state, run_label
+from padrino.sources import schemas
 from padrino.sources.tables import Tables
 
 DEFAULT_CAMPAIGNS = {
@@ -59,14 +61,17 @@ def enrolment_candidates(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF
     return _candidates(_t(spark, base_dir), as_of, lookback_days)
 
 
-def appended_participants(t: Tables, as_of) -> DataFrame:
-    return enrolment.new_participants(t.referral_participants, _candidates(t, as_of))
+def enrol_participants(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, state_dir: str | None = None) -> DataFrame:
+    """The participant snapshot after enrolment: stored rows plus unseen applicants.
 
-
-def enrol_participants(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The participant snapshot after enrolment: stored rows plus unseen applicants."""
-    t = _t(spark, base_dir)
-    return enrolment.enrol(t.referral_participants, appended_participants(t, as_of))
+    Written as the next snapshot version under ``state_dir`` (never over the
+    version read) and returned as committed.
+    """
+    st = open_state(spark, base_dir, state_dir)
+    participants, version = st.current_participants()
+    appended = enrolment.new_participants(participants, _candidates(st.tables, as_of))
+    new_version = st.participants.write_next(enrolment.enrol(participants, appended), version)
+    return st.participants.read(new_version)
 
 
 def enrolment_summary(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -95,18 +100,19 @@ def cohort_outbox(spark: SparkSession, base_dir: str, bucket_size: int = 10_000)
 
 # Refresh -----------------------------------------------------------------------------
 
-def region_zones(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Region to time-zone lookup, copied as stored."""
-    return (
-        _t(spark, base_dir)
-        .ops_dim_region.selectExpr("id_region AS region_id", "ds_time_zone AS time_zone")
-        .distinct()
-    )
+def region_zones(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Region to time-zone lookup, copied as stored; replaces the staged region table."""
+    st = open_state(spark, base_dir, state_dir)
+    zones = st.tables.ops_dim_region.selectExpr("id_region AS region_id", "ds_time_zone AS time_zone").distinct()
+    return st.replace_staged("regions", zones)
 
 
-def stage_journeys(spark: SparkSession, base_dir: str, states: list[str] | None = None) -> DataFrame:
-    """Completed journeys of the chosen participants, denormalised for staging."""
-    return progress.stage_journeys(_t(spark, base_dir), states=states)
+def stage_journeys(spark: SparkSession, base_dir: str, states: list[str] | None = None,
+                   state_dir: str | None = None) -> DataFrame:
+    """Completed journeys of the chosen participants; replaces the staged journeys table."""
+    st = open_state(spark, base_dir, state_dir)
+    participants, _ = st.current_participants()
+    return st.replace_staged("journeys", progress.stage_journeys(st.tables, participants, states=states))
 
 
 def flag_strange_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -171,28 +177,47 @@ def bonus_requests(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> D
     return bonuses.bonus_requests(_t(spark, base_dir).referral_participants, as_of)
 
 
-def append_ledger(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The ledger after one payment run."""
-    t = _t(spark, base_dir)
-    return bonuses.append_ledger(t.referral_bonus_request, bonuses.bonus_requests(t.referral_participants, as_of))
+def _append_new_legs(st, participants, as_of) -> None:
+    ledger = st.ledger.read()
+    requests = bonuses.bonus_requests(participants, as_of)
+    new_rows = bonuses.number_ledger_rows(ledger, bonuses.new_ledger_rows(ledger, requests))
+    st.ledger.append(new_rows, f"pay-{run_label(as_of)}")
 
 
-def mark_paid(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Participants stamped with their bonus id once all their legs are in the ledger."""
-    t = _t(spark, base_dir)
-    requests = bonuses.bonus_requests(t.referral_participants, as_of)
-    new = bonuses.new_ledger_rows(t.referral_bonus_request, requests).select("referral_bonus_id")
-    ledger_ids = t.referral_bonus_request.select("referral_bonus_id").unionByName(new)
-    return bonuses.mark_paid(t.referral_participants, ledger_ids, as_of)
+def append_ledger(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, state_dir: str | None = None) -> DataFrame:
+    """The ledger after one payment run: stored rows untouched, new legs appended once."""
+    st = open_state(spark, base_dir, state_dir)
+    participants, _ = st.current_participants()
+    _append_new_legs(st, participants, as_of)
+    return st.ledger.read()
 
 
-def campaign_outbox(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, **campaigns: str) -> DataFrame:
-    """Campaign triggers for new enrolments and bonus legs."""
-    t = _t(spark, base_dir)
+def mark_paid(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, state_dir: str | None = None) -> DataFrame:
+    """Participants stamped with their bonus id once all their legs are in the ledger.
+
+    The ledger append commits first; the stamped snapshot is written after it,
+    from the ledger as committed.
+    """
+    st = open_state(spark, base_dir, state_dir)
+    participants, version = st.current_participants()
+    _append_new_legs(st, participants, as_of)
+    stamped = bonuses.mark_paid(participants, st.ledger.read(), as_of)
+    return st.participants.read(st.participants.write_next(stamped, version))
+
+
+def campaign_outbox(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, state_dir: str | None = None,
+                    **campaigns: str) -> DataFrame:
+    """Campaign triggers for new enrolments and bonus legs, committed to the outbox."""
+    st = open_state(spark, base_dir, state_dir)
+    participants, _ = st.current_participants()
     c = {**DEFAULT_CAMPAIGNS, **campaigns}
-    return outbox.campaign_outbox(
-        appended_participants(t, as_of), bonuses.bonus_requests(t.referral_participants, as_of), **c
+    rows = outbox.campaign_outbox(
+        enrolment.new_participants(participants, _candidates(st.tables, as_of)),
+        bonuses.bonus_requests(participants, as_of),
+        **c,
     )
+    part = st.outbox.append(rows, f"triggers-{run_label(as_of)}")
+    return spark.read.schema(schemas.OUTBOX).parquet(f"{st.outbox.root}/{part}")
 
 
 def run_summary(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

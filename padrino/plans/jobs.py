@@ -20,59 +20,14 @@ Write order makes a stop at any point harmless:
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padrino import DEFAULT_AS_OF
 from padrino.operators import bonuses, enrolment, outbox, profiles, progress, terms
 from padrino.plans.core import DEFAULT_CAMPAIGNS
-from padrino.session import work_dir
+from padrino.plans.state import ProgrammeState, open_state, run_label
 from padrino.sources import schemas
-from padrino.sources.snapshots import AppendStore, SnapshotStore
-from padrino.sources.tables import Tables
-
-
-class ProgrammeState:
-    """Where one deployment keeps its state, and how to read its current version."""
-
-    def __init__(self, spark: SparkSession, base_dir: str, state_dir: str):
-        self.spark, self.base_dir, self.state_dir = spark, base_dir, state_dir.rstrip("/")
-        self.tables = Tables(spark, base_dir)
-        self.participants = SnapshotStore(spark, f"{self.state_dir}/referral_participants", schemas.REFERRAL_PARTICIPANTS)
-        self.ledger = AppendStore(spark, f"{self.state_dir}/referral_bonus_request", schemas.REFERRAL_BONUS_REQUEST,
-                                  base=self.tables.referral_bonus_request)
-        self.outbox = AppendStore(spark, f"{self.state_dir}/outbox/campaigns", schemas.OUTBOX)
-
-    def current_participants(self) -> tuple[DataFrame, int | None]:
-        v = self.participants.latest()
-        if v is None:
-            return self.tables.referral_participants, None
-        return self.participants.read(v), v
-
-    def write_table(self, name: str, df: DataFrame) -> DataFrame:
-        """Commit ``df`` under a fresh folder for this run and read it back (lineage cut)."""
-        path = f"{self.state_dir}/runs/{name}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
-
-    def replace_staged(self, name: str, df: DataFrame) -> DataFrame:
-        """Write a new version of a staged table; readers take the newest committed one."""
-        store = SnapshotStore(self.spark, f"{self.state_dir}/staged/{name}", df.schema)
-        version = store.write_next(df, store.latest())
-        return store.read(version)
-
-
-def _state(spark: SparkSession, base_dir: str, state_dir: str | None) -> ProgrammeState:
-    if state_dir is None:
-        state_dir = os.path.join(work_dir(spark), f"padrino-{uuid.uuid4().hex[:12]}")
-    return ProgrammeState(spark, base_dir, state_dir)
-
-
-def _stamp(as_of) -> str:
-    return str(as_of).replace(" ", "T").replace(":", "")
 
 
 def enrol_job(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, state_dir: str | None = None,
@@ -83,7 +38,7 @@ def enrol_job(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, state_dir
     participant snapshot (old rows plus appended rows), the all-time cohort
     upload and the per-region counts.
     """
-    st = _state(spark, base_dir, state_dir)
+    st = open_state(spark, base_dir, state_dir)
     t = st.tables
     participants, version = st.current_participants()
     referrals = enrolment.attribute_referrals(t, enrolment.lookback_filter(as_of, lookback_days))
@@ -92,7 +47,7 @@ def enrol_job(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, state_dir
     appended = st.write_table("appended", enrolment.new_participants(participants, candidates))
     c = {**DEFAULT_CAMPAIGNS, **campaigns}
     empty_requests = spark.createDataFrame([], schemas.BONUS_REQUEST)
-    st.outbox.append(outbox.campaign_outbox(appended, empty_requests, **c), f"enrol-{_stamp(as_of)}")
+    st.outbox.append(outbox.campaign_outbox(appended, empty_requests, **c), f"enrol-{run_label(as_of)}")
     new_version = st.participants.write_next(enrolment.enrol(participants, appended), version)
     snapshot = st.participants.read(new_version)
     st.write_table("cohort", outbox.cohort_outbox(enrolment.participant_cohort(snapshot), bucket_size))
@@ -107,7 +62,7 @@ def refresh_job(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, rule: s
     Writes the snapshot as a new version, then one profile document per
     referrer and per applicant.
     """
-    st = _state(spark, base_dir, state_dir)
+    st = open_state(spark, base_dir, state_dir)
     participants, version = st.current_participants()
     prog = progress.journey_progress(st.tables, participants, rule=rule)
     new_version = st.participants.write_next(progress.refresh_participants(participants, prog, as_of), version)
@@ -122,7 +77,7 @@ def refresh_job(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, rule: s
 def refresh_staged_job(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, state_dir: str | None = None,
                        style: str = "iso", states: tuple[str, ...] = ("on_time",)) -> DataFrame:
     """Staged refresh (pricing rule): stage zones and journeys, then update on-time rows only."""
-    st = _state(spark, base_dir, state_dir)
+    st = open_state(spark, base_dir, state_dir)
     t = st.tables
     participants, version = st.current_participants()
     zones = st.replace_staged(
@@ -150,16 +105,16 @@ def pay_job(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, state_dir:
     Writes, in order: the new ledger part (each bonus id at most once), the
     payee triggers, the stamped participant snapshot and the run totals.
     """
-    st = _state(spark, base_dir, state_dir)
+    st = open_state(spark, base_dir, state_dir)
     participants, version = st.current_participants()
     requests = st.write_table("requests", bonuses.bonus_requests(participants, as_of, notes, explanation))
     ledger = st.ledger.read()
     new_rows = bonuses.number_ledger_rows(ledger, bonuses.new_ledger_rows(ledger, requests))
-    part = st.ledger.append(new_rows, f"pay-{_stamp(as_of)}")
+    part = st.ledger.append(new_rows, f"pay-{run_label(as_of)}")
     appended = spark.read.schema(schemas.REFERRAL_BONUS_REQUEST).parquet(f"{st.ledger.root}/{part}")
     c = {**DEFAULT_CAMPAIGNS, **campaigns}
     empty_enrol = spark.createDataFrame([], schemas.REFERRAL_PARTICIPANTS)
-    st.outbox.append(outbox.campaign_outbox(empty_enrol, requests, **c), f"pay-{_stamp(as_of)}")
+    st.outbox.append(outbox.campaign_outbox(empty_enrol, requests, **c), f"pay-{run_label(as_of)}")
     stamped = bonuses.mark_paid(participants, st.ledger.read(), as_of)
     st.participants.write_next(stamped, version)
     st.write_table(

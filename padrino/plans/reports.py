@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from padrino import DEFAULT_AS_OF
 from padrino.operators import progress, quality, reports, terms
+from padrino.plans.state import open_state
 from padrino.sources.tables import Tables
 
 
@@ -125,14 +126,23 @@ def journey_local_times(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.journey_local_times(Tables(spark, base_dir))
 
 
-def clean_journeys(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per journey whose copies agree."""
-    return quality.clean_journeys(Tables(spark, base_dir))
+def clean_journeys(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """One row per journey whose copies agree, written as a table partitioned by local date."""
+    st = open_state(spark, base_dir, state_dir)
+    return st.replace_staged("journeys_clean", quality.clean_journeys(st.tables), ["dt_start_local_at"])
 
 
-def journey_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Journeys failing an ingest check, with the first failure."""
-    return quality.journey_validation(Tables(spark, base_dir))
+def journey_validation(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Journeys failing an ingest check, with the first failure.
+
+    Failing journeys go to a quarantine table; the journeys passing every
+    check are written, one row per ``sk_journey``, as the validated table.
+    """
+    st = open_state(spark, base_dir, state_dir)
+    failing = st.quarantine("journeys", quality.journey_validation(st.tables))
+    passing = quality.clean_journeys(st.tables).join(failing.select("sk_journey"), "sk_journey", "left_anti")
+    st.replace_staged("journeys_validated", passing, ["dt_start_local_at"])
+    return failing
 
 
 def region_zone_validation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -146,14 +156,20 @@ def config_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.config_validation(t.referral_region_config, t.ops_dim_region)
 
 
-def participants_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Participant rows breaking a basic rule."""
-    return quality.participants_validation(Tables(spark, base_dir).referral_participants)
+def participants_validation(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Participant rows breaking a basic rule, written to a quarantine table; valid rows go on unchanged."""
+    st = open_state(spark, base_dir, state_dir)
+    participants, _ = st.current_participants()
+    checked = quality.participants_validation(participants, keep_valid=True)
+    checked = st.write_table("participants_checked", checked)
+    st.replace_staged("participants_valid", checked.filter(F.col("reason").isNull()).drop("reason"))
+    return st.quarantine("participants", checked.filter(F.col("reason").isNotNull()))
 
 
-def ledger_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ledger rows breaking a declared constraint."""
-    return quality.ledger_validation(Tables(spark, base_dir).referral_bonus_request)
+def ledger_validation(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Ledger rows breaking a declared constraint, written to a quarantine table."""
+    st = open_state(spark, base_dir, state_dir)
+    return st.quarantine("ledger", quality.ledger_validation(st.ledger.read()))
 
 
 def ledger_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -54,9 +54,10 @@ class SnapshotStore:
         version = self.latest() if version is None else version
         if version is None:
             return None
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={version:08d}")
+        df = self.spark.read.schema(self.schema).parquet(f"{self.root}/v={version:08d}")
+        return df.select(*self.schema.fieldNames())
 
-    def write_next(self, df: DataFrame, read_version: int | None) -> int:
+    def write_next(self, df: DataFrame, read_version: int | None, partition_by: list[str] | None = None) -> int:
         """Write ``df`` as the version after ``read_version``; never over a read version.
 
         Any folder already present -- committed, or left by a stopped attempt
@@ -68,7 +69,10 @@ class SnapshotStore:
         while nxt in taken:
             nxt += 1
         target = f"{self.root}/v={nxt:08d}"
-        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(target)
+        writer = df.select(*self.schema.fieldNames()).write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(target)
         return nxt
 
 
