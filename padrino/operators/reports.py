@@ -292,6 +292,23 @@ def frozen_terms_audit(participants: DataFrame, intervals: DataFrame) -> DataFra
     )
 
 
+def payee_statement(ledger: DataFrame) -> DataFrame:
+    """Per payee, currency and accounting month: legs, distinct bonus ids and amounts.
+
+    Repeated bonus ids are counted as paid (they were paid); ``bonus_ids``
+    next to ``legs`` shows how many of the legs were repeats.
+    """
+    major = F.when(F.col("currency_factor") != 0, F.col("amount") / F.col("currency_factor"))
+    return ledger.groupBy(
+        "driver_id", "currency", F.trunc("amount_dated_at", "month").alias("month")
+    ).agg(
+        F.count(F.lit(1)).cast("bigint").alias("legs"),
+        F.count_distinct("referral_bonus_id").cast("bigint").alias("bonus_ids"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("bigint").alias("amount_minor"),
+        F.coalesce(F.sum(major), F.lit(0.0)).cast("double").alias("amount_major"),
+    )
+
+
 def ledger_sync_backlog(ledger: DataFrame) -> DataFrame:
     """Ledger rows not yet synchronised downstream."""
     return ledger.filter(F.col("sended_to_couch").isNull() | F.col("couchdb_id").isNull()).select(

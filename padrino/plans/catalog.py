@@ -64,6 +64,7 @@ CATALOG: dict[str, Query] = {
     "state_distribution": reports.state_distribution,
     "state_transitions": reports.state_transitions,
     "ledger_sync_backlog": reports.ledger_sync_backlog,
+    "payee_statement": reports.payee_statement,
     "double_payment_audit": reports.double_payment_audit,
     "duplicate_participants": reports.duplicate_participants,
     "reciprocal_referrals": reports.reciprocal_referrals,

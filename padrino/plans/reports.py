@@ -76,6 +76,11 @@ def state_transitions(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, r
     return reports.state_transitions(after)
 
 
+def payee_statement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ledger legs and amounts per payee, currency and accounting month."""
+    return reports.payee_statement(Tables(spark, base_dir).referral_bonus_request)
+
+
 def ledger_sync_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ledger legs not yet synchronised downstream."""
     return reports.ledger_sync_backlog(Tables(spark, base_dir).referral_bonus_request)

@@ -77,7 +77,7 @@ def test_pay_job_twice_appends_each_leg_once(spark, pay_tables, tmp_path):
     assert sorted(r.referral_bonus_id for r in first.collect()) == ["g1_a1_referred", "g1_a1_referrer", "g1_a2_referrer"]
     second = jobs.pay_job(spark, pay_tables, AS_OF, state_dir=state)
     assert second.count() == 0
-    from padrino.plans.jobs import ProgrammeState
+    from padrino.plans.state import ProgrammeState
 
     st = ProgrammeState(spark, pay_tables, state)
     ledger = st.ledger.read()
