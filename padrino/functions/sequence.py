@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from padrino.session import work_dir
+
 
 def with_row_index(df: DataFrame, order: list[Column | str], name: str, start: Column | int = 0,
                    partitions: int | None = None) -> DataFrame:
@@ -19,6 +21,7 @@ def with_row_index(df: DataFrame, order: list[Column | str], name: str, start: C
     deterministic.
     """
     spark = df.sparkSession
+    work_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from padrino.session import work_dir
+
 
 def referral_edges(participants: DataFrame) -> DataFrame:
     """Distinct (referrer, applicant) edges, both present and different."""
@@ -50,6 +52,7 @@ def reachable_pairs(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
 
 def referral_tree_metrics(participants: DataFrame) -> DataFrame:
     """Direct referrals, all descendants and tree depth per referrer."""
+    work_dir(participants.sparkSession)
     edges = referral_edges(participants).checkpoint(eager=True)
     direct = edges.groupBy(F.col("src").alias("godfather_id")).agg(F.count(F.lit(1)).cast("bigint").alias("direct"))
     reach = reachable_pairs(edges).groupBy(F.col("root").alias("godfather_id")).agg(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the plans rely on.  AQE re-plans joins from runtime sizes (a
@@ -37,14 +39,17 @@ def build_session(master: str | None = None, app: str = "padrino", **conf: str)
 def work_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Jobs cut lineage and keep restartable intermediate tables here.  The
-    folder must be on storage every executor reaches; it is never invented
-    by the library.
+    Jobs cut lineage and keep restartable intermediate tables here.  On a
+    cluster the folder must be set and be on storage every executor reaches;
+    it is never invented there.  Only a local-mode session, whose executors
+    share the driver's disk, gets a fresh local folder when none is set.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         d = jdir.get() if jdir.isDefined() else None
+    if not d and spark.sparkContext.master.startswith("local"):
+        d = tempfile.mkdtemp(prefix="padrino-work-")
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     spark.sparkContext.setCheckpointDir(d)
