@@ -30,13 +30,17 @@ def _first_reason(rules: list[tuple]) -> F.Column:
 # Journeys ------------------------------------------------------------------------------
 
 def journey_copies(t: Tables) -> DataFrame:
-    """Per sk_journey: number of rows and number of distinct row values."""
-    whole = t.ops_fac_journey.groupBy(*JOURNEY_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    return whole.groupBy("sk_journey").agg(
-        F.sum("_n").cast("bigint").alias("copies"),
-        F.count(F.lit(1)).alias("_versions"),
-        F.first(F.struct(*[F.col(c) for c in JOURNEY_COLUMNS])).alias("_row"),
+    """Per sk_journey: number of rows, one of them, and whether all copies agree.
+
+    One aggregation with map-side combining: the smallest and the greatest
+    whole row of a journey are equal exactly when all its rows are equal.
+    ``_versions`` is 1 for agreeing copies and 2 otherwise.
+    """
+    row = F.struct(*[F.col(c) for c in JOURNEY_COLUMNS])
+    agg = t.ops_fac_journey.groupBy("sk_journey").agg(
+        F.count(F.lit(1)).cast("bigint").alias("copies"), F.min(row).alias("_row"), F.max(row).alias("_last")
     )
+    return agg.withColumn("_versions", F.when(F.col("_row").eqNullSafe(F.col("_last")), 1).otherwise(2)).drop("_last")
 
 
 def clean_journeys(t: Tables) -> DataFrame:

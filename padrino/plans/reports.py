@@ -134,7 +134,7 @@ def journey_local_times(spark: SparkSession, base_dir: str) -> DataFrame:
 def clean_journeys(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """One row per journey whose copies agree, written as a table partitioned by local date."""
     st = open_state(spark, base_dir, state_dir)
-    return st.replace_staged("journeys_clean", quality.clean_journeys(st.tables), ["dt_start_local_at"])
+    return st.replace_staged("journeys_clean", quality.clean_journeys(st.tables), ["dt_start_local_at"], ["fk_driver_id"])
 
 
 def journey_validation(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -146,7 +146,7 @@ def journey_validation(spark: SparkSession, base_dir: str, state_dir: str | None
     st = open_state(spark, base_dir, state_dir)
     failing = st.quarantine("journeys", quality.journey_validation(st.tables))
     passing = quality.clean_journeys(st.tables).join(failing.select("sk_journey"), "sk_journey", "left_anti")
-    st.replace_staged("journeys_validated", passing, ["dt_start_local_at"])
+    st.replace_staged("journeys_validated", passing, ["dt_start_local_at"], ["fk_driver_id"])
     return failing
 
 

@@ -42,9 +42,21 @@ class ProgrammeState:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def replace_staged(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write a new version of a staged table; readers take the newest committed one."""
+    def replace_staged(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
+                       cluster_by: list[str] | None = None) -> DataFrame:
+        """Write a new version of a staged table; readers take the newest committed one.
+
+        With ``partition_by`` the rows are first range-partitioned on the
+        partition columns plus ``cluster_by`` and sorted, so each task writes
+        a few large files of contiguous partitions, a crowded partition value
+        is split across tasks, and row-group statistics on ``cluster_by``
+        let later scans skip row groups.
+        """
         store = SnapshotStore(self.spark, f"{self.state_dir}/staged/{name}", df.schema)
+        if partition_by:
+            keys = list(partition_by) + list(cluster_by or [])
+            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            df = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
         version = store.write_next(df, store.latest(), partition_by)
         return store.read(version)
 
