@@ -1,0 +1 @@
+"""Runnable plans: every query as a function of (spark, base_dir, **params)."""
