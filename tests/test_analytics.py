@@ -196,3 +196,19 @@ def test_segments_and_fraud_scores_cover_every_referrer(spark, data_root):
 @pytest.mark.parametrize("name", ["streaming_ledger_dedup", "streaming_late_arrivals"])
 def test_streams_run(spark, data_root, name):
     assert CATALOG[name](spark, os.path.join(data_root, "sf0.001")).count() > 0
+
+
+def test_progress_laws_and_partitioning_independence(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    rows = CATALOG["journey_progress"](spark, base).collect()
+    assert all(r.do_net + r.do_strange == r.do_gross and r.do_strange >= 0 for r in rows)
+    before = sorted(map(tuple, rows))
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        after = sorted(map(tuple, CATALOG["journey_progress"](spark, base).collect()))
+        profiles = sorted(map(tuple, CATALOG["referrer_profiles"](spark, base).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert before == after
+    assert profiles == sorted(map(tuple, CATALOG["referrer_profiles"](spark, base).collect()))
