@@ -43,16 +43,20 @@ class UpsertSink:
 
 
 class AppendSink:
-    """``foreachBatch`` target appending each batch as one committed part."""
+    """``foreachBatch`` target appending each batch as one committed part, once per batch id."""
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType):
         self.schema = schema
         self.store = AppendStore(spark, root, schema)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        label = f"batch-{batch_id:010d}"
+        # A micro-batch replayed after a failure finds its own committed part and adds nothing.
+        if any(p.startswith(f"part={label}-") for p in self.store.parts()):
+            return
         rows = batch.select(*self.schema.fieldNames())
         if not rows.isEmpty():
-            self.store.append(rows, f"batch-{batch_id:010d}")
+            self.store.append(rows, label)
 
     def read(self) -> DataFrame:
         return self.store.read()

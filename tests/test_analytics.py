@@ -212,3 +212,14 @@ def test_progress_laws_and_partitioning_independence(spark, data_root):
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert before == after
     assert profiles == sorted(map(tuple, CATALOG["referrer_profiles"](spark, base).collect()))
+
+
+def test_append_sink_ignores_a_replayed_batch(spark, tmp_path):
+    from padrino.streaming.sinks import AppendSink
+
+    df = spark.createDataFrame([("a", 1)], "k string, v int")
+    sink = AppendSink(spark, str(tmp_path / "out"), df.schema)
+    sink(df, 0)
+    sink(df, 0)
+    sink(df, 1)
+    assert sink.read().count() == 2
