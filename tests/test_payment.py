@@ -134,3 +134,52 @@ def test_cohort_buckets_are_bounded_and_sorted(spark):
 def test_tables_reader_binds_by_name(spark, pay_tables):
     t = Tables(spark, pay_tables)
     assert t.referral_participants.count() == 3
+
+
+def _ledger_row(i, bonus_id, created, amount=1000, **kw):
+    row = {
+        "id": i, "referral_bonus_id": bonus_id, "region_id": "lima", "timezone": "America/Lima", "driver_id": "g1",
+        "amount": amount, "currency": "PEN", "currency_factor": 100, "tax_code": "", "amount_dated_at": D(2024, 2, 13),
+        "notes": "n", "explanation": "e", "category": "referral", "created_at_utc": created,
+        "sended_to_couch": "yes", "couchdb_id": "x",
+    }
+    row.update(kw)
+    return row
+
+
+def test_double_payments_and_ledger_checks(spark):
+    from padrino.operators import quality, reports
+
+    rows = [
+        _ledger_row(1, "g1_a1_referrer", T(2024, 2, 1)),
+        _ledger_row(5, "g1_a1_referrer", T(2024, 2, 3), amount=1200),
+        _ledger_row(3, "g1_a1_referrer", T(2024, 2, 3), amount=None),
+        _ledger_row(2, "g1_a2_referrer", T(2024, 2, 2), category="Referral"),
+        _ledger_row(4, "g1_a3_referrer", T(2024, 2, 2), currency=None, sended_to_couch=None),
+    ]
+    ledger = _df(spark, REFERRAL_BONUS_REQUEST, rows)
+    audit = reports.double_payment_audit(ledger).collect()
+    assert [(r.referral_bonus_id, r.copies, r.overpaid, r.first_created_at, r.last_created_at) for r in audit] == [
+        ("g1_a1_referrer", 3, 1200, T(2024, 2, 1), T(2024, 2, 3))
+    ]
+    reasons = {r.id: r.reason for r in quality.ledger_validation(ledger).collect()}
+    assert reasons == {2: "bad_category", 3: "bad_amount", 4: "null_required", 5: "repeated_bonus_id"}
+    assert sorted(r.id for r in reports.ledger_sync_backlog(ledger).collect()) == [4]
+    stats = {(r.driver_id, r.month): (r.legs, r.bonus_ids, r.amount_minor) for r in reports.payee_statement(ledger).collect()}
+    assert stats[("g1", D(2024, 2, 1))][0] == 4
+
+
+def test_reconciliation_issues(spark):
+    from padrino.operators import quality
+
+    parts = _df(spark, REFERRAL_PARTICIPANTS, [
+        participant(applicant_id="a1", state="achieved", bonus_request_id="g1_a1_referred"),
+        participant(applicant_id="a2", state="achieved"),
+        participant(applicant_id="a3", state="achieved", bonus_request_id="g1_a3_referred"),
+    ])
+    ledger = _df(spark, REFERRAL_BONUS_REQUEST, [
+        _ledger_row(1, "g1_a2_referrer", T(2024, 2, 1)),
+        _ledger_row(2, "g1_a3_referred", T(2024, 2, 1)),
+    ])
+    issues = {r.applicant_id: (r.issue, r.ledger_legs) for r in quality.ledger_reconciliation(parts, ledger).collect()}
+    assert issues == {"a1": ("stamp_not_in_ledger", 0), "a2": ("paid_not_stamped", 1), "a3": ("missing_leg", 1)}
