@@ -19,7 +19,9 @@ def duckdb_views(base_dir: str):
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = os.path.join(base_dir, f"{name}.parquet")
-        if os.path.exists(path):
+        if os.path.isdir(path):
+            path = os.path.join(path, "**", "*.parquet")
+        if os.path.exists(path) or "*" in path:
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
