@@ -154,3 +154,45 @@ def test_local_time_follows_offset_changes(spark):
     )
     got = [r[0] for r in df.select(to_local(F.col("ts"), F.lit("Europe/Madrid"))).collect()]
     assert got == [dt.datetime(2024, 3, 31, 1, 30), dt.datetime(2024, 3, 31, 3, 30)]
+
+
+def test_ladder_matches_a_plain_python_ladder_on_random_rows(spark):
+    import random
+    import zoneinfo
+
+    rng = random.Random(11)
+    zones = ["America/Lima", "Europe/Madrid", "America/Santiago", "Asia/Kolkata", None, "Not/AZone"]
+    now_utc = dt.datetime(2024, 2, 14, 12, 0)
+    rows, prog = [], []
+    for i in range(300):
+        zone = rng.choice(zones)
+        deadline = now_utc + dt.timedelta(seconds=rng.randint(-12 * 86400, 3 * 86400))
+        if i % 10 == 0:
+            deadline = deadline.replace(microsecond=0)
+        net = rng.randint(0, 5)
+        state = rng.choice(["on_time", "achieved", "expired", "clear", "obsolete", None])
+        rows.append(participant(applicant_id=f"a{i}", timezone=zone, dateline_dttm=deadline, state=state,
+                                conditions_required_do=3, do_num=9))
+        if i % 4:
+            prog.append((f"a{i}", deadline, net + 1, 1, net))
+
+    def expected(r, p):
+        if r["state"] in (None, "obsolete") or r["timezone"] not in zoneinfo.available_timezones() or p is None:
+            return r["state"], r["do_num"]
+        local = now_utc.replace(tzinfo=dt.timezone.utc).astimezone(zoneinfo.ZoneInfo(r["timezone"])).replace(tzinfo=None)
+        d, net = r["dateline_dttm"], p[4]
+        if d < local - dt.timedelta(days=9):
+            return "obsolete", net
+        if d < local - dt.timedelta(days=7):
+            return "clear", net
+        if net >= 3:
+            return "achieved", net
+        if d > local:
+            return "on_time", net
+        return "expired", net
+
+    by_id = {p[0]: p for p in prog}
+    p_df = _participants(spark, rows)
+    prog_df = spark.createDataFrame(prog, "applicant_id string, dateline_dttm timestamp_ntz, do_gross bigint, do_strange bigint, do_net bigint")
+    got = {r.applicant_id: (r.state, r.do_num) for r in progress.refresh_participants(p_df, prog_df, AS_OF).collect()}
+    assert got == {r["applicant_id"]: expected(r, by_id.get(r["applicant_id"])) for r in rows}
