@@ -22,6 +22,20 @@ RECOMMENDED_CONF = {
 }
 
 
+# Starting point for a large cluster (about 1000 executors, journey facts in
+# the hundreds of terabytes).  Shuffle partitions are an upper bound that AQE
+# coalesces; input splits are large because scans read few columns.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "64m",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
+
 def build_session(master: str | None = None, app: str = "padrino", **conf: str) -> SparkSession:
     """Create (or reuse) a session with :data:`RECOMMENDED_CONF` plus ``conf``.
 
