@@ -104,10 +104,20 @@ def streaming_late_arrivals(spark: SparkSession, base_dir: str, state_dir: str |
 
 
 def streaming_ledger_dedup(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Each bonus id passed on once, from the ledger read as a stream."""
+    """Each bonus id passed on once, from the ledger read as a stream.
+
+    Two queries share the source: one hands every bonus id downstream the
+    first time it is seen (its seen-id state survives restarts in the
+    checkpoint), the other keeps the table of first rows by creation time,
+    then id, which is returned.
+    """
     root = _state_dir(spark, state_dir, "ledger_dedup")
     t = Tables(spark, base_dir)
-    stream = js.ledger_dedup_stream(js.ledger_stream(spark, t.path("referral_bonus_request")))
+    source = js.ledger_stream(spark, t.path("referral_bonus_request"))
+    first_seen = js.ledger_first_seen_stream(source)
+    passed = AppendSink(spark, f"{root}/passed", first_seen.schema)
+    run_available(first_seen, passed, f"{root}/checkpoint-passed", mode="append")
+    stream = js.ledger_dedup_stream(source)
     sink = UpsertSink(spark, f"{root}/result", ["referral_bonus_id"], stream.schema)
     run_available(stream, sink, f"{root}/checkpoint")
     return sink.read(spark)

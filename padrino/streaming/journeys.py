@@ -218,6 +218,13 @@ def late_arrivals_stream(stream: DataFrame, t: Tables, late_hours: int = 24) ->
     )
 
 
+def ledger_first_seen_stream(stream: DataFrame) -> DataFrame:
+    """Ledger rows whose bonus id has not been seen before (append mode, one row per id)."""
+    return stream.dropDuplicates(["referral_bonus_id"]).select(
+        "id", "referral_bonus_id", "driver_id", "amount", "currency", "created_at_utc"
+    )
+
+
 def ledger_dedup_stream(stream: DataFrame) -> DataFrame:
     """One row per bonus id: its first row by creation time, then id (update mode)."""
     first = F.min(F.struct("created_at_utc", "id", "driver_id", "amount", "currency")).alias("_f")

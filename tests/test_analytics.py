@@ -223,3 +223,21 @@ def test_append_sink_ignores_a_replayed_batch(spark, tmp_path):
     sink(df, 0)
     sink(df, 1)
     assert sink.read().count() == 2
+
+
+def test_ledger_stream_passes_each_bonus_id_once_across_loads(spark, data_root, tmp_path):
+    from padrino.streaming.sinks import AppendSink
+
+    src = os.path.join(data_root, "sf0.001")
+    root = tmp_path / "tables"
+    root.mkdir()
+    ledger = spark.read.parquet(os.path.join(src, "referral_bonus_request.parquet"))
+    landing = root / "referral_bonus_request.parquet"
+    ledger.write.parquet(str(landing / "load=1"))
+    state = str(tmp_path / "state")
+    streams.streaming_ledger_dedup(spark, str(root), state_dir=state)
+    ledger.limit(5).write.parquet(str(landing / "load=2"))
+    result = streams.streaming_ledger_dedup(spark, str(root), state_dir=state)
+    passed = AppendSink(spark, os.path.join(state, "ledger_dedup", "passed"), result.schema).read()
+    n = ledger.select("referral_bonus_id").distinct().count()
+    assert result.count() == n and passed.count() == n
