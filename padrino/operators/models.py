@@ -4,8 +4,8 @@
   L-BFGS) over what is known when a participant enrols -- its frozen terms,
   the hour and weekday of its first drop-off and its referrer's earlier
   record.  Outcomes of a row are never among its own features.
-* drop-off forecast: per region, the mean of the same weekday over the last
-  four weeks of history, a robust seasonal baseline.
+* drop-off forecast: per region, the weekday pattern of the last four weeks
+  scaled by the region's recent level.
 * referral fraud score and referrer segments: interpretable rules over
   per-referrer aggregates.
 """
@@ -126,8 +126,16 @@ def daily_dropoffs(t: Tables) -> DataFrame:
 
 
 def seasonal_forecast(history: DataFrame, horizon: int = 7, weeks: int = 4) -> DataFrame:
-    """Forecast each region's next ``horizon`` days: mean of the last ``weeks`` same weekdays."""
-    last = F.lit(history.agg(F.max("local_date")).first()[0])
+    """Forecast each region's next ``horizon`` days from its weekly pattern and recent level.
+
+    The weekday pattern is the mean of the last ``weeks`` same weekdays; it is
+    scaled by the region's recent level -- the mean of its last 7 days over
+    the mean of its last ``7 * weeks`` days -- so a growing or shrinking
+    region is not forecast at its old volume.  One small window per
+    (region, future day) picks the lags; everything else is aggregation.
+    """
+    last_day = history.agg(F.max("local_date")).first()[0]
+    last = F.lit(last_day)
     regions = history.select("region_id").distinct()
     future = regions.select(
         "region_id",
@@ -142,10 +150,19 @@ def seasonal_forecast(history: DataFrame, horizon: int = 7, weeks: int = 4) -> D
     ).withColumn("hist_date", F.date_sub("local_date", F.col("k") * 7)).filter(F.col("hist_date") <= F.col("last"))
     rank = F.row_number().over(Window.partitionBy("region_id", "local_date").orderBy("k"))
     picked = lags.withColumn("_r", rank).filter(F.col("_r") <= weeks)
-    return (
+    pattern = (
         picked.join(history.withColumnRenamed("local_date", "hist_date"), ["region_id", "hist_date"], "left")
         .groupBy("region_id", "local_date")
-        .agg(F.greatest(F.coalesce(F.avg("y"), F.lit(0.0)), F.lit(0.0)).alias("forecast"))
+        .agg(F.coalesce(F.avg("y"), F.lit(0.0)).alias("_pattern"))
+    )
+    age = F.datediff(last, F.col("local_date"))
+    level = history.groupBy("region_id").agg(
+        F.avg(F.when(age < 7, F.col("y"))).alias("_recent"),
+        F.avg(F.when(age < 7 * weeks, F.col("y"))).alias("_base"),
+    )
+    ratio = F.when(F.col("_base") > 0, F.coalesce(F.col("_recent"), F.lit(0.0)) / F.col("_base")).otherwise(F.lit(1.0))
+    return pattern.join(level, "region_id").select(
+        "region_id", "local_date", F.greatest(F.col("_pattern") * ratio, F.lit(0.0)).alias("forecast")
     )
 
 
