@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from padrino.functions.payloads import json_text
 from padrino.functions.sequence import with_row_index
+from padrino.operators.enrolment import participant_cohort, skipped_candidates
 from padrino.operators.profiles import PROFILE_FIELDS
 
 
@@ -77,3 +78,25 @@ def cohort_outbox(cohort: DataFrame, bucket_size: int = 10_000, extra: dict[str,
     )
     members = [F.lit(v).alias(k) for k, v in (extra or {}).items()] + [F.col("ids")]
     return grouped.select("bucket", "ids", json_text(*members).alias("payload"))
+
+
+def run_totals(participants: DataFrame, candidates: DataFrame, appended: DataFrame, requests: DataFrame) -> DataFrame:
+    """One row of run totals for the alert channel.
+
+    active_before -- distinct applicants with a non-obsolete row before the run;
+    new_participants -- rows the run appends; skipped -- distinct candidate
+    applicants already enrolled; bonus_legs -- payable legs.  The four counts
+    are stacked and summed in one global aggregate (no cross join).
+    """
+    parts = [
+        participant_cohort(participants, active_only=True).select(F.lit(1).alias("active_before")),
+        appended.select(F.lit(1).alias("new_participants")),
+        skipped_candidates(participants, candidates).select("applicant_id").distinct().select(F.lit(1).alias("skipped")),
+        requests.select(F.lit(1).alias("bonus_legs")),
+    ]
+    cols = ["active_before", "new_participants", "skipped", "bonus_legs"]
+    stacked = None
+    for frame in parts:
+        shaped = frame.select(*[F.col(c) if c in frame.columns else F.lit(0).alias(c) for c in cols])
+        stacked = shaped if stacked is None else stacked.unionByName(shaped)
+    return stacked.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in cols])

@@ -222,20 +222,7 @@ def campaign_outbox(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, sta
 
 def run_summary(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Active before, new, skipped and payable-leg totals of one run."""
-    from pyspark.sql import functions as F
-
     t = _t(spark, base_dir)
     p = t.referral_participants
     cands = _candidates(t, as_of)
-    parts = [
-        enrolment.participant_cohort(p, active_only=True).select(F.lit(1).alias("active_before")),
-        enrolment.new_participants(p, cands).select(F.lit(1).alias("new_participants")),
-        enrolment.skipped_candidates(p, cands).select("applicant_id").distinct().select(F.lit(1).alias("skipped")),
-        bonuses.bonus_requests(p, as_of).select(F.lit(1).alias("bonus_legs")),
-    ]
-    cols = ["active_before", "new_participants", "skipped", "bonus_legs"]
-    stacked = None
-    for frame in parts:
-        shaped = frame.select(*[F.col(c) if c in frame.columns else F.lit(0).alias(c) for c in cols])
-        stacked = shaped if stacked is None else stacked.unionByName(shaped)
-    return stacked.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
+    return outbox.run_totals(p, cands, enrolment.new_participants(p, cands), bonuses.bonus_requests(p, as_of))

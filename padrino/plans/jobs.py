@@ -21,7 +21,6 @@ Write order makes a stop at any point harmless:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from padrino import DEFAULT_AS_OF
 from padrino.operators import bonuses, enrolment, outbox, profiles, progress, terms
@@ -36,7 +35,7 @@ def enrol_job(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, state_dir
 
     Writes, in order: the referrer triggers (campaign outbox), the new
     participant snapshot (old rows plus appended rows), the all-time cohort
-    upload and the per-region counts.
+    upload, the per-region counts and the run totals.
     """
     st = open_state(spark, base_dir, state_dir)
     t = st.tables
@@ -52,6 +51,7 @@ def enrol_job(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, state_dir
     snapshot = st.participants.read(new_version)
     st.write_table("cohort", outbox.cohort_outbox(enrolment.participant_cohort(snapshot), bucket_size))
     st.write_table("enrolment_summary", enrolment.enrolment_summary(current, participants, candidates, appended))
+    st.write_table("run_summary", outbox.run_totals(participants, candidates, appended, bonuses.bonus_requests(participants, as_of)))
     return appended
 
 
@@ -103,7 +103,8 @@ def pay_job(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, state_dir:
     """Daily payment; returns the ledger rows (13 written columns) this run appended.
 
     Writes, in order: the new ledger part (each bonus id at most once), the
-    payee triggers, the stamped participant snapshot and the run totals.
+    payee triggers, the stamped participant snapshot and the run totals
+    (``bonus_legs`` counts the legs this run appended).
     """
     st = open_state(spark, base_dir, state_dir)
     participants, version = st.current_participants()
@@ -117,8 +118,6 @@ def pay_job(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, state_dir:
     st.outbox.append(outbox.campaign_outbox(empty_enrol, requests, **c), f"pay-{run_label(as_of)}")
     stamped = bonuses.mark_paid(participants, st.ledger.read(), as_of)
     st.participants.write_next(stamped, version)
-    st.write_table(
-        "pay_summary",
-        appended.agg(F.count(F.lit(1)).cast("bigint").alias("bonus_legs")),
-    )
+    no_candidates = spark.createDataFrame([], schemas.REFERRAL_PARTICIPANTS)
+    st.write_table("run_summary", outbox.run_totals(participants, no_candidates, no_candidates, appended))
     return appended.select(*schemas.LEDGER_WRITTEN_COLUMNS)
