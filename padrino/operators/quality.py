@@ -29,27 +29,31 @@ def _first_reason(rules: list[tuple]) -> F.Column:
 
 # Journeys ------------------------------------------------------------------------------
 
-def journey_copies(t: Tables) -> DataFrame:
-    """Per sk_journey: number of rows, one of them, and whether all copies agree.
+def journey_copy_stats(t: Tables) -> DataFrame:
+    """Per sk_journey: its number of rows and whether all of them are identical.
 
-    One aggregation with map-side combining: the smallest and the greatest
-    whole row of a journey are equal exactly when all its rows are equal.
-    ``_versions`` is 1 for agreeing copies and 2 otherwise.
+    Rows are compared through two independent 64- and 32-bit hashes of the
+    whole row (min equals max for both), so the check is one hash
+    aggregation with fixed-width buffers and map-side combining.
     """
-    row = F.struct(*[F.col(c) for c in JOURNEY_COLUMNS])
-    agg = t.ops_fac_journey.groupBy("sk_journey").agg(
-        F.count(F.lit(1)).cast("bigint").alias("copies"), F.min(row).alias("_row"), F.max(row).alias("_last")
+    cols = [F.col(c) for c in JOURNEY_COLUMNS]
+    h1, h2 = F.xxhash64(*cols), F.hash(*cols)
+    stats = t.ops_fac_journey.groupBy("sk_journey").agg(
+        F.count(F.lit(1)).cast("bigint").alias("copies"),
+        F.min(h1).alias("_h1_lo"),
+        F.max(h1).alias("_h1_hi"),
+        F.min(h2).alias("_h2_lo"),
+        F.max(h2).alias("_h2_hi"),
     )
-    return agg.withColumn("_versions", F.when(F.col("_row").eqNullSafe(F.col("_last")), 1).otherwise(2)).drop("_last")
+    agree = (F.col("_h1_lo") == F.col("_h1_hi")) & (F.col("_h2_lo") == F.col("_h2_hi"))
+    return stats.select("sk_journey", "copies", agree.alias("agree"))
 
 
-def clean_journeys(t: Tables) -> DataFrame:
+def clean_journeys(t: Tables, stats: DataFrame | None = None) -> DataFrame:
     """One row per journey whose copies all agree; conflicting journeys are left out."""
-    return (
-        journey_copies(t)
-        .filter(F.col("_versions") == 1)
-        .select(*[F.col(f"_row.{c}").alias(c) for c in JOURNEY_COLUMNS])
-    )
+    stats = journey_copy_stats(t) if stats is None else stats
+    agreeing = stats.filter(F.col("agree")).select("sk_journey")
+    return t.ops_fac_journey.join(agreeing, "sk_journey", "left_semi").distinct().select(*JOURNEY_COLUMNS)
 
 
 def journey_local_times(t: Tables) -> DataFrame:
@@ -67,42 +71,45 @@ def journey_local_times(t: Tables) -> DataFrame:
     )
 
 
-def journey_validation(t: Tables) -> DataFrame:
-    """Journeys with a problem and the first problem found, with their number of rows."""
-    copies = journey_copies(t)
+def journey_validation(t: Tables, stats: DataFrame | None = None, clean: DataFrame | None = None) -> DataFrame:
+    """Journeys with a problem and the first problem found, with their number of rows.
 
-    def row(c: str) -> F.Column:
-        return F.col(f"_row.{c}")
-
-    drivers = t.ops_dim_driver.select(F.col("sk_driver").alias("_d")).distinct().withColumn("_has_d", F.lit(True))
+    ``stats`` and ``clean`` may be passed when the caller has already
+    materialised :func:`journey_copy_stats` and :func:`clean_journeys`.
+    """
+    stats = journey_copy_stats(t) if stats is None else stats
+    clean = clean_journeys(t, stats) if clean is None else clean
+    conflicting = stats.filter(~F.col("agree")).select(
+        "sk_journey", F.lit("conflicting_copies").alias("reason"), "copies"
+    )
+    drivers = t.ops_dim_driver.select(F.col("sk_driver").alias("fk_driver_id")).distinct().withColumn("_has_d", F.lit(True))
     regions = t.dimension("ops_dim_region").select(
-        F.col("sk_region").alias("_r"), F.lit(True).alias("_has_r"), known_zone("ds_time_zone").alias("_zone")
+        F.col("sk_region").alias("fk_region_id"), F.lit(True).alias("_has_r"), known_zone("ds_time_zone").alias("_zone")
+    )
+    agencies = t.dimension("ops_dim_agency").select(F.col("sk_agency").alias("fk_agency_id"), F.lit(True).alias("_has_a"))
+    states = t.dimension("ops_dim_end_state").select(
+        F.col("sk_end_state").alias("fk_end_state_id"), F.lit(True).alias("_has_e")
     )
-    agencies = t.dimension("ops_dim_agency").select(F.col("sk_agency").alias("_a"), F.lit(True).alias("_has_a"))
-    states = t.dimension("ops_dim_end_state").select(F.col("sk_end_state").alias("_e"), F.lit(True).alias("_has_e"))
     j = (
-        copies.withColumn("_d", row("fk_driver_id"))
-        .withColumn("_r", row("fk_region_id"))
-        .withColumn("_a", row("fk_agency_id"))
-        .withColumn("_e", row("fk_end_state_id"))
-        .join(drivers, "_d", "left")
-        .join(regions, "_r", "left")
-        .join(agencies, "_a", "left")
-        .join(states, "_e", "left")
-    )
-    local_date = to_local(row("tm_start_utc_at"), F.col("_zone")).cast("date")
+        clean.join(stats.select("sk_journey", "copies"), "sk_journey")
+        .join(drivers, "fk_driver_id", "left")
+        .join(regions, "fk_region_id", "left")
+        .join(agencies, "fk_agency_id", "left")
+        .join(states, "fk_end_state_id", "left")
+    )
+    local_date = to_local(F.col("tm_start_utc_at"), F.col("_zone")).cast("date")
     reason = _first_reason(
         [
-            (F.col("_versions") > 1, "conflicting_copies"),
             (F.col("_has_d").isNull(), "unknown_driver"),
             (F.col("_has_r").isNull(), "unknown_region"),
             (F.col("_has_a").isNull(), "unknown_agency"),
             (F.col("_has_e").isNull(), "unknown_end_state"),
-            (row("dt_start_local_at").isNull(), "null_local_date"),
-            (F.col("_zone").isNotNull() & (local_date != row("dt_start_local_at")), "local_date_mismatch"),
+            (F.col("dt_start_local_at").isNull(), "null_local_date"),
+            (F.col("_zone").isNotNull() & (local_date != F.col("dt_start_local_at")), "local_date_mismatch"),
         ]
     )
-    return j.select("sk_journey", reason.alias("reason"), "copies").filter(F.col("reason").isNotNull())
+    single = j.select("sk_journey", reason.alias("reason"), "copies").filter(F.col("reason").isNotNull())
+    return conflicting.unionByName(single)
 
 
 def first_dropoff_per_driver(t: Tables, journeys: DataFrame | None = None) -> DataFrame:

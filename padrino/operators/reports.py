@@ -74,13 +74,16 @@ def driver_daily_dropoffs(t: Tables) -> DataFrame:
     )
     drivers = t.ops_dim_driver.select(F.col("sk_driver").alias("fk_driver_id"), F.col("id_driver").alias("driver_id")).distinct()
     strange = progress.strange_journeys(t, "pricing").withColumn("_s", F.lit(True))
+    # After the distinct every journey is one row and both lookups are unique
+    # on their keys, so plain counts (partial aggregation, no distinct
+    # expansion) are exact.
     return (
         j.join(drivers, "fk_driver_id")
         .join(strange, "sk_journey", "left")
         .groupBy("driver_id", F.col("dt_start_local_at").alias("local_date"))
         .agg(
-            F.count_distinct("sk_journey").cast("bigint").alias("dropoffs"),
-            F.count_distinct(F.when(F.col("_s"), F.col("sk_journey"))).cast("bigint").alias("strange"),
+            F.count(F.lit(1)).cast("bigint").alias("dropoffs"),
+            F.count_if(F.coalesce(F.col("_s"), F.lit(False))).cast("bigint").alias("strange"),
         )
     )
 
@@ -95,8 +98,8 @@ def strange_rate_by_agency(t: Tables) -> DataFrame:
         .join(strange, "sk_journey", "left")
         .groupBy("id_agency")
         .agg(
-            F.count_distinct("sk_journey").cast("bigint").alias("dropoffs"),
-            F.count_distinct(F.when(F.col("_s"), F.col("sk_journey"))).cast("bigint").alias("strange"),
+            F.count(F.lit(1)).cast("bigint").alias("dropoffs"),
+            F.count_if(F.coalesce(F.col("_s"), F.lit(False))).cast("bigint").alias("strange"),
         )
     )
     return per.withColumn("strange_share", F.col("strange") / F.col("dropoffs"))

@@ -132,9 +132,14 @@ def journey_local_times(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_journeys(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
-    """One row per journey whose copies agree, written as a table partitioned by local date."""
+    """One row per journey whose copies agree, written as a table partitioned by local date.
+
+    The result is materialised once before the range-partitioned write, so
+    sampling the range bounds does not recompute it.
+    """
     st = open_state(spark, base_dir, state_dir)
-    return st.replace_staged("journeys_clean", quality.clean_journeys(st.tables), ["dt_start_local_at"], ["fk_driver_id"])
+    clean = st.write_table("journeys_agreeing", quality.clean_journeys(st.tables))
+    return st.replace_staged("journeys_clean", clean, ["dt_start_local_at"], ["fk_driver_id"])
 
 
 def journey_validation(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -142,10 +147,14 @@ def journey_validation(spark: SparkSession, base_dir: str, state_dir: str | None
 
     Failing journeys go to a quarantine table; the journeys passing every
     check are written, one row per ``sk_journey``, as the validated table.
+    The copy statistics and the agreeing rows are materialised once and
+    reused by both outputs.
     """
     st = open_state(spark, base_dir, state_dir)
-    failing = st.quarantine("journeys", quality.journey_validation(st.tables))
-    passing = quality.clean_journeys(st.tables).join(failing.select("sk_journey"), "sk_journey", "left_anti")
+    stats = st.write_table("journey_copy_stats", quality.journey_copy_stats(st.tables))
+    clean = st.write_table("journeys_agreeing", quality.clean_journeys(st.tables, stats))
+    failing = st.quarantine("journeys", quality.journey_validation(st.tables, stats, clean))
+    passing = clean.join(failing.select("sk_journey"), "sk_journey", "left_anti")
     st.replace_staged("journeys_validated", passing, ["dt_start_local_at"], ["fk_driver_id"])
     return failing
 
