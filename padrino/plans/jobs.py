@@ -56,16 +56,18 @@ def enrol_job(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, state_dir
 
 
 def refresh_job(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, rule: str = "alerts",
-                state_dir: str | None = None, style: str = "dmy") -> DataFrame:
+                state_dir: str | None = None, style: str = "dmy", age_idle: bool = False) -> DataFrame:
     """Daily refresh; returns the new participant snapshot.
 
     Writes the snapshot as a new version, then one profile document per
-    referrer and per applicant.
+    referrer and per applicant.  ``age_idle`` also ages open participants
+    that have no counted journey.
     """
     st = open_state(spark, base_dir, state_dir)
     participants, version = st.current_participants()
     prog = progress.journey_progress(st.tables, participants, rule=rule)
-    new_version = st.participants.write_next(progress.refresh_participants(participants, prog, as_of), version)
+    refreshed = progress.refresh_participants(participants, prog, as_of, age_idle=age_idle)
+    new_version = st.participants.write_next(refreshed, version)
     snapshot = st.participants.read(new_version)
     st.write_table(
         "profiles",
