@@ -40,21 +40,56 @@ def outcome_label(p: DataFrame) -> Column:
     return F.when(won, F.lit(1.0)).when(lost, F.lit(0.0))
 
 
+def referrer_record(p: DataFrame) -> DataFrame:
+    """Per (referrer, enrolment stamp): referrals and wins enrolled strictly earlier.
+
+    A running window over all of a referrer's referrals would put a very
+    widely shared referrer in one task.  The prefix is split instead: a
+    running sum over the referrer's days (one row per day) plus a running
+    sum within the day, both over pre-aggregated rows.
+    """
+    won = F.coalesce(F.col("label"), F.lit(0.0))
+    per_stamp = (
+        p.groupBy("godfather_id", "created_at_utc")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum(won).alias("_w"))
+        .withColumn("_day", F.to_date("created_at_utc"))
+    )
+    per_day = per_stamp.groupBy("godfather_id", "_day").agg(F.sum("_n").alias("_dn"), F.sum("_w").alias("_dw"))
+    before_day = Window.partitionBy("godfather_id").orderBy(F.col("_day").asc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    days = per_day.select(
+        "godfather_id",
+        "_day",
+        F.coalesce(F.sum("_dn").over(before_day), F.lit(0)).alias("_bn"),
+        F.coalesce(F.sum("_dw").over(before_day), F.lit(0.0)).alias("_bw"),
+    )
+    before_stamp = Window.partitionBy("godfather_id", "_day").orderBy(
+        F.col("created_at_utc").asc_nulls_last()
+    ).rowsBetween(Window.unboundedPreceding, -1)
+    within = per_stamp.select(
+        "godfather_id",
+        "created_at_utc",
+        "_day",
+        F.coalesce(F.sum("_n").over(before_stamp), F.lit(0)).alias("_in"),
+        F.coalesce(F.sum("_w").over(before_stamp), F.lit(0.0)).alias("_iw"),
+    )
+    return within.join(days, ["godfather_id", "_day"]).select(
+        F.col("godfather_id").alias("_g"),
+        F.col("created_at_utc").alias("_c"),
+        (F.col("_bn") + F.col("_in")).alias("_prior_n"),
+        (F.col("_bw") + F.col("_iw")).alias("_prior_won"),
+    )
+
+
 def enrolment_features(participants: DataFrame) -> DataFrame:
     """Features known at enrolment for every participant row, plus its label."""
     p = participants.withColumn("label", outcome_label(participants))
-    # The referrer's record over its referrals enrolled strictly earlier.
-    w = (
-        Window.partitionBy("godfather_id")
-        .orderBy(F.col("created_at_utc").asc_nulls_last())
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    prior_n = F.count(F.lit(1)).over(w) - F.count(F.lit(1)).over(
-        Window.partitionBy("godfather_id", "created_at_utc")
-    )
-    prior_won = F.sum(F.coalesce(F.col("label"), F.lit(0.0))).over(w) - F.sum(F.coalesce(F.col("label"), F.lit(0.0))).over(
-        Window.partitionBy("godfather_id", "created_at_utc")
+    record = referrer_record(p)
+    p = p.join(
+        record, F.col("godfather_id").eqNullSafe(F.col("_g")) & F.col("created_at_utc").eqNullSafe(F.col("_c")), "left"
     )
+    prior_n, prior_won = F.col("_prior_n"), F.col("_prior_won")
     goal = F.coalesce(F.col("conditions_required_do"), F.lit(0)).cast("double")
     weeks = F.greatest(F.coalesce(F.col("conditions_week_num"), F.lit(1)), F.lit(1)).cast("double")
     return p.select(
@@ -70,7 +105,7 @@ def enrolment_features(participants: DataFrame) -> DataFrame:
         F.log1p(F.greatest(F.coalesce("conditions_amount_granted_applicant", F.lit(0)), F.lit(0))).alias("f_log_applicant_amount"),
         F.coalesce(F.hour("first_do_local_dttm"), F.lit(12)).cast("double").alias("f_hour"),
         F.coalesce(F.dayofweek("first_do_local_dttm").isin(1, 7), F.lit(False)).cast("double").alias("f_weekend"),
-        prior_n.cast("double").alias("f_referrer_prior"),
+        F.coalesce(prior_n, F.lit(0)).cast("double").alias("f_referrer_prior"),
         F.when(prior_n > 0, prior_won / prior_n).otherwise(F.lit(0.5)).alias("f_referrer_prior_rate"),
     )
 
