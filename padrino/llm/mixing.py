@@ -17,7 +17,7 @@ from padrino.llm.storage import stored
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_EPOCHS = 3.0
 SEED = 17
-WORD = r"[^\x20\x09-\x0D]+"
+SPACE = r"[\x20\x09-\x0D]+"
 #: Bits of the seeded document order resolved per level, and the number of levels.
 LEVEL_BITS, LEVELS = 10, 2
 
@@ -100,7 +100,7 @@ def mix_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs: fl
         docs.select(
             F.col("doc_id").cast("long").alias("doc_id"),
             F.col("source").cast("string").alias("source"),
-            F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+            F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), SPACE), "")).cast("long").alias("size"),
             draw_of(seed).alias("draw"),
         ),
         "sizes",
