@@ -174,3 +174,31 @@ def ragged(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, kind: pa.Data
     np.cumsum(lengths, out=offsets[1:])
     body = data[ranges(starts, lengths)] if len(starts) else np.zeros(0, np.uint8)
     return pa.Array.from_buffers(kind, len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(body))])
+
+
+def pack(part: np.ndarray, **columns: np.ndarray | tuple[np.ndarray, np.ndarray, np.ndarray]) -> list[pa.Array]:
+    """Group rows by ``part`` and store each part's values as one binary value per column.
+
+    A column is an array, or (data, starts, ends) of byte spans that are joined.  Thousands
+    of small rows so travel through Spark as one; :func:`unpack` reads them back.
+    """
+    order = np.argsort(part, kind="stable")
+    part = part[order]
+    first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])) if len(part) else order
+    edges = np.append(first, len(part))
+    out = [pa.array(part[first].astype(np.int32))]
+    for column in columns.values():
+        if isinstance(column, tuple):
+            data, starts, ends = column
+            lengths = (ends - starts)[order]
+            raw = data[ranges(starts[order], lengths)]
+            at = np.concatenate([[0], np.cumsum(lengths)])[edges]
+        else:
+            raw = np.ascontiguousarray(column[order]).view(np.uint8)
+            at = edges * column.dtype.itemsize
+        out.append(pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(raw)]))
+    return out
+
+
+def unpack(column: pa.ChunkedArray, kind) -> np.ndarray:
+    return np.frombuffer(b"".join(x for x in column.to_pylist() if x), kind)
