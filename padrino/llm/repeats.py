@@ -14,7 +14,6 @@ many documents share a passage, a bucket gets at most one copy from each block.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -23,11 +22,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from padrino.llm.arrays import WORD_BASE, Block, blocks, pack, ranges, sliding_min, span_hash, unpack
+from padrino.llm.arrays import WORD_BASE, Block, blocks, mix, pack, ranges, sliding_min, span_hash, unpack
+from padrino.llm.frequent import frequent_values, may_hold
 from padrino.llm.storage import parts, stored
 
-#: log2 of the bits of the filter: 32 MB, whatever the corpus.
-FILTER_BITS = 28
 BLOCK_BYTES = 2 << 20
 
 
@@ -60,7 +58,7 @@ def stretches(units: Units, k: int, m: int) -> tuple[np.ndarray, np.ndarray, np.
     at = np.arange(size - m + 1)
     least = sliding_min(span_hash(units.values, at, at + m, WORD_BASE), k - m + 1)
     start = ranges(units.offsets[:-1], n)
-    value = least[start]
+    value = mix(least[start])  # minima are small numbers; bucket numbers are taken from the leading bits
     new = np.ones(len(start), bool)
     new[1:] = (value[1:] != value[:-1]) | (start[1:] != start[:-1] + 1)
     first = np.flatnonzero(new)
@@ -72,7 +70,7 @@ def recurring(units: Units, k: int, m: int, value: np.ndarray, start: np.ndarray
     """Which stretches hold their minimiser more than once, and so may repeat a window themselves."""
     length = count + k - m
     at = ranges(start, length)
-    hit = span_hash(units.values, at, at + m, WORD_BASE) == np.repeat(value, length)
+    hit = mix(span_hash(units.values, at, at + m, WORD_BASE)) == np.repeat(value, length)
     return np.add.reduceat(hit.astype(np.int64), np.cumsum(length) - length) > 1 if len(value) else np.zeros(0, bool)
 
 
@@ -86,39 +84,6 @@ def doc_part_column(doc: Column, n: int) -> Column:
     return F.coalesce(mixed.bitwiseAND(n - 1), F.lit(0)).cast("int")
 
 
-def repeated_minimisers(docs: DataFrame, units: Callable[[Block], Units], k: int, m: int, within_document: bool) -> np.ndarray:
-    """Bitmap over the leading bits of minimisers: set for each one that occurs at least twice."""
-    n = parts(docs.sparkSession)
-    log = n.bit_length() - 1
-
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, size=BLOCK_BYTES):
-            own = units(block)
-            value, _, start, count = stretches(own, k, m)
-            if within_document:
-                value = np.append(value, value[recurring(own, k, m, value, start, count)])
-            value = np.sort(value)
-            third = np.zeros(len(value), bool)
-            third[2:] = value[2:] == value[:-2]
-            value = value[~third]
-            if len(value):
-                low = (value << np.uint64(log) >> np.uint64(32)).astype(np.uint32)
-                yield pa.RecordBatch.from_arrays(pack((value >> np.uint64(64 - log)).astype(np.int32), low=low), ["part", "low"])
-
-    def mark(table: pa.Table) -> pa.Table:
-        low = np.sort(unpack(table["low"], np.uint32))
-        bits = np.zeros(1 << (FILTER_BITS - log), bool)
-        bits[low[1:][low[1:] == low[:-1]] >> np.uint32(32 - FILTER_BITS + log)] = True
-        return pa.table({"part": table["part"][:1].cast(pa.int32()), "bits": [zlib.compress(np.packbits(bits, bitorder="little").tobytes(), 1)]})
-
-    found = docs.mapInArrow(collect, "part int, low binary").groupBy("part").applyInArrow(mark, "part int, bits binary")
-    width = 1 << (FILTER_BITS - log - 3)
-    out = np.zeros(n * width, np.uint8)
-    for row in found.toLocalIterator():
-        out[row.part * width : (row.part + 1) * width] = np.frombuffer(zlib.decompress(row.bits), np.uint8)
-    return out
-
-
 def marked_runs(found: Stretches, which: np.ndarray, place: np.ndarray, repeat: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Join marked windows that follow each other in a stretch: document, first unit, number of windows.
 
@@ -155,7 +120,13 @@ def repeated_windows(
     spark = docs.sparkSession
     n = parts(spark)
     log = n.bit_length() - 1
-    filter_ = spark.sparkContext.broadcast(repeated_minimisers(docs, units, k, m, within_document))
+
+    def minimisers(block: Block) -> np.ndarray:
+        own = units(block)
+        value, _, start, count = stretches(own, k, m)
+        return np.append(value, value[recurring(own, k, m, value, start, count)]) if within_document else value
+
+    filter_ = spark.sparkContext.broadcast(frequent_values(docs, minimisers)[0])
     names = ["part", "doc", "start", "count", "value", "size", "body"]
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,9 +134,8 @@ def repeated_windows(
         for block in blocks(batches, size=BLOCK_BYTES):
             own = units(block)
             value, row, start, count = stretches(own, k, m)
-            slot = (value >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
             ids = block.rows.column(0)
-            keep = (seen[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool) & ids.is_valid().to_numpy(zero_copy_only=False)[row]
+            keep = may_hold(seen, value) & ids.is_valid().to_numpy(zero_copy_only=False)[row]
             value, row, start, count = (x[keep] for x in (value, row, start, count))
             if not len(value):
                 continue
