@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from padrino.llm.arrays import WORD_BASE, Block, blocks, mix, pack, ranges, sliding_min, span_hash, unpack
 from padrino.llm.frequent import frequent_values, may_hold
-from padrino.llm.storage import parts, stored
+from padrino.llm.storage import parts
 
 BLOCK_BYTES = 2 << 20
 
@@ -150,7 +150,7 @@ def repeated_windows(
             if later.any():
                 marks = packed_marks(doc[later], place[later], count[later], n)
                 empty = pa.nulls(len(marks[0]), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(-1 - marks[0].to_numpy(), pa.int32()), *marks[1:], empty, empty, empty], names)
+                yield pa.RecordBatch.from_arrays([*marks, empty, empty, empty], names)
             value, doc, place, start, count = (x[~later] for x in (value, doc, place, start, count))
             low, high = own.starts[start], own.ends[start + count + k - 2]
             yield pa.RecordBatch.from_arrays(
@@ -162,13 +162,18 @@ def repeated_windows(
             )
 
     def decide(table: pa.Table) -> pa.Table:
+        # Windows that were settled on the spot come along and go on as they are.
+        ready = table.filter(table["value"].is_null()).select(["part", "doc", "start", "count"])
+        table = table.filter(table["value"].is_valid())
+        if not table.num_rows:
+            return ready
         found = Stretches(*(unpack(table[c], t) for c, t in (("value", np.uint64), ("doc", np.int64), ("start", np.int64), ("count", np.int32))))
         ends = np.concatenate([[0], np.cumsum(unpack(table["size"], np.int32).astype(np.int64))])
-        return pa.table(packed_marks(*settle(found, unpack(table["body"], np.uint8), ends), n), ["part", "doc", "start", "count"])
+        marks = packed_marks(*settle(found, unpack(table["body"], np.uint8), ends), n)
+        return pa.concat_tables([ready, pa.table(marks, ready.column_names).cast(ready.schema)])
 
-    moved = stored(docs.mapInArrow(extract, "part int, doc binary, start binary, count binary, value binary, size binary, body binary"), "stretches")
-    settled = moved.where("part >= 0").groupBy("part").applyInArrow(decide, MARKS)
-    return moved.where("part < 0").select((-1 - F.col("part")).alias("part"), "doc", "start", "count").unionByName(settled)
+    moved = docs.mapInArrow(extract, "part int, doc binary, start binary, count binary, value binary, size binary, body binary")
+    return moved.groupBy("part").applyInArrow(decide, MARKS)
 
 
 def with_marks(docs: DataFrame, marks: DataFrame, finish: Callable[[Block, Callable[[np.ndarray], np.ndarray]], pa.RecordBatch], schema: str) -> DataFrame:
