@@ -27,6 +27,8 @@ from padrino.llm.frequent import frequent_values, may_hold
 from padrino.llm.storage import parts
 
 BLOCK_BYTES = 2 << 20
+#: Bytes of packed strings that are decided about together.
+SETTLED_AT_ONCE = 3 << 20
 
 
 @dataclass
@@ -169,8 +171,20 @@ def repeated_windows(
             return ready
         found = Stretches(*(unpack(table[c], t) for c, t in (("value", np.uint64), ("doc", np.int64), ("start", np.int64), ("count", np.int32))))
         ends = np.concatenate([[0], np.cumsum(unpack(table["size"], np.int32).astype(np.int64))])
-        marks = packed_marks(*settle(found, unpack(table["body"], np.uint8), ends), n)
-        return pa.concat_tables([ready, pa.table(marks, ready.column_names).cast(ready.schema)])
+        body = unpack(table["body"], np.uint8)
+        del table
+        # A few megabytes at a time, all strings of a minimiser together.
+        slices = np.uint64(len(body) // SETTLED_AT_ONCE + 1)
+        turn = mix(found.value) % slices
+        out = [ready]
+        for k in range(int(slices)):
+            pick = np.flatnonzero(turn == k)
+            if len(pick):
+                size = ends[pick + 1] - ends[pick]
+                part = Stretches(found.value[pick], found.doc[pick], found.start[pick], found.count[pick])
+                marks = packed_marks(*settle(part, body[ranges(ends[pick], size)], np.concatenate([[0], np.cumsum(size)])), n)
+                out.append(pa.table(marks, ready.column_names).cast(ready.schema))
+        return pa.concat_tables(out)
 
     moved = docs.mapInArrow(extract, "part int, doc binary, start binary, count binary, value binary, size binary, body binary")
     return moved.groupBy("part").applyInArrow(decide, MARKS)
