@@ -23,7 +23,7 @@ from padrino.llm.arrays import ALNUM, BYTE_BASE, LOWER, blocks, byte_values, mix
 BUCKETS, SIZE, WIDTHS, FILTERS = 1 << 16, 8, (1, 2, 3), 6
 PREFIX_BYTES = 4
 #: At most so many labelled rows are used for training, a quarter of them toxic, and none longer than MAX_TRAIN_CHARS.
-TRAIN_ROWS, MAX_TRAIN_CHARS = 12_000, 50_000
+TRAIN_ROWS, MAX_TRAIN_CHARS = 6_000, 50_000
 WORDS_AT_ONCE = 1 << 18
 
 
@@ -166,7 +166,7 @@ def fit(labelled: DataFrame, seed: int = 5) -> Network:
     that separates the labels best; languages with few toxic rows share a common one.
     Without rows of both labels every score is 0.
     """
-    sample = pa.Table.from_pandas(labelled.toPandas(), preserve_index=False)
+    sample = labelled.toArrow()
     label = np.array(sample["label"].to_pylist(), np.float64)
     if len(set(label.tolist())) < 2:
         blank = [np.zeros((w, SIZE, FILTERS), np.float32) for w in WIDTHS]
