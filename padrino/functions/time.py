@@ -8,6 +8,7 @@ per-row zone name, so results never depend on the session time zone.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import zoneinfo
 
 from pyspark.sql import Column
@@ -59,7 +60,30 @@ def add_days(ts: Column, days: int | Column) -> Column:
 
 def micros_between(start: Column, end: Column) -> Column:
     """Microseconds from ``start`` to ``end`` (both ``timestamp_ntz``), session-zone free."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    return F.date_diff(end, start).cast("long") * 86_400_000_000 + _micros_of_day(end) - _micros_of_day(start)
+
+
+def _micros_of_day(ts: Column) -> Column:
+    seconds = (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("long")
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+
+
+def format_local(ts: Column, pattern: str) -> Column:
+    """``ts`` (``timestamp_ntz``) by ``pattern``, from its own fields and so session-zone free.
+
+    Knows yyyy, MM, dd, HH, hh (12-hour clock), mm and ss; other text stands for itself.
+    """
+    fields = {
+        "yyyy": (F.year(ts), 4),
+        "MM": (F.month(ts), 2),
+        "dd": (F.day(ts), 2),
+        "HH": (F.hour(ts), 2),
+        "hh": ((F.hour(ts) + 11) % 12 + 1, 2),
+        "mm": (F.minute(ts), 2),
+        "ss": (F.second(ts), 2),
+    }
+    parts = re.findall("yyyy|MM|dd|HH|hh|mm|ss|.", pattern)
+    return F.concat(*[F.lpad(fields[p][0].cast("string"), fields[p][1], "0") if p in fields else F.lit(p) for p in parts])
 
 
 def utc_instant(ts_utc: Column) -> Column:

@@ -41,7 +41,8 @@ def bonus_requests(participants: DataFrame, as_of, notes: str = DEFAULT_NOTES,
     (``{godfather_id}``, ``{applicant_fullname}``, ...).  The accounting date
     is the day before the run's UTC date.  Exact duplicate participant rows
     give one leg; if two different rows map to the same bonus id the smallest
-    leg row wins, so the id stays a key.
+    leg row wins, so the id stays a key.  A participant without a referrer or an
+    applicant id has no bonus id and so gets no leg.
     """
     rows = unpaid_achievers(participants).select(
         *PARTICIPANT_COLUMNS,
@@ -62,7 +63,7 @@ def bonus_requests(participants: DataFrame, as_of, notes: str = DEFAULT_NOTES,
             F.lit("applicant").alias("type"),
         ),
     )
-    exploded = rows.select("*", F.inline(legs)).filter(F.col("amount") > 0)
+    exploded = rows.select("*", F.inline(legs)).filter((F.col("amount") > 0) & F.col("referral_bonus_id").isNotNull())
     shaped = exploded.select(
         "referral_bonus_id",
         F.col("first_do_region_id").alias("region_id"),

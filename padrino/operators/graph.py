@@ -3,7 +3,7 @@
 The referral graph is walked breadth-first with joins: each round extends
 every (root, node) frontier pair by one edge, drops pairs already reached
 (an anti-join, so cycles end the walk) and keeps the new ones.  Rounds run
-until no pair is new, so the number of Spark jobs follows the depth of the
+until no pair is new, however deep, so the number of Spark jobs follows the depth of the
 deepest chain, not the number of users.  The reached pairs are written to
 the checkpoint folder every round, which keeps the plan small and lets a
 lost executor recompute only the last round.  The output needs, per
@@ -28,12 +28,12 @@ def referral_edges(participants: DataFrame) -> DataFrame:
     )
 
 
-def reachable_pairs(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def reachable_pairs(edges: DataFrame) -> DataFrame:
     """(root, node, dist): every user reachable from each referrer with its BFS distance."""
     frontier = edges.select(F.col("src").alias("root"), F.col("dst").alias("node"), F.lit(1).alias("dist"))
     frontier = frontier.checkpoint(eager=True)
     reached = frontier
-    for _ in range(max_rounds):
+    while True:
         step = (
             frontier.join(edges, frontier.node == edges.src)
             .select("root", F.col("dst").alias("node"), (F.col("dist") + 1).alias("dist"))
@@ -44,10 +44,9 @@ def reachable_pairs(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
             .checkpoint(eager=True)
         )
         if step.isEmpty():
-            break
-        reached = reached.unionByName(step).checkpoint(eager=True)
+            return reached
+        reached = reached.unionByName(step)
         frontier = step
-    return reached
 
 
 def referral_tree_metrics(participants: DataFrame) -> DataFrame:

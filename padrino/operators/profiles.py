@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from padrino.functions.time import format_local
+
 PROFILE_FIELDS = [
     "name",
     "email",
@@ -34,7 +36,7 @@ DATE_FORMATS = {
 
 
 def _quoted_date(col: Column, fmt: str) -> Column:
-    return F.concat(F.lit("'"), F.date_format(col, fmt), F.lit("'"))
+    return F.concat(F.lit("'"), format_local(col, fmt), F.lit("'"))
 
 
 def _slot_values(name_col: str, email_col: str, style: str) -> list[Column]:

@@ -5,9 +5,8 @@ Journeys land in the warehouse in arrival order (``tm_loaded_utc_at``), up to
 fact as a file stream, joins the small or slowly changing tables as static
 DataFrames, and keeps its running result in Spark's state store:
 
-* repeated rows are dropped with ``dropDuplicatesWithinWatermark`` on the
-  journey key, under a watermark on the start time wide enough for the
-  lateness bound, so dedup state expires instead of growing forever;
+* repeated rows are dropped by journey key without a watermark, so a row counts however
+  late it arrives; the state keeps one key per completed journey;
 * counts and minima are incremental aggregations emitted in update mode;
 * the goal detector keeps, per participant, only the earliest ``goal``
   journeys (bounded state) in ``applyInPandasWithState``.
@@ -34,14 +33,11 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from padrino.functions.time import micros_between, to_local, utc_instant
+from padrino.functions.time import micros_between, to_local
 from padrino.operators import progress
 from padrino.sources import schemas
 from padrino.sources.tables import Tables
 
-MAX_LATENESS = "15 days"
-"""Watermark delay: journeys arrive at most 14 days after they start."""
-
 
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts.
@@ -72,12 +68,10 @@ def ledger_stream(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _unique_completed(stream: DataFrame, t: Tables) -> DataFrame:
-    """Completed journeys, each ``sk_journey`` once (repeats dropped within the watermark)."""
+    """Completed journeys, each ``sk_journey`` once (however late a row or its repeat arrives)."""
     return (
         stream.join(t.dropoff_states(), "fk_end_state_id", "left_semi")
-        .withColumn("_event_time", utc_instant(F.col("tm_start_utc_at")))
-        .withWatermark("_event_time", MAX_LATENESS)
-        .dropDuplicatesWithinWatermark(["sk_journey"])
+        .dropDuplicates(["sk_journey"])
     )
 
 
@@ -204,9 +198,7 @@ def late_arrivals_stream(stream: DataFrame, t: Tables, late_hours: int = 24) ->
     """Journeys loaded more than ``late_hours`` after they started, per region and arrival day."""
     delay = micros_between(F.col("tm_start_utc_at"), F.col("tm_loaded_utc_at"))
     return (
-        stream.withColumn("_event_time", utc_instant(F.col("tm_start_utc_at")))
-        .withWatermark("_event_time", MAX_LATENESS)
-        .dropDuplicatesWithinWatermark(["sk_journey"])
+        stream.dropDuplicates(["sk_journey"])
         .withColumn("_delay", delay)
         .filter(F.col("_delay") > F.lit(late_hours * 3_600_000_000))
         .join(progress.region_zones(t), "fk_region_id")
