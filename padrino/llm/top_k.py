@@ -1,9 +1,9 @@
 """Exact nearest vectors by inner product, from an impact-ordered index.
 
-Each block of vectors is indexed by component: the block's values of a component are cut
-into segments of similar size by magnitude.  A query adds whole segments to the running
-scores, the largest possible contribution first, and stops only when what is left cannot
-lift any other vector into its best ``k``; those that still can are scored again exactly.
+The components of a block of vectors are its postings, and their magnitude is their impact.
+They are cut into segments of similar size, highest impact first.  Queries add segment after
+segment to their running scores and stop only when what is left of a vector, bounded by its
+length, cannot lift it into the best ``k``; those it still could lift are scored again exactly.
 """
 
 from __future__ import annotations
@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 K, QUERY_EVERY, SCALE = 10, 100, 1024
-SEGMENTS = 8
+SEGMENTS = 3
 VECTORS_PER_BLOCK, QUERIES_PER_BLOCK = 8192, 2048
-#: Segments added between two attempts to stop.
-STRIDE = 32
+#: Queries scored together, which bounds the running scores in memory.
+QUERIES_AT_ONCE = 64
 
 RESULT = "query_id long, vec_id long, score long"
 
@@ -34,46 +34,47 @@ def quantised(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 class ImpactIndex:
-    """Posting segments of a block of vectors, per component and in ascending order of value."""
-
-    def __init__(self, vectors: np.ndarray):
-        self.vectors = vectors
-        order = np.argsort(vectors, axis=0, kind="stable").T
-        self.segments = [np.array_split(ids, min(SEGMENTS, max(1, len(ids)))) for ids in order]
-        self.values = [[vectors[ids, d] for ids in row] for d, row in enumerate(self.segments)]
-
-    def best(self, query: np.ndarray, ids: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and exact scores of the ``k`` best vectors other than ``own``; ties go to smaller ids."""
-        if not len(ids):
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        work, left = [], np.zeros(len(query), np.int64)
-        for d in np.flatnonzero(query):
-            q = int(query[d])
-            ends = (self.values[d][0][0] * q, self.values[d][-1][-1] * q)
-            least = min(ends)
-            left[d] = max(ends) - least
-            bounds = [max(v[0] * q, v[-1] * q) - least for v in self.values[d]]
-            turn = range(len(bounds) - 1, -1, -1) if q > 0 else range(len(bounds))
-            for now, then in zip(turn, [*turn[1:], None]):
-                work.append((bounds[now], d, now, q, least, 0 if then is None else bounds[then]))
-        work.sort(key=lambda w: -w[0])
-        score = np.zeros(len(ids), np.int64)
-        other = ids != own
-        open_ = np.flatnonzero(other)
-        for n, (_, d, segment, q, least, then) in enumerate(work, 1):
-            score[self.segments[d][segment]] += self.values[d][segment] * q - least
-            left[d] = then
-            if n % STRIDE == 0 or n == len(work):
-                rows = np.flatnonzero(other)
-                if len(rows) <= k:
-                    break
-                now = score[rows]
-                open_ = rows[now + left.sum() >= np.partition(now, len(now) - k)[len(now) - k]]
-                if len(open_) <= 4 * k:
-                    break
-        exact = self.vectors[open_] @ query
-        pick = np.lexsort((ids[open_], -exact))[:k]
-        return open_[pick], exact[pick]
+    """Postings of a block of vectors in segments of descending impact.
+
+    ``left`` holds, after each segment, the length of what is left of every vector.
+    """
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        self.ids, self.vectors = ids, vectors
+        postings = vectors.astype(np.float64)
+        impact = np.abs(postings)
+        edges = [np.inf, *np.quantile(impact, np.arange(SEGMENTS - 1, 0, -1) / SEGMENTS), -1.0]
+        self.segments = [np.where((impact <= high) & (impact > low), postings, 0.0).T for high, low in zip(edges, edges[1:])]
+        self.left = [np.sqrt((np.where(impact <= low, postings, 0.0) ** 2).sum(1)) for low in edges[1:]]
+        self.length = np.sqrt((postings**2).sum(1))
+
+    def possible(self, queries: np.ndarray, own: np.ndarray, k: int) -> np.ndarray:
+        """For each query, which vectors may be among its ``k`` best; never the one with its own id."""
+        asked = queries.astype(np.float64)
+        length = np.sqrt((asked**2).sum(1))[:, None]
+        score = np.where(self.ids == own[:, None], -np.inf, 0.0)
+        open_ = score == 0
+        if len(self.ids) <= k:
+            return open_
+        for segment, left in zip(self.segments, self.left):
+            score += asked @ segment
+            # The second term covers rounding of very long vectors.
+            slack = length * (left + 1e-12 * self.length)
+            least = np.partition(score - slack, -k, axis=1)[:, -k, None]
+            open_ = (score + slack >= least) & (score > -np.inf)
+            if open_.sum(1).max() <= 4 * k:
+                break
+        return open_
+
+    def best(self, queries: np.ndarray, own: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Query id, vector id and exact score of each query's ``k`` best; ties go to smaller ids."""
+        for first in range(0, len(queries), QUERIES_AT_ONCE):
+            some = slice(first, first + QUERIES_AT_ONCE)
+            for query, query_id, open_ in zip(queries[some], own[some], self.possible(queries[some], own[some], k)):
+                rows = np.flatnonzero(open_)
+                exact = self.vectors[rows] @ query
+                pick = np.lexsort((self.ids[rows], -exact))[:k]
+                yield np.full(len(pick), query_id), self.ids[rows[pick]], exact[pick]
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
@@ -98,14 +99,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
     right = queries.select("vec_id", "embedding", F.pmod(F.xxhash64("vec_id"), F.lit(n_q)).cast("int").alias("q"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_v - 1).cast("long"))).alias("v"))
 
     def search(block: pa.Table, asked: pa.Table) -> pa.Table:
-        out: list[tuple[np.ndarray, ...]] = []
+        out = []
         if block.num_rows and asked.num_rows:
-            width = max(max(t["embedding"].combine_chunks().value_lengths().to_pylist()) for t in (block, asked))
-            ids = block["vec_id"].to_numpy()
-            index = ImpactIndex(quantised(block["embedding"], width))
-            for own, query in zip(asked["vec_id"].to_pylist(), quantised(asked["embedding"], width)):
-                rows, scores = index.best(query, ids, own, k)
-                out.append((np.full(len(rows), own), ids[rows], scores))
+            width = max(int(t["embedding"].combine_chunks().value_lengths().to_numpy().max()) for t in (block, asked))
+            index = ImpactIndex(block["vec_id"].to_numpy(), quantised(block["embedding"], width))
+            out = list(index.best(quantised(asked["embedding"], width), asked["vec_id"].to_numpy(), k))
         columns = [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0, np.int64)] * 3
         return pa.table([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
 
