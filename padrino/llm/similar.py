@@ -48,7 +48,7 @@ def _single(flat: np.ndarray, at: np.ndarray, key: np.ndarray) -> tuple[np.ndarr
 
 
 def prefix_edges(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs of set keys (``a``, ``b``) that connect all sets sharing a prefix shingle."""
+    """Pairs of set keys (``a``, ``b``) that connect all sets of similar length sharing a prefix shingle."""
     spark = docs.sparkSession
 
     def counted(block: Block) -> np.ndarray:
@@ -77,20 +77,21 @@ def prefix_edges(docs: DataFrame, size: int, percent: int) -> DataFrame:
             prefix = count - -(-count * percent // 100) + 1
             place = np.arange(len(row)) - np.repeat(first, count)
             use = (place < np.repeat(prefix, count)) & (rank > 0)
-            value, own = value[use], key[row[use]]
+            value, own, length = value[use], key[row[use]], np.repeat(count, count)[use].astype(np.int32)
             if len(value):
-                yield pa.RecordBatch.from_arrays(pack((value >> np.uint64(64 - log)).astype(np.int32), value=value, key=own), ["part", "value", "key"])
+                yield pa.RecordBatch.from_arrays(pack((value >> np.uint64(64 - log)).astype(np.int32), value=value, key=own, length=length), ["part", "value", "key", "length"])
 
     def star(table: pa.Table) -> pa.Table:
-        value, key = unpack(table["value"], np.uint64), unpack(table["key"], np.int64)
-        order = np.lexsort((key, value))
-        value, key = value[order], key[order]
-        first = np.flatnonzero(np.concatenate([[True], value[1:] != value[:-1]]))
+        value, key, length = (unpack(table[c], t) for c, t in (("value", np.uint64), ("key", np.int64), ("length", np.int32)))
+        order = np.lexsort((key, length, value))
+        value, key, length = value[order], key[order], length[order].astype(np.int64)
+        # Similar sets are of similar length, so a gap in the sorted lengths separates what shares the shingle.
+        first = np.flatnonzero(np.concatenate([[True], (value[1:] != value[:-1]) | (100 * length[:-1] < percent * length[1:])]))
         centre = np.repeat(key[first], np.diff(np.append(first, len(key))))
         pairs = np.unique(np.column_stack([key, centre])[key != centre], axis=0)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    return docs.mapInArrow(emit, "part int, value binary, key binary").groupBy("part").applyInArrow(star, "a long, b long")
+    return docs.mapInArrow(emit, "part int, value binary, key binary, length binary").groupBy("part").applyInArrow(star, "a long, b long")
 
 
 class PointTree:
