@@ -34,9 +34,11 @@ def journey_copy_stats(t: Tables) -> DataFrame:
 
     Rows are compared through two independent 64- and 32-bit hashes of the
     whole row (min equals max for both), so the check is one hash
-    aggregation with fixed-width buffers and map-side combining.
+    aggregation with fixed-width buffers and map-side combining.  Hashes skip
+    NULLs, so which columns are NULL is hashed too.
     """
     cols = [F.col(c) for c in JOURNEY_COLUMNS]
+    cols += [c.isNull() for c in cols]
     h1, h2 = F.xxhash64(*cols), F.hash(*cols)
     stats = t.ops_fac_journey.groupBy("sk_journey").agg(
         F.count(F.lit(1)).cast("bigint").alias("copies"),

@@ -127,8 +127,7 @@ def time_to_goal(t: Tables, participants: DataFrame | None = None, rule: str = "
     local-start order (k = the frozen goal).  Rather than one window over all
     of a participant's journeys -- a single task for a very active driver --
     the journeys are split by a hash salt, each salt keeps only its k
-    earliest (a per-group limit Spark applies before the shuffle), and the
-    k-th is picked from at most ``salts * k`` survivors.  The answer is exact.
+    earliest, and the k-th is picked from at most ``salts * k`` survivors.  The answer is exact.
     """
     participants = t.referral_participants if participants is None else participants
     rows = (
@@ -136,19 +135,20 @@ def time_to_goal(t: Tables, participants: DataFrame | None = None, rule: str = "
         .filter(F.col("conditions_required_do") >= 1)
         .distinct()
     )
-    goals = rows.groupBy("applicant_id", "dateline_dttm").agg(F.min("conditions_required_do").alias("_k"))
+    # The highest goal bounds what a salt keeps; each row then picks its own goal's journey.
+    goals = rows.groupBy("applicant_id", "dateline_dttm").agg(F.max("conditions_required_do").alias("_most"))
     j = counted_journeys(t, participants, rule).filter(~F.col("is_strange")).join(goals, ["applicant_id", "dateline_dttm"])
     order = [F.col("local_start"), F.col("sk_journey")]
     salted = j.withColumn("_salt", F.pmod(F.xxhash64("sk_journey"), F.lit(salts)))
     w_salt = Window.partitionBy("applicant_id", "dateline_dttm", "_salt").orderBy(*order)
-    survivors = salted.withColumn("_r", F.row_number().over(w_salt)).filter(F.col("_r") <= F.col("_k"))
+    survivors = salted.withColumn("_r", F.row_number().over(w_salt)).filter(F.col("_r") <= F.col("_most"))
     w_all = Window.partitionBy("applicant_id", "dateline_dttm").orderBy(*order)
     kth = (
         survivors.withColumn("_r", F.row_number().over(w_all))
-        .filter(F.col("_r") == F.col("_k"))
-        .select("applicant_id", "dateline_dttm", "_k", F.col("local_start").alias("goal_reached_local"))
+        .filter(F.col("_r") <= F.col("_most"))
+        .select("applicant_id", "dateline_dttm", F.col("_r").alias("conditions_required_do"), F.col("local_start").alias("goal_reached_local"))
     )
-    hit = rows.join(kth, ["applicant_id", "dateline_dttm"]).filter(F.col("conditions_required_do") == F.col("_k"))
+    hit = rows.join(kth, ["applicant_id", "dateline_dttm", "conditions_required_do"])
     micros = micros_between(F.col("first_do_local_dttm"), F.col("goal_reached_local"))
     return hit.select(
         "applicant_id",
