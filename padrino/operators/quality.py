@@ -13,7 +13,7 @@ from padrino.functions.text import norm_key
 from padrino.functions.time import add_days, known_zone, to_local
 from padrino.operators import progress
 from padrino.operators.bonuses import APPLICANT_SUFFIX, REFERRER_SUFFIX, leg_id
-from padrino.operators.reports import STATES
+from padrino.operators.reports import STATES, once_per_journey
 from padrino.sources.schemas import OPS_FAC_JOURNEY
 from padrino.sources.tables import Tables, bounded_broadcast
 
@@ -60,7 +60,7 @@ def clean_journeys(t: Tables, stats: DataFrame | None = None) -> DataFrame:
 
 def journey_local_times(t: Tables) -> DataFrame:
     """Each journey's local start in its region's zone, checked against the stored local date."""
-    j = t.ops_fac_journey.select("sk_journey", "fk_region_id", "tm_start_utc_at", "dt_start_local_at").distinct()
+    j = once_per_journey(t.ops_fac_journey.select("sk_journey", "fk_region_id", "tm_start_utc_at", "dt_start_local_at"))
     local = to_local(F.col("tm_start_utc_at"), F.col("time_zone"))
     out = j.join(progress.region_zones(t), "fk_region_id", "left").select(
         "sk_journey", local.alias("local_start"), "dt_start_local_at"

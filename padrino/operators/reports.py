@@ -65,16 +65,21 @@ def referrer_leaderboard(participants: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
+def once_per_journey(journeys: DataFrame) -> DataFrame:
+    """One row per ``sk_journey``; of copies that differ, the least by its other columns."""
+    rest = [c for c in journeys.columns if c != "sk_journey"]
+    return journeys.groupBy("sk_journey").agg(F.min(F.struct(*rest)).alias("_row")).select("sk_journey", "_row.*")
+
+
 def driver_daily_dropoffs(t: Tables) -> DataFrame:
     """Completed and strange (pricing rule) journeys per driver and local day."""
-    j = (
+    j = once_per_journey(
         progress.completed_journeys(t, ["sk_journey", "fk_driver_id", "dt_start_local_at"])
         .filter(F.col("dt_start_local_at").isNotNull())
-        .distinct()
     )
     drivers = t.ops_dim_driver.select(F.col("sk_driver").alias("fk_driver_id"), F.col("id_driver").alias("driver_id")).distinct()
     strange = progress.strange_journeys(t, "pricing").withColumn("_s", F.lit(True))
-    # After the distinct every journey is one row and both lookups are unique
+    # From here on every journey is one row and both lookups are unique
     # on their keys, so plain counts (partial aggregation, no distinct
     # expansion) are exact.
     return (
@@ -90,7 +95,7 @@ def driver_daily_dropoffs(t: Tables) -> DataFrame:
 
 def strange_rate_by_agency(t: Tables) -> DataFrame:
     """Share of completed journeys flagged strange (pricing rule) per agency."""
-    j = progress.completed_journeys(t, ["sk_journey", "fk_agency_id"]).distinct()
+    j = once_per_journey(progress.completed_journeys(t, ["sk_journey", "fk_agency_id"]))
     agency = t.dimension("ops_dim_agency").select(F.col("sk_agency").alias("fk_agency_id"), "id_agency")
     strange = progress.strange_journeys(t, "pricing").withColumn("_s", F.lit(True))
     per = (

@@ -30,3 +30,15 @@ def test_copies_with_swapped_nulls_conflict(spark, tmp_path):
     tables = Tables(spark, base)
     assert {tuple(r) for r in quality.journey_copy_stats(tables).collect()} == {(1, 2, False), (2, 2, True)}
     assert [r.sk_journey for r in quality.clean_journeys(tables).collect()] == [2]
+
+
+def test_differing_copies_of_a_journey_count_once(spark, tmp_path):
+    row = journey(1, 1, T(2024, 1, 21, 12, 0))
+    later = journey(1, 1, T(2024, 1, 22, 12, 0)) | {"fk_agency_id": -1}
+    base = write_tables(
+        spark, str(tmp_path / "in"), ops_fac_journey=[row, later],
+        ops_dim_driver=DRIVERS, ops_dim_region=REGIONS, ops_dim_end_state=END_STATES, ops_dim_agency=AGENCIES,
+    )
+    assert [r.local_start for r in reports.journey_local_times(spark, base).collect()] == [T(2024, 1, 21, 7, 0)]
+    assert [r.dropoffs for r in reports.driver_daily_dropoffs(spark, base).collect()] == [1]
+    assert [r.dropoffs for r in reports.strange_rate_by_agency(spark, base).collect()] == [1]
