@@ -2,7 +2,8 @@
 
 Every function takes ``(spark, base_dir)`` -- the folder holding the
 programme's tables -- plus keyword parameters with production defaults, and
-returns a lazy DataFrame.  ``as_of`` is the run clock in UTC.
+returns a lazy DataFrame.  ``as_of`` is the run clock in UTC.  With ``state_dir`` they read the
+participants and the ledger as the jobs left them there.  ``base_dir`` may also be a ``Tables``.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from padrino import DEFAULT_AS_OF
 from padrino.operators import bonuses, enrolment, outbox, profiles, progress, terms
-from padrino.plans.state import open_state, run_label
+from padrino.plans.state import current_tables, open_state, run_label
 from padrino.sources import schemas
 from padrino.sources.tables import Tables
 
@@ -22,32 +23,28 @@ DEFAULT_CAMPAIGNS = {
 }
 
 
-def _t(spark: SparkSession, base_dir: str) -> Tables:
-    return Tables(spark, base_dir)
-
-
 # Terms -------------------------------------------------------------------------------
 
-def current_terms(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+def current_terms(spark: SparkSession, base_dir: str, as_of=None, state_dir: str | None = None) -> DataFrame:
     """Newest configuration version per region (one row, deterministic tie-break)."""
-    return terms.current_terms(_t(spark, base_dir).referral_region_config, as_of)
+    return terms.current_terms(current_tables(spark, base_dir, state_dir).referral_region_config, as_of)
 
 
-def current_terms_with_ties(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+def current_terms_with_ties(spark: SparkSession, base_dir: str, as_of=None, state_dir: str | None = None) -> DataFrame:
     """Every configuration row tied for the newest stamp of its region."""
-    return terms.current_terms(_t(spark, base_dir).referral_region_config, as_of, keep_ties=True)
+    return terms.current_terms(current_tables(spark, base_dir, state_dir).referral_region_config, as_of, keep_ties=True)
 
 
-def terms_validity_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+def terms_validity_intervals(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Configuration versions as validity intervals per region."""
-    return terms.terms_validity_intervals(_t(spark, base_dir).referral_region_config)
+    return terms.terms_validity_intervals(current_tables(spark, base_dir, state_dir).referral_region_config)
 
 
 # Enrolment ---------------------------------------------------------------------------
 
-def attribute_referrals(spark: SparkSession, base_dir: str) -> DataFrame:
+def attribute_referrals(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Every driver's first drop-off with its applicant and valid referrers."""
-    return enrolment.attribute_referrals(_t(spark, base_dir))
+    return enrolment.attribute_referrals(current_tables(spark, base_dir, state_dir))
 
 
 def _candidates(t: Tables, as_of, lookback_days: int = 5) -> DataFrame:
@@ -56,12 +53,14 @@ def _candidates(t: Tables, as_of, lookback_days: int = 5) -> DataFrame:
     return enrolment.enrolment_candidates(referrals, current, as_of, lookback_days)
 
 
-def enrolment_candidates(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, lookback_days: int = 5) -> DataFrame:
+def enrolment_candidates(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, lookback_days: int = 5,
+                         state_dir: str | None = None) -> DataFrame:
     """Recent valid referrals as participant rows with deadline and frozen terms."""
-    return _candidates(_t(spark, base_dir), as_of, lookback_days)
+    return _candidates(current_tables(spark, base_dir, state_dir), as_of, lookback_days)
 
 
-def enrol_participants(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, state_dir: str | None = None) -> DataFrame:
+def enrol_participants(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
+                       state_dir: str | None = None) -> DataFrame:
     """The participant snapshot after enrolment: stored rows plus unseen applicants.
 
     Written as the next snapshot version under ``state_dir`` (never over the
@@ -74,28 +73,30 @@ def enrol_participants(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
     return st.participants.read(new_version)
 
 
-def enrolment_summary(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def enrolment_summary(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
+                      state_dir: str | None = None) -> DataFrame:
     """Per region with terms: applicants appended and candidates skipped."""
-    t = _t(spark, base_dir)
+    t = current_tables(spark, base_dir, state_dir)
     cands = _candidates(t, as_of)
     appended = enrolment.new_participants(t.referral_participants, cands)
     current = terms.current_terms(t.referral_region_config, as_of)
     return enrolment.enrolment_summary(current, t.referral_participants, cands, appended)
 
 
-def participant_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
+def participant_cohort(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Distinct applicant ids ever enrolled."""
-    return enrolment.participant_cohort(_t(spark, base_dir).referral_participants)
+    return enrolment.participant_cohort(current_tables(spark, base_dir, state_dir).referral_participants)
 
 
-def active_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
+def active_cohort(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Distinct applicant ids of participants not yet obsolete."""
-    return enrolment.participant_cohort(_t(spark, base_dir).referral_participants, active_only=True)
+    return enrolment.participant_cohort(current_tables(spark, base_dir, state_dir).referral_participants, active_only=True)
 
 
-def cohort_outbox(spark: SparkSession, base_dir: str, bucket_size: int = 10_000) -> DataFrame:
+def cohort_outbox(spark: SparkSession, base_dir: str, bucket_size: int = 10_000,
+                  state_dir: str | None = None) -> DataFrame:
     """The all-time cohort as sorted, bounded JSON id arrays."""
-    return outbox.cohort_outbox(participant_cohort(spark, base_dir), bucket_size)
+    return outbox.cohort_outbox(participant_cohort(spark, base_dir, state_dir), bucket_size)
 
 
 # Refresh -----------------------------------------------------------------------------
@@ -115,66 +116,69 @@ def stage_journeys(spark: SparkSession, base_dir: str, states: list[str] | None
     return st.replace_staged("journeys", progress.stage_journeys(st.tables, participants, states=states))
 
 
-def flag_strange_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+def flag_strange_alerts(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Journeys flagged strange by the alert rule."""
-    return progress.flag_strange(_t(spark, base_dir).ops_fac_journeytotals, "alerts")
+    return progress.flag_strange(current_tables(spark, base_dir, state_dir).ops_fac_journeytotals, "alerts")
 
 
-def flag_strange_pricing(spark: SparkSession, base_dir: str) -> DataFrame:
+def flag_strange_pricing(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Journeys flagged strange by the pricing rule."""
-    return progress.flag_strange(_t(spark, base_dir).ops_fac_journeytotals, "pricing")
+    return progress.flag_strange(current_tables(spark, base_dir, state_dir).ops_fac_journeytotals, "pricing")
 
 
-def journey_progress(spark: SparkSession, base_dir: str, rule: str = "alerts") -> DataFrame:
+def journey_progress(spark: SparkSession, base_dir: str, rule: str = "alerts",
+                     state_dir: str | None = None) -> DataFrame:
     """Gross, strange and net drop-offs before each open participant's deadline."""
-    return progress.journey_progress(_t(spark, base_dir), rule=rule)
+    return progress.journey_progress(current_tables(spark, base_dir, state_dir), rule=rule)
 
 
 def refresh_participants(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, rule: str = "alerts",
-                         age_idle: bool = False) -> DataFrame:
+                         age_idle: bool = False, state_dir: str | None = None) -> DataFrame:
     """The participant snapshot after one refresh."""
-    t = _t(spark, base_dir)
+    t = current_tables(spark, base_dir, state_dir)
     prog = progress.journey_progress(t, rule=rule)
     return progress.refresh_participants(t.referral_participants, prog, as_of, age_idle=age_idle)
 
 
 def refresh_participants_age_idle(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
-                                  rule: str = "alerts") -> DataFrame:
+                                  rule: str = "alerts", state_dir: str | None = None) -> DataFrame:
     """Refresh in which open participants without counted journeys still age."""
-    return refresh_participants(spark, base_dir, as_of, rule, age_idle=True)
+    return refresh_participants(spark, base_dir, as_of, rule, age_idle=True, state_dir=state_dir)
 
 
-def referrer_profiles(spark: SparkSession, base_dir: str, style: str = "dmy") -> DataFrame:
+def referrer_profiles(spark: SparkSession, base_dir: str, style: str = "dmy",
+                      state_dir: str | None = None) -> DataFrame:
     """Ten aligned lists per referrer (day-first dates)."""
-    return profiles.referrer_profiles(_t(spark, base_dir).referral_participants, style)
+    return profiles.referrer_profiles(current_tables(spark, base_dir, state_dir).referral_participants, style)
 
 
-def referrer_profiles_iso(spark: SparkSession, base_dir: str) -> DataFrame:
+def referrer_profiles_iso(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Referrer profiles with ISO date-times."""
-    return referrer_profiles(spark, base_dir, "iso")
+    return referrer_profiles(spark, base_dir, "iso", state_dir)
 
 
-def applicant_profiles(spark: SparkSession, base_dir: str, style: str = "dmy") -> DataFrame:
+def applicant_profiles(spark: SparkSession, base_dir: str, style: str = "dmy",
+                       state_dir: str | None = None) -> DataFrame:
     """Ten aligned lists per applicant (day-first dates)."""
-    return profiles.applicant_profiles(_t(spark, base_dir).referral_participants, style)
+    return profiles.applicant_profiles(current_tables(spark, base_dir, state_dir).referral_participants, style)
 
 
-def applicant_profiles_iso(spark: SparkSession, base_dir: str) -> DataFrame:
+def applicant_profiles_iso(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Applicant profiles with ISO date-times."""
-    return applicant_profiles(spark, base_dir, "iso")
+    return applicant_profiles(spark, base_dir, "iso", state_dir)
 
 
-def profile_outbox(spark: SparkSession, base_dir: str, style: str = "dmy") -> DataFrame:
+def profile_outbox(spark: SparkSession, base_dir: str, style: str = "dmy", state_dir: str | None = None) -> DataFrame:
     """One JSON attribute document per referrer and per applicant."""
-    p = _t(spark, base_dir).referral_participants
+    p = current_tables(spark, base_dir, state_dir).referral_participants
     return outbox.profile_outbox(profiles.referrer_profiles(p, style), profiles.applicant_profiles(p, style))
 
 
 # Payment -----------------------------------------------------------------------------
 
-def bonus_requests(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def bonus_requests(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, state_dir: str | None = None) -> DataFrame:
     """Payable legs of achieved, unpaid participants."""
-    return bonuses.bonus_requests(_t(spark, base_dir).referral_participants, as_of)
+    return bonuses.bonus_requests(current_tables(spark, base_dir, state_dir).referral_participants, as_of)
 
 
 def _append_new_legs(st, participants, as_of) -> None:
@@ -220,9 +224,9 @@ def campaign_outbox(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, sta
     return spark.read.schema(schemas.OUTBOX).parquet(f"{st.outbox.root}/{part}")
 
 
-def run_summary(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def run_summary(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, state_dir: str | None = None) -> DataFrame:
     """Active before, new, skipped and payable-leg totals of one run."""
-    t = _t(spark, base_dir)
+    t = current_tables(spark, base_dir, state_dir)
     p = t.referral_participants
     cands = _candidates(t, as_of)
     return outbox.run_totals(p, cands, enrolment.new_participants(p, cands), bonuses.bonus_requests(p, as_of))

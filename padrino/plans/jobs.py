@@ -4,7 +4,8 @@ State lives under ``state_dir`` (shared storage): versioned participant
 snapshots, the append-only ledger parts, outboxes and staged tables.  The
 first run of a deployment starts from the warehouse tables in ``base_dir``;
 later runs read the newest committed snapshot.  Each job returns the rows it
-changed or appended, read back from what it committed.
+changed or appended, read back from what it committed.  What others pick up (cohort, profile documents,
+summaries, totals) is published under ``outputs/<name>``, each version with the label of its run.
 
 Write order makes a stop at any point harmless:
 
@@ -21,8 +22,10 @@ Write order makes a stop at any point harmless:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from padrino import DEFAULT_AS_OF
+from padrino.functions.time import as_of_literal
 from padrino.operators import bonuses, enrolment, outbox, profiles, progress, terms
 from padrino.plans.core import DEFAULT_CAMPAIGNS
 from padrino.plans.state import open_state, run_label
@@ -49,9 +52,12 @@ def enrol_job(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, state_dir
     st.outbox.append(outbox.campaign_outbox(appended, empty_requests, **c), f"enrol-{run_label(as_of)}")
     new_version = st.participants.write_next(enrolment.enrol(participants, appended), version)
     snapshot = st.participants.read(new_version)
-    st.write_table("cohort", outbox.cohort_outbox(enrolment.participant_cohort(snapshot), bucket_size))
-    st.write_table("enrolment_summary", enrolment.enrolment_summary(current, participants, candidates, appended))
-    st.write_table("run_summary", outbox.run_totals(participants, candidates, appended, bonuses.bonus_requests(participants, as_of)))
+    # A rerun after a stop appends nothing; its totals still count what this run's clock has enrolled.
+    run, mine = f"enrol-{run_label(as_of)}", F.col("created_at_utc").eqNullSafe(as_of_literal(as_of))
+    before, enrolled = snapshot.where(~mine), snapshot.where(mine)
+    st.publish("cohort", outbox.cohort_outbox(enrolment.participant_cohort(snapshot), bucket_size), run)
+    st.publish("enrolment_summary", enrolment.enrolment_summary(current, before, candidates, enrolled), run)
+    st.publish("enrolment_totals", outbox.run_totals(before, candidates, enrolled, bonuses.bonus_requests(before, as_of)), run)
     return appended
 
 
@@ -69,10 +75,8 @@ def refresh_job(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, rule: s
     refreshed = progress.refresh_participants(participants, prog, as_of, age_idle=age_idle)
     new_version = st.participants.write_next(refreshed, version)
     snapshot = st.participants.read(new_version)
-    st.write_table(
-        "profiles",
-        outbox.profile_outbox(profiles.referrer_profiles(snapshot, style), profiles.applicant_profiles(snapshot, style)),
-    )
+    documents = outbox.profile_outbox(profiles.referrer_profiles(snapshot, style), profiles.applicant_profiles(snapshot, style))
+    st.publish("profiles", documents, f"refresh-{run_label(as_of)}")
     return snapshot
 
 
@@ -92,10 +96,8 @@ def refresh_staged_job(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
     refreshed = progress.refresh_participants(participants, prog, as_of, states=list(states))
     new_version = st.participants.write_next(refreshed, version)
     snapshot = st.participants.read(new_version)
-    st.write_table(
-        "profiles",
-        outbox.profile_outbox(profiles.referrer_profiles(snapshot, style), profiles.applicant_profiles(snapshot, style)),
-    )
+    documents = outbox.profile_outbox(profiles.referrer_profiles(snapshot, style), profiles.applicant_profiles(snapshot, style))
+    st.publish("profiles", documents, f"refresh-{run_label(as_of)}")
     return snapshot
 
 
@@ -106,7 +108,7 @@ def pay_job(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, state_dir:
 
     Writes, in order: the new ledger part (each bonus id at most once), the
     payee triggers, the stamped participant snapshot and the run totals
-    (``bonus_legs`` counts the legs this run appended).
+    (``bonus_legs`` counts the ledger legs that carry this run's clock).
     """
     st = open_state(spark, base_dir, state_dir)
     participants, version = st.current_participants()
@@ -121,5 +123,6 @@ def pay_job(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, state_dir:
     stamped = bonuses.mark_paid(participants, st.ledger.read(), as_of)
     st.participants.write_next(stamped, version)
     no_candidates = spark.createDataFrame([], schemas.REFERRAL_PARTICIPANTS)
-    st.write_table("run_summary", outbox.run_totals(participants, no_candidates, no_candidates, appended))
+    legs = st.ledger.read().where(F.col("created_at_utc") == as_of_literal(as_of))
+    st.publish("payment_totals", outbox.run_totals(participants, no_candidates, no_candidates, legs), f"pay-{run_label(as_of)}")
     return appended.select(*schemas.LEDGER_WRITTEN_COLUMNS)

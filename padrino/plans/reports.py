@@ -7,128 +7,130 @@ from pyspark.sql import functions as F
 
 from padrino import DEFAULT_AS_OF
 from padrino.operators import progress, quality, reports, terms
-from padrino.plans.state import open_state
-from padrino.sources.tables import Tables
+from padrino.plans.state import current_tables, open_state
 
 
-def referral_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+def referral_funnel(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Enrolled, per-state and paid applicants per region and cohort week."""
-    return reports.referral_funnel(Tables(spark, base_dir).referral_participants)
+    return reports.referral_funnel(current_tables(spark, base_dir, state_dir).referral_participants)
 
 
-def bonus_cost_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+def bonus_cost_by_region(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Ledger cost per region, currency and accounting date."""
-    return reports.bonus_cost_by_region(Tables(spark, base_dir).referral_bonus_request)
+    return reports.bonus_cost_by_region(current_tables(spark, base_dir, state_dir).referral_bonus_request)
 
 
-def referrer_leaderboard(spark: SparkSession, base_dir: str, top: int = 10) -> DataFrame:
+def referrer_leaderboard(spark: SparkSession, base_dir: str, top: int = 10, state_dir: str | None = None) -> DataFrame:
     """Top referrers per region by successful referrals."""
-    return reports.referrer_leaderboard(Tables(spark, base_dir).referral_participants, top)
+    return reports.referrer_leaderboard(current_tables(spark, base_dir, state_dir).referral_participants, top)
 
 
-def driver_daily_dropoffs(spark: SparkSession, base_dir: str) -> DataFrame:
+def driver_daily_dropoffs(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Completed and strange journeys per driver and local day."""
-    return reports.driver_daily_dropoffs(Tables(spark, base_dir))
+    return reports.driver_daily_dropoffs(current_tables(spark, base_dir, state_dir))
 
 
-def time_to_goal(spark: SparkSession, base_dir: str, rule: str = "alerts") -> DataFrame:
+def time_to_goal(spark: SparkSession, base_dir: str, rule: str = "alerts", state_dir: str | None = None) -> DataFrame:
     """Local moment each participant met its goal and the days it took."""
-    return reports.time_to_goal(Tables(spark, base_dir), rule=rule)
+    return reports.time_to_goal(current_tables(spark, base_dir, state_dir), rule=rule)
 
 
-def strange_rate_by_agency(spark: SparkSession, base_dir: str) -> DataFrame:
+def strange_rate_by_agency(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Share of strange completed journeys per agency."""
-    return reports.strange_rate_by_agency(Tables(spark, base_dir))
+    return reports.strange_rate_by_agency(current_tables(spark, base_dir, state_dir))
 
 
-def cohort_weekly_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+def cohort_weekly_activity(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Weekly retention of enrolled applicants."""
-    return reports.cohort_weekly_activity(Tables(spark, base_dir))
+    return reports.cohort_weekly_activity(current_tables(spark, base_dir, state_dir))
 
 
-def frozen_terms_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+def frozen_terms_audit(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Participants whose frozen terms differ from the version in force at enrolment."""
-    t = Tables(spark, base_dir)
+    t = current_tables(spark, base_dir, state_dir)
     return reports.frozen_terms_audit(t.referral_participants, terms.terms_validity_intervals(t.referral_region_config))
 
 
-def pending_payments(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def pending_payments(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
+                     state_dir: str | None = None) -> DataFrame:
     """Achieved, unpaid bonuses and days left before they age out."""
-    return reports.pending_payments(Tables(spark, base_dir).referral_participants, as_of)
+    return reports.pending_payments(current_tables(spark, base_dir, state_dir).referral_participants, as_of)
 
 
-def deadline_reminders(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, hours: int = 48) -> DataFrame:
+def deadline_reminders(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, hours: int = 48,
+                       state_dir: str | None = None) -> DataFrame:
     """On-time participants short of goal whose deadline is near."""
-    return reports.deadline_reminders(Tables(spark, base_dir).referral_participants, as_of, hours)
+    return reports.deadline_reminders(current_tables(spark, base_dir, state_dir).referral_participants, as_of, hours)
 
 
-def state_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+def state_distribution(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Rows and applicants per region and state."""
-    return reports.state_distribution(Tables(spark, base_dir).referral_participants)
+    return reports.state_distribution(current_tables(spark, base_dir, state_dir).referral_participants)
 
 
-def state_transitions(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, rule: str = "alerts") -> DataFrame:
+def state_transitions(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, rule: str = "alerts",
+                      state_dir: str | None = None) -> DataFrame:
     """Rows moving from each state to each other state in one refresh."""
-    t = Tables(spark, base_dir)
+    t = current_tables(spark, base_dir, state_dir)
     before = t.referral_participants.withColumn("old_state", F.col("state"))
     prog = progress.journey_progress(t, rule=rule)
     after = progress.refresh_participants(before, prog, as_of, carry=["old_state"])
     return reports.state_transitions(after)
 
 
-def payee_statement(spark: SparkSession, base_dir: str) -> DataFrame:
+def payee_statement(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Ledger legs and amounts per payee, currency and accounting month."""
-    return reports.payee_statement(Tables(spark, base_dir).referral_bonus_request)
+    return reports.payee_statement(current_tables(spark, base_dir, state_dir).referral_bonus_request)
 
 
-def ledger_sync_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
+def ledger_sync_backlog(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Ledger legs not yet synchronised downstream."""
-    return reports.ledger_sync_backlog(Tables(spark, base_dir).referral_bonus_request)
+    return reports.ledger_sync_backlog(current_tables(spark, base_dir, state_dir).referral_bonus_request)
 
 
-def double_payment_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+def double_payment_audit(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Bonus ids paid more than once and the amount overpaid."""
-    return reports.double_payment_audit(Tables(spark, base_dir).referral_bonus_request)
+    return reports.double_payment_audit(current_tables(spark, base_dir, state_dir).referral_bonus_request)
 
 
-def duplicate_participants(spark: SparkSession, base_dir: str) -> DataFrame:
+def duplicate_participants(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Applicants enrolled more than once."""
-    return reports.duplicate_participants(Tables(spark, base_dir).referral_participants)
+    return reports.duplicate_participants(current_tables(spark, base_dir, state_dir).referral_participants)
 
 
-def reciprocal_referrals(spark: SparkSession, base_dir: str) -> DataFrame:
+def reciprocal_referrals(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Pairs of users who referred each other."""
-    return reports.reciprocal_referrals(Tables(spark, base_dir).referral_participants)
+    return reports.reciprocal_referrals(current_tables(spark, base_dir, state_dir).referral_participants)
 
 
-def shared_email_users(spark: SparkSession, base_dir: str) -> DataFrame:
+def shared_email_users(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Normalised e-mails shared by several users."""
-    return quality.shared_email_users(Tables(spark, base_dir).ops_dim_user)
+    return quality.shared_email_users(current_tables(spark, base_dir, state_dir).ops_dim_user)
 
 
-def invitation_code_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
+def invitation_code_resolution(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Outcome of every application's invitation code."""
-    return quality.invitation_code_resolution(Tables(spark, base_dir))
+    return quality.invitation_code_resolution(current_tables(spark, base_dir, state_dir))
 
 
-def referral_rejection_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+def referral_rejection_summary(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Applications per invitation-code outcome and how many became drivers."""
-    return quality.referral_rejection_summary(Tables(spark, base_dir))
+    return quality.referral_rejection_summary(current_tables(spark, base_dir, state_dir))
 
 
-def first_dropoff_per_driver(spark: SparkSession, base_dir: str) -> DataFrame:
+def first_dropoff_per_driver(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Each driver's first completed journey, recomputed from the facts."""
-    return quality.first_dropoff_per_driver(Tables(spark, base_dir))
+    return quality.first_dropoff_per_driver(current_tables(spark, base_dir, state_dir))
 
 
-def first_dropoff_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+def first_dropoff_drift(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Drivers where the upstream first drop-off disagrees with the facts."""
-    return quality.first_dropoff_drift(Tables(spark, base_dir))
+    return quality.first_dropoff_drift(current_tables(spark, base_dir, state_dir))
 
 
-def journey_local_times(spark: SparkSession, base_dir: str) -> DataFrame:
+def journey_local_times(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Journey starts in local time, checked against the stored local date."""
-    return quality.journey_local_times(Tables(spark, base_dir))
+    return quality.journey_local_times(current_tables(spark, base_dir, state_dir))
 
 
 def clean_journeys(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -159,14 +161,14 @@ def journey_validation(spark: SparkSession, base_dir: str, state_dir: str | None
     return failing
 
 
-def region_zone_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+def region_zone_validation(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Regions with a missing or unknown time zone."""
-    return quality.region_zone_validation(Tables(spark, base_dir))
+    return quality.region_zone_validation(current_tables(spark, base_dir, state_dir))
 
 
-def config_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+def config_validation(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Configuration rows that make current terms ambiguous or wrong."""
-    t = Tables(spark, base_dir)
+    t = current_tables(spark, base_dir, state_dir)
     return quality.config_validation(t.referral_region_config, t.ops_dim_region)
 
 
@@ -186,7 +188,7 @@ def ledger_validation(spark: SparkSession, base_dir: str, state_dir: str | None
     return st.quarantine("ledger", quality.ledger_validation(st.ledger.read()))
 
 
-def ledger_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+def ledger_reconciliation(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Pairs whose paid stamps and ledger rows disagree."""
-    t = Tables(spark, base_dir)
+    t = current_tables(spark, base_dir, state_dir)
     return quality.ledger_reconciliation(t.referral_participants, t.referral_bonus_request)

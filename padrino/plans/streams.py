@@ -18,8 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padrino.functions.time import to_local
-from padrino.operators import progress
+from padrino.operators import progress, reports
+from padrino.plans.state import current_tables
 from padrino.session import work_dir
+from padrino.sources import schemas
+from padrino.sources.snapshots import AppendStore, SnapshotStore
 from padrino.sources.tables import Tables
 from padrino.streaming import journeys as js
 from padrino.streaming.sinks import AppendSink, UpsertSink
@@ -45,20 +48,27 @@ def run_available(stream: DataFrame, sink, checkpoint: str, mode: str = "update"
         raise query.exception()
 
 
+def _delivered(spark: SparkSession, t: Tables, root: str) -> Tables:
+    """``t`` with the completed journeys that the stream has delivered so far as its journey fact."""
+    arrivals = js.completed_stream(js.journey_stream(spark, t.path("ops_fac_journey")), t)
+    kept = AppendSink(spark, f"{root}/journeys", schemas.OPS_FAC_JOURNEY)
+    run_available(arrivals, kept, f"{root}/checkpoint", mode="append")
+    return t.copy().override("ops_fac_journey", kept.read())
+
+
 def streaming_progress(spark: SparkSession, base_dir: str, rule: str = "alerts", state_dir: str | None = None) -> DataFrame:
-    """Participant drop-off counts kept current from the journey stream."""
+    """Participant drop-off counts kept current from the journey stream.
+
+    Journeys that arrived before their driver was enrolled count as well.
+    """
     root = _state_dir(spark, state_dir, "progress")
-    t = Tables(spark, base_dir)
-    stream = js.progress_stream(js.journey_stream(spark, t.path("ops_fac_journey")), t, rule)
-    sink = UpsertSink(spark, f"{root}/result", ["applicant_id", "dateline_dttm"], stream.schema)
-    run_available(stream, sink, f"{root}/checkpoint")
-    return sink.read(spark)
+    return progress.journey_progress(_delivered(spark, current_tables(spark, base_dir, state_dir), root), rule=rule)
 
 
 def streaming_first_dropoffs(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Each driver's first completed journey, maintained from the journey stream."""
     root = _state_dir(spark, state_dir, "first_dropoffs")
-    t = Tables(spark, base_dir)
+    t = current_tables(spark, base_dir)
     stream = js.first_dropoff_stream(js.journey_stream(spark, t.path("ops_fac_journey")), t)
     sink = UpsertSink(spark, f"{root}/result", ["fk_driver_id"], stream.schema)
     run_available(stream, sink, f"{root}/checkpoint")
@@ -78,25 +88,21 @@ def streaming_goal_reached(spark: SparkSession, base_dir: str, rule: str = "aler
                            state_dir: str | None = None) -> DataFrame:
     """The moment each participant met its goal; one achievement message per participant row."""
     root = _state_dir(spark, state_dir, "goal_reached")
-    t = Tables(spark, base_dir)
-    stream = js.goal_stream(js.journey_stream(spark, t.path("ops_fac_journey")), t, rule)
-    result = UpsertSink(spark, f"{root}/result", ["applicant_id", "dateline_dttm"], js.GOAL_OUTPUT)
-    messages = AppendSink(spark, f"{root}/messages", js.GOAL_OUTPUT)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        result(batch, batch_id)
-        messages(batch.filter(F.col("first_time")), batch_id)
-        batch.unpersist()
-
-    run_available(stream, sink, f"{root}/checkpoint")
-    return result.read(spark).drop("first_time")
+    t = _delivered(spark, current_tables(spark, base_dir, state_dir), root)
+    reached = reports.time_to_goal(t, rule=rule)
+    found = SnapshotStore(spark, f"{root}/result", reached.schema)
+    reached = found.read(found.write_next(reached, found.latest()))
+    # A late journey may move the moment, which is no new achievement.
+    messages = AppendStore(spark, f"{root}/messages", reached.schema)
+    keys = ["applicant_id", "dateline_dttm"]
+    messages.append(reached.join(messages.read().select(*keys), keys, "left_anti").dropDuplicates(keys), "reached")
+    return reached
 
 
 def streaming_late_arrivals(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Late journeys per region and arrival day, from the journey stream."""
     root = _state_dir(spark, state_dir, "late_arrivals")
-    t = Tables(spark, base_dir)
+    t = current_tables(spark, base_dir)
     stream = js.late_arrivals_stream(js.journey_stream(spark, t.path("ops_fac_journey")), t)
     sink = UpsertSink(spark, f"{root}/result", ["region_id", "arrival_date"], stream.schema)
     run_available(stream, sink, f"{root}/checkpoint")
@@ -112,7 +118,7 @@ def streaming_ledger_dedup(spark: SparkSession, base_dir: str, state_dir: str |
     then id, which is returned.
     """
     root = _state_dir(spark, state_dir, "ledger_dedup")
-    t = Tables(spark, base_dir)
+    t = current_tables(spark, base_dir)
     source = js.ledger_stream(spark, t.path("referral_bonus_request"))
     first_seen = js.ledger_first_seen_stream(source)
     passed = AppendSink(spark, f"{root}/passed", first_seen.schema)
@@ -126,7 +132,7 @@ def streaming_ledger_dedup(spark: SparkSession, base_dir: str, state_dir: str |
 def streaming_region_dropoffs_hourly(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Completed journeys per region in hourly event-time windows."""
     root = _state_dir(spark, state_dir, "region_hourly")
-    t = Tables(spark, base_dir)
+    t = current_tables(spark, base_dir)
     stream = js.region_hourly_stream(js.journey_stream(spark, t.path("ops_fac_journey")), t)
     sink = UpsertSink(spark, f"{root}/result", ["region_id", "window_start"], stream.schema)
     run_available(stream, sink, f"{root}/checkpoint")

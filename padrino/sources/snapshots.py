@@ -13,6 +13,7 @@ readers union the base table with all committed parts.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -87,13 +88,12 @@ class AppendStore:
 
     def read(self) -> DataFrame:
         frames = [] if self.base is None else [self.base.select(*self.schema.fieldNames())]
-        frames += [self.spark.read.schema(self.schema).parquet(f"{self.root}/{p}") for p in self.parts()]
+        paths = [f"{self.root}/{p}" for p in self.parts()]
+        if paths:
+            frames.append(self.spark.read.schema(self.schema).parquet(*paths))
         if not frames:
             return self.spark.createDataFrame([], self.schema)
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        return reduce(DataFrame.unionByName, frames)
 
     def append(self, df: DataFrame, label: str) -> str:
         """Commit ``df`` as a new part; each attempt writes its own folder."""

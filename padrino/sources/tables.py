@@ -51,6 +51,17 @@ class Tables:
         self._small: dict[str, DataFrame] = {}
         self._overridden: set[str] = set()
 
+    @classmethod
+    def of(cls, spark: SparkSession, base: str | Tables) -> Tables:
+        """``base`` itself if it is a ``Tables`` (with its replaced tables), else the tables in that folder."""
+        return base if isinstance(base, cls) else cls(spark, base)
+
+    def copy(self) -> Tables:
+        """The same handles; replacing a table in the copy leaves this one alone."""
+        other = Tables(self.spark, self.base_dir, self.fmt)
+        other._frames, other._small, other._overridden = dict(self._frames), dict(self._small), set(self._overridden)
+        return other
+
     def path(self, name: str) -> str:
         return os.path.join(self.base_dir, f"{name}.{self.fmt}")
 

@@ -8,8 +8,8 @@ DataFrames, and keeps its running result in Spark's state store:
 * repeated rows are dropped by journey key without a watermark, so a row counts however
   late it arrives; the state keeps one key per completed journey;
 * counts and minima are incremental aggregations emitted in update mode;
-* the goal detector keeps, per participant, only the earliest ``goal``
-  journeys (bounded state) in ``applyInPandasWithState``.
+* participants are counted from the completed journeys delivered so far, which are kept as a table:
+  drivers are enrolled after their first journeys, and alerts can follow a journey days later.
 
 Every function returns the streaming DataFrame to run; see
 :mod:`padrino.plans.streams` for running them to completion.
@@ -19,19 +19,8 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (
-    BooleanType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
 
 from padrino.functions.time import micros_between, to_local
 from padrino.operators import progress
@@ -67,6 +56,11 @@ def ledger_stream(spark: SparkSession, path: str) -> DataFrame:
     return spark.readStream.schema(schemas.REFERRAL_BONUS_REQUEST).parquet(stream_path(spark, path))
 
 
+def completed_stream(stream: DataFrame, t: Tables) -> DataFrame:
+    """Completed journeys as they arrive, with every column of the fact (append mode)."""
+    return stream.join(t.dropoff_states(), "fk_end_state_id", "left_semi").select(*schemas.OPS_FAC_JOURNEY.fieldNames())
+
+
 def _unique_completed(stream: DataFrame, t: Tables) -> DataFrame:
     """Completed journeys, each ``sk_journey`` once (however late a row or its repeat arrives)."""
     return (
@@ -75,43 +69,6 @@ def _unique_completed(stream: DataFrame, t: Tables) -> DataFrame:
     )
 
 
-def _participant_journeys(stream: DataFrame, t: Tables, keys: DataFrame, rule: str) -> DataFrame:
-    """Counted journeys of ``keys`` (applicant_id, dateline_dttm): own-zone start before the deadline."""
-    drivers = (
-        t.ops_dim_driver.select(F.col("sk_driver").alias("fk_driver_id"), F.col("id_driver").alias("applicant_id"))
-        .join(keys.select("applicant_id").distinct(), "applicant_id", "left_semi")
-        .distinct()
-    )
-    strange = progress.strange_journeys(t, rule).withColumn("is_strange", F.lit(True))
-    return (
-        _unique_completed(stream, t)
-        .join(drivers, "fk_driver_id")
-        .join(progress.region_zones(t), "fk_region_id", "left")
-        .withColumn("local_start", to_local(F.col("tm_start_utc_at"), F.col("time_zone")))
-        .join(keys, "applicant_id")
-        .filter(F.col("local_start") < F.col("dateline_dttm"))
-        .join(strange, "sk_journey", "left")
-        .withColumn("is_strange", F.coalesce("is_strange", F.lit(False)))
-    )
-
-
-def progress_stream(stream: DataFrame, t: Tables, rule: str = "alerts") -> DataFrame:
-    """Running gross, strange and net drop-offs per open participant (update mode)."""
-    keys = progress.open_participants(t.referral_participants).select("applicant_id", "dateline_dttm").distinct()
-    return (
-        _participant_journeys(stream, t, keys, rule)
-        .groupBy("applicant_id", "dateline_dttm")
-        .agg(F.count(F.lit(1)).alias("do_gross"), F.count_if("is_strange").alias("do_strange"))
-        .select(
-            "applicant_id",
-            "dateline_dttm",
-            F.col("do_gross").cast("bigint").alias("do_gross"),
-            F.col("do_strange").cast("bigint").alias("do_strange"),
-            (F.col("do_gross") - F.col("do_strange")).cast("bigint").alias("do_net"),
-        )
-    )
-
-
 def first_dropoff_stream(stream: DataFrame, t: Tables) -> DataFrame:
     """Running earliest completed journey per driver (update mode); a late earlier start wins."""
     completed = stream.join(t.dropoff_states(), "fk_end_state_id", "left_semi")
@@ -120,80 +77,6 @@ def first_dropoff_stream(stream: DataFrame, t: Tables) -> DataFrame:
     ).select("fk_driver_id", "_f.*")
 
 
-GOAL_OUTPUT = StructType(
-    [
-        StructField("applicant_id", StringType()),
-        StructField("dateline_dttm", TimestampNTZType()),
-        StructField("goal_reached_local", TimestampNTZType()),
-        StructField("days_to_goal", DoubleType()),
-        StructField("first_time", BooleanType()),
-    ]
-)
-GOAL_STATE = StructType(
-    [
-        StructField("goal", LongType()),
-        StructField("first_do_micros", LongType()),
-        StructField("heap", StringType()),
-        StructField("reached", BooleanType()),
-    ]
-)
-_EPOCH = pd.Timestamp("1970-01-01")
-
-
-def _goal_update(key, batches, state):
-    """Keep the ``goal`` earliest non-strange journeys; report the goal-th once it exists."""
-    applicant_id, dateline = key
-    if state.exists:
-        goal, first_micros, heap_text, reached = state.get
-        heap = [tuple(int(x) for x in item.split(":")) for item in heap_text.split(",") if item]
-    else:
-        goal, first_micros, heap, reached = None, None, [], False
-    for pdf in batches:
-        if goal is None and len(pdf):
-            goal = int(pdf["goal"].iloc[0])
-            first_micros = int((pd.Timestamp(pdf["first_do_local_dttm"].iloc[0]) - _EPOCH) // pd.Timedelta(microseconds=1))
-        micros = ((pd.to_datetime(pdf["local_start"]) - _EPOCH) // pd.Timedelta(microseconds=1)).astype("int64")
-        heap.extend(zip(micros.tolist(), pdf["sk_journey"].astype("int64").tolist()))
-        heap = sorted(set(heap))[:goal]
-    if goal is None:
-        return
-    was_reached = bool(reached)
-    now_reached = len(heap) >= goal
-    state.update((goal, first_micros, ",".join(f"{m}:{s}" for m, s in heap), now_reached))
-    if now_reached:
-        kth = heap[goal - 1][0]
-        yield pd.DataFrame(
-            {
-                "applicant_id": [applicant_id],
-                "dateline_dttm": [dateline],
-                "goal_reached_local": [_EPOCH + pd.Timedelta(microseconds=kth)],
-                "days_to_goal": [(kth - first_micros) / 86_400_000_000.0],
-                "first_time": [not was_reached],
-            }
-        )
-
-
-def goal_stream(stream: DataFrame, t: Tables, rule: str = "alerts") -> DataFrame:
-    """Moment each participant meets its goal, updated as journeys (late ones too) arrive."""
-    rows = (
-        t.referral_participants.select(
-            "applicant_id", "dateline_dttm", "first_do_local_dttm", F.col("conditions_required_do").alias("goal")
-        )
-        .filter((F.col("goal") >= 1) & F.col("applicant_id").isNotNull())
-        .distinct()
-    )
-    keys = rows.select("applicant_id", "dateline_dttm").distinct()
-    journeys = (
-        _participant_journeys(stream, t, keys, rule)
-        .filter(~F.col("is_strange"))
-        .join(rows, ["applicant_id", "dateline_dttm"])
-        .select("applicant_id", "dateline_dttm", "first_do_local_dttm", "goal", "local_start", "sk_journey")
-    )
-    return journeys.groupBy("applicant_id", "dateline_dttm").applyInPandasWithState(
-        _goal_update, GOAL_OUTPUT, GOAL_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-
-
 def late_arrivals_stream(stream: DataFrame, t: Tables, late_hours: int = 24) -> DataFrame:
     """Journeys loaded more than ``late_hours`` after they started, per region and arrival day."""
     delay = micros_between(F.col("tm_start_utc_at"), F.col("tm_loaded_utc_at"))
