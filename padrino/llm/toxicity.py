@@ -3,7 +3,7 @@
 Words are hashed to embeddings, each the sum of one for the word and one for its first
 letters, so that inflected forms share what is learned; filters of several widths slide over them, each filter
 keeps its largest response over the whole text, and a logistic layer turns these into a
-score.  The network is trained on the driver from a bounded sample of labelled rows and
+score.  The network is trained on the driver from the word ids of a bounded sample of labelled rows and
 scores every text inside Spark tasks, a few megabytes of text at a time.
 """
 
@@ -93,8 +93,25 @@ def word_ids(texts: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, pa
         yield ids.astype(np.int32), found.offsets, block.rows
 
 
-def train(ids: np.ndarray, offsets: np.ndarray, label: np.ndarray, epochs: int = 8, seed: int = 5) -> Network:
-    """Fit the network by stochastic gradients (Adam) on labelled texts.
+def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Labelled texts as packed word ids, with the least hash of two neighbouring words."""
+    for batch in batches:
+        for ids, offsets, rows in word_ids(batch):
+            following = np.append(ids[1:, 0], 0)
+            following[offsets[1:][offsets[1:] > 0] - 1] = 0
+            pairs = mix(ids[:, 0].astype(np.uint64) << np.uint64(32) | following.astype(np.uint64))
+            filled = np.flatnonzero(np.diff(offsets) > 0)
+            least = np.zeros(len(rows), np.uint64)
+            if len(filled):
+                least[filled] = np.minimum.reduceat(pairs, offsets[filled])
+            packed = [ids[i:j].tobytes() for i, j in zip(offsets[:-1], offsets[1:])]
+            label, lang = (rows.column(rows.schema.get_field_index(c)) for c in ("label", "lang"))
+            columns = [label.cast(pa.float64()), lang, pa.array(packed, pa.binary()), pa.array(least.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["label", "lang", "words", "least"])
+
+
+def train(texts: list[np.ndarray], label: np.ndarray, epochs: int = 8, seed: int = 5) -> Network:
+    """Fit the network by stochastic gradients (Adam) on labelled texts, given as word ids.
 
     Embeddings start from small random values plus the smoothed log-odds of the document
     frequency in either class, of the word in the first place and of its first letters in
@@ -102,9 +119,9 @@ def train(ids: np.ndarray, offsets: np.ndarray, label: np.ndarray, epochs: int =
     """
     rng = np.random.default_rng(seed)
     n = len(label)
-    row = np.repeat(np.arange(n), np.diff(offsets))
-    seen = np.unique(row[:, None] * np.int64(BUCKETS) + ids)
-    hits = [np.bincount((seen % BUCKETS)[label[seen // BUCKETS] == y], minlength=BUCKETS) for y in (0, 1)]
+    hits = np.zeros((2, BUCKETS), np.int64)
+    for y, text in zip(label.astype(int), texts):
+        hits[y, np.unique(text)] += 1
     odds = np.log((hits[1] + 0.5) / (label.sum() + 1)) - np.log((hits[0] + 0.5) / ((1 - label).sum() + 1))
     embedding = np.zeros((BUCKETS + 1, SIZE), np.float32)
     embedding[:-1] = rng.normal(0, 0.1, (BUCKETS, SIZE))
@@ -127,10 +144,7 @@ def train(ids: np.ndarray, offsets: np.ndarray, label: np.ndarray, epochs: int =
         order = rng.permutation(n)
         for at in range(0, n, 64):
             pick = order[at : at + 64]
-            length = offsets[pick + 1] - offsets[pick]
-            local = np.concatenate([[0], np.cumsum(length)])
-            texts = np.concatenate([ids[offsets[r] : offsets[r + 1]] for r in pick]) if len(pick) else ids[:0]
-            best, where = net.pooled(texts, local)
+            best, where = net.pooled(*_joined([texts[r] for r in pick]))
             hidden = np.maximum(best + net.bias, 0)
             score = 1 / (1 + np.exp(-np.clip(hidden @ net.output + net.intercept, -30, 30)))
             error = ((score - label[pick]) / len(pick)).astype(np.float32)
@@ -159,6 +173,12 @@ def train(ids: np.ndarray, offsets: np.ndarray, label: np.ndarray, epochs: int =
     return net
 
 
+def _joined(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Word ids of several texts in one array, and where each text starts."""
+    offsets = np.concatenate([[0], np.cumsum([len(t) for t in texts])]).astype(np.int64)
+    return np.concatenate([np.zeros((0, 2), np.int32), *texts]), offsets
+
+
 def fit(labelled: DataFrame, seed: int = 5) -> Network:
     """Train on the rows of ``labelled`` (``text``, ``label``, ``lang``), copies left out.
 
@@ -166,28 +186,23 @@ def fit(labelled: DataFrame, seed: int = 5) -> Network:
     that separates the labels best; languages with few toxic rows share a common one.
     Without rows of both labels every score is 0.
     """
-    sample = labelled.toArrow()
+    sample = labelled.mapInArrow(coded, "label double, lang string, words binary, least long").toArrow()
     label = np.array(sample["label"].to_pylist(), np.float64)
     if len(set(label.tolist())) < 2:
         blank = [np.zeros((w, SIZE, FILTERS), np.float32) for w in WIDTHS]
         zeros = np.zeros(len(WIDTHS) * FILTERS, np.float32)
         return Network(np.zeros((BUCKETS + 1, SIZE), np.float32), blank, zeros, zeros, -30.0, {None: 0.5})
-    parts = [p for b in sample.combine_chunks().to_batches() for p in word_ids(b)]
-    ids = np.concatenate([p[0] for p in parts])
-    offsets = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p[1]) for p in parts]))])
+    texts = [np.frombuffer(x.as_buffer(), np.int32).reshape(-1, 2) for x in sample["words"]]
     # Near copies mostly share their least word-pair hash; one of each group is enough.
-    pairs = mix(ids[:, 0].astype(np.uint64) << np.uint64(32) | np.append(ids[1:, 0], 0).astype(np.uint64))
-    filled = np.flatnonzero(np.diff(offsets) > 0)
-    least = np.minimum.reduceat(pairs, offsets[filled]) if len(filled) else pairs
-    own = filled[np.unique(least, return_index=True)[1]]
+    filled = np.flatnonzero([len(t) > 0 for t in texts])
     single = np.zeros(len(label), bool)
-    single[own] = True
+    single[filled[np.unique(sample["least"].to_numpy()[filled], return_index=True)[1]]] = True
     held = np.random.default_rng(seed).random(len(label)) < 0.2
     rows = np.flatnonzero(~held & single)
     held &= single
-    chosen = np.concatenate([ids[offsets[r] : offsets[r + 1]] for r in rows])
-    net = train(chosen, np.concatenate([[0], np.cumsum(np.diff(offsets)[rows])]), label[rows], seed=seed)
-    score = net.score(ids, offsets)
+    net = train([texts[r] for r in rows], label[rows], seed=seed)
+    score = np.zeros(len(label))
+    score[held] = net.score(*_joined([texts[r] for r in np.flatnonzero(held)]))
     lang = np.array([x or "" for x in sample["lang"].to_pylist()])
     net.thresholds = {None: _threshold(score[held], label[held])}
     for name in set(lang[held].tolist()) - {""}:
