@@ -1,10 +1,13 @@
 """Licence notices in documents, by exact set-similarity join against notice templates.
 
 A text block matches a template when it holds at least ``THRESHOLD`` of the template's
-distinct words.  Words are ranked by their document frequency in the whole corpus, rarest
-first.  A block can only reach the threshold if it shares a word with the template's
-prefix of rare words, is long enough, and has enough words left after the shared one;
-only pairs that pass these filters are compared.  Everything is DataFrame expressions.
+distinct words.  Blocks are the lines and sentences of a text and, as notices are often
+wrapped over several lines, all runs of words a little longer than the template.  Words are
+ranked by their document frequency in the whole corpus, rarest first.  A block can only reach
+the threshold if it shares a word with the template's prefix of rare words, is long enough,
+and has enough words left after the shared one; only pairs that pass these filters are
+compared, and only runs around such a rare word are looked at.  Everything is DataFrame
+expressions.
 """
 
 from __future__ import annotations
@@ -17,8 +20,10 @@ from pyspark.sql import functions as F
 THRESHOLD = 0.9
 #: What separates words in lower-cased text.
 GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
-#: A block is a line or a sentence.
+#: Where a line or a sentence ends.
 BLOCK_END = r"\n|[.!?]\s"
+#: A run of words compared with a template has one word more for every so many of the template.
+WORDS_PER_EXTRA = 5
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 TEMPLATES = (
@@ -65,30 +70,64 @@ def word_ranks(lowered: DataFrame, vocabulary: list[str]) -> dict[str, int]:
     return {w: i for i, w in enumerate(sorted(vocabulary, key=lambda w: (count.get(w, 0), w)))}
 
 
+def matching_runs(lowered: DataFrame, templates: DataFrame, rare: list[str], longest: int) -> DataFrame:
+    """Templates found in runs of words that may cross line ends: ``key``, ``label``, ``containment``.
+
+    ``templates`` has a row for each rare word of a template: ``word``, ``label``, ``words``, ``need``
+    and ``length``, the number of words in a run, which is at most ``longest``.
+    """
+
+    def around(words: Column) -> Column:
+        def at(word: Column, i: Column) -> Column:
+            near = F.slice(words, F.greatest(i - longest + 2, F.lit(1)), F.least(i, F.lit(longest - 1)) + longest)
+            return F.when(word.isin(rare), F.struct(word.alias("word"), F.least(i, F.lit(longest - 1)).alias("at"), near.alias("near")))
+
+        return F.filter(F.transform(words, at), lambda x: x.isNotNull())
+
+    places = lowered.select("key", F.inline(_bound(_words(F.col("lowered")), around)))
+    pairs = places.join(F.broadcast(templates), "word")
+
+    def held(start: Column, length: Column) -> Column:
+        return F.size(F.array_intersect(F.slice("near", start + 1, length), F.col("words")))
+
+    start = F.greatest(F.col("at") - F.col("length") + 1, F.lit(0))
+    pairs = pairs.where(held(start, F.col("at") - start + F.col("length")) >= F.col("need"))
+    most = F.array_max(F.transform(F.sequence(start, F.col("at")), lambda i: held(i, F.col("length"))))
+    return pairs.select("key", "label", "need", most.alias("most"), F.size("words").alias("size")).where("most >= need").select(
+        "key", "label", (F.col("most") / F.col("size")).alias("containment")
+    )
+
+
 def matching_blocks(lowered: DataFrame, templates=TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:
-    """Every block of ``lowered`` (``key``, ``lowered``) that contains a template, with the containment."""
+    """The templates that blocks of ``lowered`` (``key``, ``lowered``) contain: ``key``, ``label``, ``containment``."""
     spark = lowered.sparkSession
     vocabulary = sorted({w for _, text in templates for w in text.split()})
     rank = word_ranks(lowered, vocabulary)
-    sets = [(i, label, sorted({rank[w] for w in text.split()})) for i, (label, text) in enumerate(templates)]
-    need = {i: math.ceil(threshold * len(ranks) - 1e-9) for i, _, ranks in sets}
-    prefix = [(ranks[p], i, label, ranks, p, need[i]) for i, label, ranks in sets for p in range(len(ranks) - need[i] + 1)]
-    # One row per rare word of a template: a few rows, whatever the corpus.
-    index = spark.createDataFrame(prefix, "rank int, template int, label string, ranks array<int>, place int, need int")
     by_rank = {r: w for w, r in rank.items()}
-    rare = "|".join(sorted({by_rank[p[0]] for p in prefix}))
-    blocks = lowered.where(F.col("lowered").rlike(f"(?:^|{GAP})(?:{rare})(?:{GAP}|$)")).select(
-        "key", F.posexplode(F.split("lowered", BLOCK_END)).alias("block", "text")
-    )
+    sets = [(label, len(text.split()), sorted({rank[w] for w in text.split()})) for label, text in templates]
+    need = [math.ceil(threshold * len(ranks) - 1e-9) for *_, ranks in sets]
+    # One row per rare word of a template: a few rows, whatever the corpus.
+    prefix = [
+        (ranks[p], by_rank[ranks[p]], label, ranks, [by_rank[r] for r in ranks], p, least, n + n // WORDS_PER_EXTRA)
+        for (label, n, ranks), least in zip(sets, need)
+        for p in range(len(ranks) - least + 1)
+    ]
+    index = spark.createDataFrame(prefix, "rank int, word string, label string, ranks array<int>, words array<string>, place int, need int, length int")
+    rare = sorted({p[1] for p in prefix})
+    lowered = lowered.where(F.col("lowered").rlike(f"(?:^|{GAP})(?:{'|'.join(rare)})(?:{GAP}|$)"))
+    runs = matching_runs(lowered, index.select("word", "label", "words", "need", "length"), rare, max(p[-1] for p in prefix))
+
     known = F.create_map(*[F.lit(x) for pair in rank.items() for x in pair])
+    blocks = lowered.select("key", F.explode(F.split("lowered", BLOCK_END)).alias("text"))
     own = F.array_intersect(_words(F.col("text")), F.array(*map(F.lit, vocabulary)))
-    blocks = blocks.select("key", "block", F.array_sort(F.transform(own, lambda w: known[w])).alias("own")).where(F.size("own") >= min(need.values()))
-    probes = blocks.select("key", "block", "own", F.posexplode(F.slice("own", F.lit(1), F.size("own") - min(need.values()) + 1)).alias("at", "rank"))
+    blocks = blocks.select("key", F.array_sort(F.transform(own, lambda w: known[w])).alias("own")).where(F.size("own") >= min(need))
+    probes = blocks.select("key", "own", F.posexplode(F.slice("own", F.lit(1), F.size("own") - min(need) + 1)).alias("at", "rank"))
     pairs = probes.join(F.broadcast(index), "rank").where(
         (F.size("own") - F.col("at") >= F.col("need")) & (F.size("ranks") - F.col("place") >= F.col("need"))
     )
     shared = F.size(F.array_intersect("own", "ranks"))
-    return pairs.where(shared >= F.col("need")).select("key", "block", "label", (shared / F.size("ranks")).alias("containment")).distinct()
+    lines = pairs.where(shared >= F.col("need")).select("key", "label", (shared / F.size("ranks")).alias("containment"))
+    return lines.unionByName(runs).distinct()
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:

@@ -184,6 +184,17 @@ def test_licenses(spark, nothing):
     assert scan_licenses(nothing).count() == 0
 
 
+def test_licenses_of_notices_wrapped_over_lines(spark):
+    from padrino.llm.licenses import scan_licenses
+
+    bsd = " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that"
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal"
+    scattered = "Licensed " + "and so on " * 20 + "under CC BY, not NC"
+    texts = [bsd, "word " * 40 + mit + " word" * 40, "released under\nthe\nMIT\nlicence", "Licensed under CC BY 4.0.\nSa maison", bsd.replace("without", "without " + "word " * 9), scattered]
+    found = scan_licenses(spark.createDataFrame([(i, t, "", "", "") for i, t in enumerate(texts)], SCHEMA)).orderBy("doc_id").collect()
+    assert [(r.labels, r.score) for r in found] == [("bsd", 1.0), ("mit", 1.0), ("", 0.0), ("", 0.0), ("", 0.0), ("cc-by-nc", 1.0)]
+
+
 def test_toxicity_on_held_out_rows(spark):
     from padrino.llm.toxicity import fit, score_documents
 
