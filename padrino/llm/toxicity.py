@@ -74,8 +74,8 @@ class Network:
             to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + WORDS_AT_ONCE, "right")) - 1)
             first, last = offsets[at], offsets[to]
             if last - first > 2 * WORDS_AT_ONCE:
-                cuts = range(first, last, WORDS_AT_ONCE)
-                best = np.max([self.pooled(ids[c : c + WORDS_AT_ONCE + max(WIDTHS)], np.array([0, min(last, c + WORDS_AT_ONCE + max(WIDTHS)) - c]))[0] for c in cuts], axis=0)
+                pieces = [ids[c : min(last, c + WORDS_AT_ONCE + max(WIDTHS))] for c in range(first, last, WORDS_AT_ONCE)]
+                best = np.max([self.pooled(piece, np.array([0, len(piece)]))[0] for piece in pieces], axis=0)
             else:
                 best, _ = self.pooled(ids[first:last], offsets[at : to + 1] - first)
             out[at:to] = 1 / (1 + np.exp(-np.clip(np.maximum(best + self.bias, 0) @ self.output + self.intercept, -30, 30)))

@@ -207,3 +207,13 @@ def test_toxicity_on_held_out_rows(spark):
     assert sum((r.score >= 0.5) == (r.label == 1) for r in scored) >= 0.95 * len(scored)
     empty = spark.createDataFrame([(1, None, None), (2, "", "en")], "doc_id long, text string, lang string")
     assert all(0 <= r.score <= 1 for r in score_documents(empty, net).collect())
+
+
+def test_toxicity_of_a_very_long_text_before_a_short_one():
+    from padrino.llm.toxicity import BUCKETS, WORDS_AT_ONCE, train
+
+    rng = np.random.default_rng(2)
+    texts = [rng.integers(0, BUCKETS, (n, 2)).astype(np.int32) for n in (2 * WORDS_AT_ONCE + 9, 5)]
+    net = train([t[:50] for t in texts], np.array([0.0, 1.0]), epochs=1)
+    alone = [net.score(t, np.array([0, len(t)]))[0] for t in texts]
+    assert net.score(np.concatenate(texts), np.cumsum([0, *map(len, texts)])).tolist() == pytest.approx(alone)
