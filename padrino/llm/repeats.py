@@ -143,17 +143,22 @@ def repeated_windows(
                 continue
             doc = ids.fill_null(0).to_numpy(zero_copy_only=False)[row]
             same = span_hash(own.values, start, start + count + k - 1, WORD_BASE)
-            order = np.lexsort((start, doc, same))
+            place = start - own.offsets[row]
+            order = np.lexsort((place, doc, same))
             group = np.flatnonzero(np.concatenate([[True], same[order][1:] != same[order][:-1]]))
             first = np.repeat(order[group], np.diff(np.append(group, len(order))))
-            later = np.zeros(len(value), bool)
-            later[order] = (order != first) if within_document else (doc[order] > doc[first])
-            place = start - own.offsets[row]
+            later, twin = np.zeros((2, len(value)), bool)
+            later[order] = doc[order] > doc[first]
+            if within_document:
+                # A document given twice holds the same place twice: neither is earlier, and one speaks for both.
+                again = (doc[order] == doc[first]) & (order != first)
+                twin[order] = again & (place[order] == place[first])
+                later[order] |= again & (place[order] != place[first])
             if later.any():
                 marks = packed_marks(doc[later], place[later], count[later], n)
                 empty = pa.nulls(len(marks[0]), pa.binary())
                 yield pa.RecordBatch.from_arrays([*marks, empty, empty, empty], names)
-            value, doc, place, start, count = (x[~later] for x in (value, doc, place, start, count))
+            value, doc, place, start, count = (x[~(later | twin)] for x in (value, doc, place, start, count))
             low, high = own.starts[start], own.ends[start + count + k - 2]
             yield pa.RecordBatch.from_arrays(
                 pack(

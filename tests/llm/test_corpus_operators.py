@@ -87,6 +87,19 @@ def test_passages(docs, rows, nothing):
     assert remove_repeated_passages(nothing).count() == 0
 
 
+@pytest.mark.parametrize("parts", [1, 3])
+def test_passages_of_rows_given_twice(spark, rows, parts):
+    from padrino.llm.passages import remove_repeated_passages
+
+    # The last text repeats its own beginning.
+    texts = [rows[8][1], rows[5][1], rows[9][1] + " " + rows[9][1]]
+    once = [(i, t, "", "", "") for i, t in enumerate(texts)]
+    want = [tuple(r) for r in remove_repeated_passages(spark.createDataFrame(once, SCHEMA)).collect()]
+    twice = spark.createDataFrame(once + once, SCHEMA).repartition(parts)
+    assert sorted(map(tuple, remove_repeated_passages(twice).collect())) == sorted(want + want)
+    assert sorted(r[2] > 0 for r in want) == [False, False, True]
+
+
 @pytest.mark.parametrize("size,percent", [(3, 90), (5, 80)])
 def test_similar_groups(docs, rows, nothing, size, percent):
     from padrino.llm.similar import one_of_each_group, similar_groups
