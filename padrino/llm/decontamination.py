@@ -149,9 +149,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the rows that contain a benchmark item; rows without an id stay."""
-    found = contaminated(docs, benchmark).select(F.col("doc_id").alias("_hit")).distinct()
-    return docs.join(found, F.col("doc_id") == F.col("_hit"), "left_anti")
+    """``docs`` without the rows that contain a benchmark item, whether they have an id or not."""
+    # Never null, and different for different texts under one id.
+    row = F.xxhash64("doc_id", "text")
+    found = contaminated(docs.select(row.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_hit")).distinct()
+    return docs.join(found, row == F.col("_hit"), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:

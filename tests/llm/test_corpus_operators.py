@@ -158,6 +158,8 @@ def test_decontamination(spark, docs, rows, nothing):
     assert hits and {(r.doc_id, r.item_id) for r in contaminated(docs, items).collect()} >= {(d, 1) for d in hits} - {(d, 1) for d in hits if "é" in item.lower()}
     assert decontaminate(docs, items.where("item_id > 1")).count() == len(rows)
     assert contaminated(nothing, items).count() == 0
+    odd = spark.createDataFrame([(None, item, "", "", ""), (None, "clean", "", "", ""), (1, item, "", "", ""), (1, "clean too", "", "", "")], SCHEMA)
+    assert sorted(r.text for r in decontaminate(odd, items).collect()) == ["clean", "clean too"]
 
 
 def test_nearest(spark):
