@@ -152,16 +152,23 @@ def similar_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
     Returns, for each row, ``doc_id``, ``n_shingles`` and ``component_id``: the smallest id that links
     lead to, its own included.  Rows without an id take part and get the smallest id of their group.
     """
+    return _linked(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), size, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def _linked(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """As :func:`similar_groups`, with the other (long) columns of ``docs`` and ``root``, a number that only linked rows share."""
     spark = docs.sparkSession
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    rows = docs.select("doc_id", "text")
+    own = [c for c in docs.columns if c != "text"]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, size=BLOCK_BYTES):
             _, at, key = _sets(block, size)
             n = np.diff(at)
-            yield pa.RecordBatch.from_arrays([block.rows.column(0), pa.array(n), pa.array(key, mask=n == 0)], ["doc_id", "n", "key"])
+            carried = [block.rows.column(block.rows.schema.get_field_index(c)) for c in own]
+            yield pa.RecordBatch.from_arrays([*carried, pa.array(n), pa.array(key, mask=n == 0)], [*own, "n", "key"])
 
-    info = stored(rows.mapInArrow(describe, "doc_id long, n long, key long"), "sets")
+    info = stored(docs.mapInArrow(describe, ", ".join(f"{c} long" for c in [*own, "n", "key"])), "sets")
     near = stored(connected_components(prefix_edges(rows, size, percent)), "neighbourhoods")
 
     # One document stands for each set of a neighbourhood.
@@ -209,9 +216,9 @@ def similar_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
     linked = connected_components(tasks.groupBy("task", "i", "j").applyInArrow(connect, "a long, b long"))
     classes = weight.join(linked, F.col("key") == F.col("node"), "left").select("key", "first", F.coalesce("root", "key").alias("root"))
     smallest = classes.groupBy("root").agg(F.min("first").alias("component"))
-    named = classes.join(smallest, "root").select(F.col("key").alias("set"), "component")
+    named = classes.join(smallest, "root").select(F.col("key").alias("set"), "component", "root")
     return info.join(named, F.col("key") == F.col("set"), "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("key").isNull(), F.col("doc_id")).otherwise(F.col("component")).alias("component_id")
+        *own, F.col("n").alias("n_shingles"), F.when(F.col("key").isNull(), F.col("doc_id")).otherwise(F.col("component")).alias("component_id"), "root"
     )
 
 
@@ -224,14 +231,16 @@ def one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     """``docs`` with one row of each group of linked documents: the one with the smallest id.
 
     Documents without words are linked with nothing and all stay.  Rows without an id are told
-    apart by their text; of rows with equal ids and a linked or equal text, any one stays.
+    apart by their text; of rows with equal ids and a linked or equal text, any one stays, and
+    rows with equal ids and unlinked texts are different documents.
     """
-    row = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
-    groups = stored(similar_groups(docs.select(row.alias("doc_id"), "text"), size, percent), "groups")
+    text = F.xxhash64("text")
+    row = F.coalesce(F.col("doc_id").cast("long"), text)
+    groups = stored(_linked(docs.select(row.alias("doc_id"), "text", text.alias("hash")), size, percent), "groups")
     filled = groups.where((F.col("n_shingles") > 0) & (F.col("doc_id") == F.col("component_id")))
-    keep = filled.groupBy(F.col("doc_id").alias("_row")).agg(F.count("*").alias("_rows"))
+    keep = filled.groupBy("root", F.col("doc_id").alias("_row")).agg(F.min("hash").alias("_hash"), F.count("*").alias("_rows")).drop("root")
     empty = docs.where(~F.coalesce(F.col("text").rlike(NOT_SPACE), F.lit(False)))
-    met = docs.withColumn("_own", row).join(keep, F.col("_own") == F.col("_row"))
+    met = docs.withColumn("_own", row).withColumn("_text", text).join(keep, (F.col("_own") == F.col("_row")) & (F.col("_text") == F.col("_hash")))
     met = met.where(F.col("text").rlike(NOT_SPACE))
-    single = met.where("_rows = 1").unionByName(met.where("_rows > 1").dropDuplicates(["_row"]))
+    single = met.where("_rows = 1").unionByName(met.where("_rows > 1").dropDuplicates(["_row", "_hash"]))
     return single.select(*[single[c] for c in docs.columns]).unionByName(empty)

@@ -122,6 +122,15 @@ def test_similar_groups(docs, rows, nothing, size, percent):
         assert one_of_each_group(nothing).count() == 0
 
 
+def test_near_copies_under_one_id(spark, rows):
+    from padrino.llm.similar import one_of_each_group
+
+    original, other = rows[5][1], rows[8][1]
+    texts = [(1, original), (1, other), (1, original + " more"), (1, other), (2, original), (None, other), (3, "short"), (3, "brief")]
+    kept = [r.text for r in one_of_each_group(spark.createDataFrame([(i, t, "", "", "") for i, t in texts], SCHEMA)).collect()]
+    assert len(kept) == 4 and {"short", "brief", other} < set(kept)
+
+
 def test_token_files(docs, rows, nothing):
     from tokenizers import Tokenizer
 
