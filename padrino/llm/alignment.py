@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,15 +32,44 @@ BLOCK_BYTES = 2 << 20
 #: Text bytes whose pairs are looked up together.
 CHUNK_BYTES = 16 << 20
 SPACE = 0x20
-#: Bit that parts the two token ids of a pair.
-SHIFT = 32
+
+
+class Vocabulary:
+    """The bytes and the decimal number of every token id, each in one array."""
+
+    def __init__(self, entries: list[bytes]):
+        self.size = len(entries)
+        self.bytes = self._joined(entries)
+        self.names = self._joined([b"%d," % i for i in range(len(entries))])
+
+    @staticmethod
+    def _joined(values: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        length = np.array([len(x) for x in values], np.int64)
+        return np.frombuffer(b"".join(values), np.uint8), np.cumsum(length) - length, length
+
+    def spell(self, ids: np.ndarray, what: tuple) -> np.ndarray:
+        data, start, length = what
+        return data[ranges(start[ids], length[ids])]
+
+
+@dataclass
+class Tokens:
+    """Tokens of consecutive pieces: id, end in the pieces' joined bytes, and piece."""
+
+    ids: np.ndarray
+    ends: np.ndarray
+    piece: np.ndarray
+
+    def of(self, pieces: np.ndarray) -> Tokens:
+        pick = pieces[self.piece]
+        return Tokens(self.ids[pick], self.ends[pick], self.piece[pick])
 
 
 class Aligner:
     """Both tokenizers, and what is known about up to ``MOST`` pieces of text."""
 
-    MOST = 400_000
-    _by_paths: dict[tuple, Aligner] = {}
+    MOST = 200_000
+    _by_definition: dict[tuple, Aligner] = {}
 
     def __init__(self, definition: str, model: bytes):
         from sentencepiece import SentencePieceProcessor
@@ -49,83 +79,124 @@ class Aligner:
         self.bpe = Tokenizer.from_str(definition)
         self.bpe.encode_special_tokens = True
         self.pieces = SentencePieceProcessor(model_proto=model)
-        letters = _byte_letters()
-        self.bpe_bytes = {i: bytes(letters.get(c, 0) for c in entry) for entry, i in self.bpe.get_vocab().items()}
-        self.piece_bytes, self.fallback = [], []
-        for i in range(self.pieces.get_piece_size()):
-            entry = self.pieces.id_to_piece(i)
-            self.fallback.append(self.pieces.is_byte(i))
-            self.piece_bytes.append(bytes([int(entry[3:5], 16)]) if self.fallback[-1] else entry.replace("▁", " ").encode())
+        letters, entries = _byte_letters(), self.bpe.get_vocab()
+        named = {i: bytes(letters.get(c, 0) for c in entry) for entry, i in entries.items()}
+        self.a = Vocabulary([named.get(i, b"") for i in range(max(named, default=-1) + 1)])
+        n = self.pieces.get_piece_size()
+        self.fallback = np.array([self.pieces.is_byte(i) for i in range(n)])
+        entries = [self.pieces.id_to_piece(i) for i in range(n)]
+        entries = [bytes([int(x[3:5], 16)]) if raw else x.replace("▁", " ").encode() for x, raw in zip(entries, self.fallback)]
+        self.b = Vocabulary(entries)
+        #: Pairs are numbered by the id of A, then the id of B.
+        self.pairs = self.a.size * self.b.size
+        self.space = self.pieces.piece_to_id("▁")
         #: Whether texts may be cut before a space: no piece holds one behind another character.
-        self.cuttable = not any(b" " in x.lstrip(b" ") for x in self.piece_bytes)
-        self.known: dict[str, tuple] = {}
+        self.cuttable = not any(b" " in x.lstrip(b" ") for x in entries)
+        self.known: dict[str, tuple[bytes, bytes]] = {}
 
     @classmethod
     def of(cls, definition: str, model: bytes) -> Aligner:
         """The aligner that this Python worker keeps between tasks."""
         key = hash(definition), hash(model)
-        if key not in cls._by_paths:
-            cls._by_paths.clear()
-            cls._by_paths[key] = cls(definition, model)
-        return cls._by_paths[key]
+        if key not in cls._by_definition:
+            cls._by_definition.clear()
+            cls._by_definition[key] = cls(definition, model)
+        return cls._by_definition[key]
 
-    def __call__(self, texts: list[str]) -> list[tuple]:
-        """For each piece, which starts with a space: see :meth:`_align`."""
+    def __call__(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
+        """For each piece, which starts with a space, a record and its groups as text.
+
+        The record holds int64: the tokens of A and of B, the groups and the linked pairs, then
+        these pairs and how often each is linked.  A piece that the tokens don't spell has no groups.
+        """
         new = [t for t in texts if t not in self.known]
-        a = self.bpe.encode_batch(new, add_special_tokens=False)
-        b = self.pieces.encode([t[1:] for t in new], return_type="proto", num_threads=1)
-        found = {t: self._align(t, x, y) for t, x, y in zip(new, a, b)}
+        found = dict(zip(new, self._align(new))) if new else {}
         out = [self.known.get(t) or found[t] for t in texts]
         if len(self.known) < self.MOST:
             self.known.update(found)
         return out
 
-    def _align(self, text: str, a, b) -> tuple[int, int, int, bytes, bytes, bytes]:
-        """Tokens of either kind, groups, linked pairs with their number, and the groups as text.
-
-        Without groups if the joined tokens of one tokenizer are not the text.
-        """
-        data = text.encode()
-        if text == " ":
-            # The sentencepiece model gives an empty text no tokens; the space before it is one.
-            b_ids, b_ends = [self.pieces.piece_to_id("▁")], [1]
-        else:
-            b_ids, b_ends, at = [], [], 0
-            for piece in b.pieces:
-                # A span leaves out the space that the model adds, and covers a whole character.
-                at = at + 1 if self.fallback[piece.id] else piece.end + 1
-                b_ids.append(piece.id)
-                b_ends.append(at)
-        a_ids, spans = a.ids, a.offsets
-        if len(data) == len(text):
-            a_ends = [end for _, end in spans]
-        else:
-            place = np.concatenate([[0], np.cumsum([len(c.encode()) for c in text])]).tolist()
-            a_ends, at = [], 0
-            for k, (_, end) in enumerate(spans):
-                inside = k + 1 < len(spans) and spans[k + 1][0] < end
-                at = at + len(self.bpe_bytes[a_ids[k]]) if inside else place[end]
-                a_ends.append(at)
-        if b"".join([self.bpe_bytes[i] for i in a_ids]) != data or b"".join([self.piece_bytes[i] for i in b_ids]) != data:
-            return 0, 0, 0, b"", b"", b""
-        both = sorted(set(a_ends) & set(b_ends))
-        pairs: Counter[int] = Counter()
-        groups, i, j = [], 0, 0
-        for end in both:
-            k, m = i, j
-            while k < len(a_ends) and a_ends[k] <= end:
-                k += 1
-            while m < len(b_ends) and b_ends[m] <= end:
-                m += 1
-            left, right = a_ids[i:k], b_ids[j:m]
-            groups.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
-            of_right = Counter(right)
-            for x, n in Counter(left).items():
-                for y, times in of_right.items():
-                    pairs[x << SHIFT | y] += n * times
-            i, j = k, m
-        keys = np.fromiter(pairs, np.int64, len(pairs)).tobytes()
-        return len(a_ids), len(b_ids), len(groups), keys, np.fromiter(pairs.values(), np.int64, len(pairs)).tobytes(), ";".join(groups).encode()
+    def _align(self, texts: list[str]) -> Iterator[tuple[bytes, bytes]]:
+        data = np.frombuffer("".join(texts).encode(), np.uint8)
+        place = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))  # of each character
+        first = np.concatenate([[0], np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))])
+        starts = place[first]
+        a, b = self._bpe_tokens(texts, place, first), self._model_tokens(texts, starts)
+        good = _spelled(a, self.a, data, starts) & _spelled(b, self.b, data, starts)
+        number = [np.bincount(x.piece[good[x.piece]], minlength=len(texts)) for x in (a, b)]
+        a, b = a.of(good), b.of(good)
+
+        cuts = np.intersect1d(a.ends, b.ends, assume_unique=True)
+        groups = np.bincount(np.searchsorted(starts, cuts) - 1, minlength=len(texts))
+        in_a, in_b = np.searchsorted(cuts, a.ends), np.searchsorted(cuts, b.ends)
+
+        # Distinct ids of each group and side, and all pairs of them.
+        left, times_left = np.unique(in_a * self.a.size + a.ids, return_counts=True)
+        right, times_right = np.unique(in_b * self.b.size + b.ids, return_counts=True)
+        edges = np.searchsorted(right, np.arange(len(cuts) + 1) * self.b.size)
+        group = left // self.a.size
+        width = np.diff(edges)[group]
+        other = ranges(edges[:-1][group], width)
+        pair = np.repeat(left % self.a.size, width) * self.b.size + right[other] % self.b.size
+        times = np.repeat(times_left, width) * times_right[other]
+        links = np.searchsorted(np.repeat(cuts[group], width), starts, "right")
+
+        # Each group's ids in order, those of A first, each with the mark that follows it.
+        names = [v.names[2][x.ids] for v, x in ((self.a, a), (self.b, b))]
+        text = np.concatenate([v.spell(x.ids, v.names) for v, x in ((self.a, a), (self.b, b))])
+        side = np.concatenate([in_a * 2, in_b * 2 + 1])
+        length = np.concatenate(names)
+        order = np.argsort(side, kind="stable")
+        text = text[ranges((np.cumsum(length) - length)[order], length[order])]
+        side, end = side[order], np.cumsum(length[order])
+        last = np.append(side[1:] != side[:-1], True)[: len(side)]
+        text[end[last] - 1] = np.where(side[last] % 2, ord(";"), ord("|"))
+        told = np.concatenate([[0], end])[np.searchsorted(side, 2 * np.searchsorted(cuts, starts, "right"))].tolist()
+
+        head = np.column_stack([*number, groups, np.diff(links)]).astype(np.int64)
+        raw, at = text.tobytes(), links.tolist()
+        for k, own in enumerate(head):
+            i, j = at[k], at[k + 1]
+            yield own.tobytes() + pair[i:j].tobytes() + times[i:j].tobytes(), raw[told[k] : told[k + 1]]
+
+    def _bpe_tokens(self, texts: list[str], place: np.ndarray, first: np.ndarray) -> Tokens:
+        """Tokens end where their last character does, or by their bytes if the next one starts inside it."""
+        found = self.bpe.encode_batch(texts, add_special_tokens=False)
+        ids = [x.ids for x in found]
+        piece = np.repeat(np.arange(len(texts)), np.fromiter(map(len, ids), np.int64, len(ids)))
+        ids = np.fromiter(chain.from_iterable(ids), np.int64, len(piece))
+        spans = np.fromiter(chain.from_iterable(chain.from_iterable(x.offsets for x in found)), np.int64, 2 * len(piece)).reshape(-1, 2)
+        ends = place[first[piece] + spans[:, 1]]
+        inside = np.zeros(len(ids), bool)
+        inside[:-1] = (piece[1:] == piece[:-1]) & (spans[1:, 0] < spans[:-1, 1])
+        return Tokens(ids, np.where(inside, _decoded_ends(ids, piece, self.a, place[first]), ends), piece)
+
+    def _model_tokens(self, texts: list[str], starts: np.ndarray) -> Tokens:
+        """Tokens end where their span does; byte-fallback tokens have spans of whole characters and end by their bytes."""
+        found = self.pieces.encode([t[1:] for t in texts], return_type="proto", num_threads=1)
+        # An empty text has no tokens; the space that goes before it is one.
+        found = [[(p.id, p.end) for p in x.pieces] or [(self.space, 0)] for x in found]
+        piece = np.repeat(np.arange(len(texts)), np.fromiter(map(len, found), np.int64, len(found)))
+        ids, ends = np.fromiter(chain.from_iterable(chain.from_iterable(found)), np.int64, 2 * len(piece)).reshape(-1, 2).T
+        return Tokens(ids, np.where(self.fallback[ids], _decoded_ends(ids, piece, self.b, starts), starts[piece] + 1 + ends), piece)
+
+
+def _decoded_ends(ids: np.ndarray, piece: np.ndarray, vocabulary: Vocabulary, starts: np.ndarray) -> np.ndarray:
+    """Where tokens end if each takes as many bytes as it decodes to."""
+    done = np.concatenate([[0], np.cumsum(vocabulary.bytes[2][ids])])
+    first = np.searchsorted(piece, np.arange(len(starts) - 1))
+    return done[1:] - (done[first] - starts[:-1])[piece]
+
+
+def _spelled(tokens: Tokens, vocabulary: Vocabulary, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Which pieces are exactly the joined bytes of their tokens."""
+    size = np.diff(starts)
+    good = np.bincount(tokens.piece, vocabulary.bytes[2][tokens.ids], len(size)).astype(np.int64) == size
+    same = vocabulary.spell(tokens.of(good).ids, vocabulary.bytes) == data[np.repeat(good, size)]
+    if good.any():
+        own = size[good]
+        good[good] = np.logical_and.reduceat(same, np.cumsum(own) - own)
+    return good
 
 
 def _byte_letters() -> dict[str, int]:
@@ -167,32 +238,34 @@ def _aligned(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
             offsets = np.concatenate([[0], np.cumsum(size[filled] + 1)])
             at = _cuts(data, offsets, aligner.cuttable)
             pieces = ragged(data, at[:-1], at[1:], pa.large_string()).dictionary_encode()
-            a, b, groups, keys, times, text = zip(*aligner(pieces.dictionary.to_pylist())) if len(filled) else ((),) * 6
+            records, text = zip(*aligner(pieces.dictionary.to_pylist())) if len(filled) else ((), ())
             which, edges = pieces.indices.to_numpy(), np.searchsorted(at, offsets)
-            fine = np.array(groups, np.int64)[which] > 0
+            flat = np.frombuffer(b"".join(records), np.int64)
+            first = np.cumsum([0, *map(len, records)]) // 8
+            head = flat[first[:-1, None] + np.arange(4)]
             good = np.zeros(len(size), bool)
-            good[filled] = np.logical_and.reduceat(fine, edges[:-1]) if len(filled) else True
+            good[filled] = np.logical_and.reduceat(head[which, 2] > 0, edges[:-1]) if len(filled) else True
             totals = np.zeros((3, len(size)), np.int64)
-            for total, values in zip(totals, (a, b, groups)):
-                total[filled] = np.diff(np.concatenate([[0], np.cumsum(np.array(values, np.int64)[which])])[edges])
+            for k, total in enumerate(totals):
+                total[filled] = np.diff(np.concatenate([[0], np.cumsum(head[which, k])])[edges])
             totals[:, ~good] = 0
             digest, place = [""] * len(size), which.tolist()
             for r, low, high in zip(filled.tolist(), edges[:-1].tolist(), edges[1:].tolist()):
                 if good[r]:
-                    digest[r] = hashlib.sha256(b";".join([text[k] for k in place[low:high]])).hexdigest()
+                    digest[r] = hashlib.sha256(b"".join([text[k] for k in place[low:high]])[:-1]).hexdigest()
 
             # Distinct pairs of each row, in order.
-            length = np.array([len(k) for k in keys], np.int64) // 8
-            first = np.cumsum(length) - length
             use = np.repeat(good[filled], np.diff(edges))
-            row = np.repeat(np.repeat(filled, np.diff(edges))[use], length[which[use]])
-            own = ranges(first[which[use]], length[which[use]])
-            key, number = (np.frombuffer(b"".join(x), np.int64)[own] for x in (keys, times))
-            order = np.lexsort((key, row))
-            key, number, row = key[order], number[order], row[order]
-            new = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (row[1:] != row[:-1])])) if len(key) else order
+            own = which[use]
+            length = head[own, 3]
+            row = np.repeat(np.repeat(filled, np.diff(edges))[use], length)
+            own = ranges(first[own] + 4, length)
+            key, number = flat[own] + row * aligner.pairs, flat[own + np.repeat(length, length)]
+            order = np.argsort(key)
+            key, number = key[order], number[order]
+            new = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else order
             number = np.add.reduceat(number, new) if len(new) else number
-            key, row = key[new], row[new]
+            row, key = np.divmod(key[new], aligner.pairs)
             bounds = np.searchsorted(row, np.arange(len(size) + 1))
             links = np.diff(np.concatenate([[0], np.cumsum(number)])[bounds])
             spans = [[x[i:j].tobytes() for i, j in zip(bounds[:-1].tolist(), bounds[1:].tolist())] for x in (key, number)]
@@ -237,6 +310,8 @@ def align_tokenizers(docs: DataFrame, bpe_path: str, model_path: str) -> DataFra
     count of their token of A), ``count_sum`` (over all links) and ``groups_sha256``, the digest of
     ``a1,a2|b1;a3|b2,b3`` (empty without tokens).
     """
+    from sentencepiece import SentencePieceProcessor
+
     with open(bpe_path, encoding="utf-8") as file:
         definition = file.read()
     with open(model_path, "rb") as file:
@@ -245,7 +320,7 @@ def align_tokenizers(docs: DataFrame, bpe_path: str, model_path: str) -> DataFra
 
     held = aligned.select("chunk", "pairs").mapInArrow(_held, "chunk long, pair long, docs long")
     held = stored(held.groupBy("chunk", "pair").agg(F.sum("docs").alias("docs")), "pairs")
-    counts = held.groupBy("pair").agg(F.sum("docs").alias("count")).withColumn("a", F.shiftright("pair", SHIFT))
+    counts = held.groupBy("pair").agg(F.sum("docs").alias("count")).withColumn("a", F.floor(F.col("pair") / SentencePieceProcessor(model_proto=model).get_piece_size()))
     most = counts.groupBy("a").agg(F.max("count").alias("most"))
     counts = counts.join(most, "a").select("pair", "count", (F.col("count") == F.col("most")).alias("best"))
     answers = held.select("chunk", "pair").join(counts, "pair")
