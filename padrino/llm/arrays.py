@@ -2,14 +2,13 @@
 
 Texts stay in their Arrow buffers: a :class:`Block` is a few megabytes of
 consecutive rows seen as one byte array plus row offsets, so word boundaries and
-rolling hashes are numpy operations over the whole block, never per-word Python.
+hashes are numpy operations over the whole block, never per-word Python.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +29,6 @@ ALNUM = (
 LOWER = np.where((_BYTE >= 0x41) & (_BYTE <= 0x5A), _BYTE + 32, _BYTE).astype(np.uint8)
 SAME = _BYTE.astype(np.uint8)
 
-BYTE_BASE = 0x9E3779B97F4A7C15
-WORD_BASE = 0xD1342543DE82EF95
-
 
 @dataclass
 class Block:
@@ -105,31 +101,87 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_CODE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BYTE_BASE))
+def blend(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Hash of two hashes, in this order."""
+    x = a * np.uint64(0x9E3779B97F4A7C15) + b
+    x ^= x >> np.uint64(32)
+    x *= np.uint64(0xD1342543DE82EF95)
+    x ^= x >> np.uint64(29)
+    return x
+
 
+def _eights(data: np.ndarray) -> np.ndarray:
+    """Every eight consecutive bytes as one number."""
+    return np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, 8)).view(np.uint64).ravel() if len(data) >= 8 else np.zeros(0, np.uint64)
 
-@lru_cache(maxsize=4)
-def _powers(base: int, log2: int) -> tuple[np.ndarray, np.ndarray]:
-    n = 1 << log2
-    up, down = np.full(n, base, np.uint64), np.full(n, pow(base, -1, 1 << 64), np.uint64)
-    up[0] = down[0] = 1
-    return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
 
+def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
+    """Hash of every ``width`` consecutive values: 64-bit hashes, or bytes (then at least eight)."""
+    out, have = (_eights(values), 8) if values.dtype == np.uint8 else (values, 1)
+    while have < width:
+        step = min(have, width - have)
+        out = blend(out[:-step], out[step:]) if len(out) > step else out[:0]
+        have += step
+    return out
 
-def span_hash(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
-    """64-bit hash of each span ``values[start:end]``, equal for equal content anywhere."""
-    up, down = _powers(base, max(22, int(len(values)).bit_length()))
-    total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[: len(values)], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts])
 
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each span ``values[start:end]``, from two windows that cover it; values as in :func:`window_hashes`."""
+    length = ends - starts
+    out = np.zeros(len(starts), np.uint64)
+    level, width = (_eights(values), 8) if values.dtype == np.uint8 else (values, 1)
+    while len(starts):
+        pick = np.flatnonzero((length >= width) & (length < 2 * width))
+        out[pick] = blend(level[starts[pick]], level[ends[pick] - width])
+        if length.max() < 2 * width:
+            break
+        level, width = blend(level[:-width], level[width:]), 2 * width
+    return mix(out + length.astype(np.uint64))
 
-def byte_values(data: np.ndarray, fold: np.ndarray = SAME) -> np.ndarray:
-    return _BYTE_CODE[fold][data]
 
+def span_numbers(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Number each byte span so that exactly the equal ones have equal numbers.
 
-def word_hashes(block: Block, found: Words, fold: np.ndarray = SAME) -> np.ndarray:
-    return span_hash(byte_values(block.data, fold), found.starts, found.ends, BYTE_BASE)
+    Spans with equal hashes are compared with the first of them, byte by byte.
+    """
+    _, first, number = np.unique(hashes, return_index=True, return_inverse=True)
+    size, to = ends - starts, first[number]
+    wrong = size != size[to]
+    check = np.flatnonzero(~wrong & (to != np.arange(len(to))) & (size > 0))
+    if len(check):
+        same = data[ranges(starts[check], size[check])] == data[ranges(starts[to[check]], size[check])]
+        wrong[check] = ~np.logical_and.reduceat(same, np.cumsum(size[check]) - size[check])
+    others: dict[bytes, int] = {}
+    for i in np.flatnonzero(wrong):
+        number[i] = len(first) + others.setdefault(data[starts[i] : ends[i]].tobytes(), len(others))
+    return number
+
+
+#: Hash of a byte at one of the first places of a word; others are computed.
+_PLACED = mix(np.arange(1, 1 + (32 << 8), dtype=np.uint64))
+#: Bytes of words hashed at once.
+_HASHED_AT_ONCE = 1 << 20
+
+
+def word_hashes(block: Block, found: Words, fold: np.ndarray = SAME, most: int | None = None) -> np.ndarray:
+    """64-bit hash of each word, or of its first ``most`` bytes: the mixed sum of its bytes' hashes, each with its place."""
+    size = found.ends - found.starts
+    if most is not None:
+        size = np.minimum(size, most)
+    out = np.zeros(len(size), np.uint64)
+    done = np.concatenate([[0], np.cumsum(size)])
+    at = 0
+    while at < len(size):
+        to = max(at + 1, int(np.searchsorted(done, done[at] + _HASHED_AT_ONCE, "right")) - 1)
+        own, first = size[at:to], done[at:to] - done[at]
+        place = np.arange(done[to] - done[at]) - np.repeat(first, own)
+        key = place << 8 | fold[block.data[place + np.repeat(found.starts[at:to], own)]]
+        value = _PLACED[np.minimum(key, len(_PLACED) - 1)]
+        far = np.flatnonzero(key >= len(_PLACED))
+        value[far] = mix(key[far].astype(np.uint64) + np.uint64(1))
+        out[at:to] = mix(np.add.reduceat(value, first))
+        at = to
+    return out
 
 
 def shingles(hashes: np.ndarray, offsets: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -142,7 +194,11 @@ def shingles(hashes: np.ndarray, offsets: np.ndarray, k: int) -> tuple[np.ndarra
     n = np.where(count >= k, count - k + 1, np.minimum(count, 1))
     row = np.repeat(np.arange(len(n)), n)
     starts = ranges(offsets[:-1], n)
-    found = span_hash(hashes, starts, np.minimum(starts + k, offsets[1:][row]), WORD_BASE)
+    found = np.zeros(len(starts), np.uint64)
+    whole = count[row] >= k
+    found[whole] = window_hashes(hashes, k)[starts[whole]]
+    short = np.flatnonzero(~whole)
+    found[short] = span_hashes(hashes, starts[short], offsets[1:][row[short]])
     order = np.argsort(found, kind="stable")
     order = order[np.argsort(row[order], kind="stable")]
     found, row = found[order], row[order]

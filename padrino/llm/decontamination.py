@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from padrino.llm.arrays import ALNUM, LOWER, WORD_BASE, blocks, mix, ranges, shingles, span_hash, word_hashes, words
+from padrino.llm.arrays import ALNUM, LOWER, blocks, mix, ranges, shingles, window_hashes, word_hashes, words
 
 SHINGLE, CONTAINMENT = 5, 0.8
 #: Hash functions per item.  An item found at the least containment in a window of twice its
@@ -88,7 +88,7 @@ def matches(index: Index, block) -> Iterator[tuple[int, int, int]]:
     n = np.maximum(count - SHINGLE + 1, 0)
     row = np.repeat(np.arange(len(n)), n)
     starts = ranges(w.offsets[:-1], n)
-    values = span_hash(word_hashes(block, w, LOWER), starts, starts + SHINGLE, WORD_BASE)
+    values = window_hashes(word_hashes(block, w, LOWER), SHINGLE)[starts]
     edges = np.concatenate([[0], np.cumsum(n)])
     left = np.searchsorted(index.keys, values, "left")
     hits = np.flatnonzero(index.keys[np.minimum(left, len(index.keys) - 1)] == values) if len(index.keys) else []

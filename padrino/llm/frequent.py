@@ -14,21 +14,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from padrino.llm.arrays import Block, blocks, pack, unpack
-from padrino.llm.storage import parts
 
 #: log2 of the bits of a bitmap: 32 MB, whatever the corpus.
 FILTER_BITS = 28
 BLOCK_BYTES = 2 << 20
 
 
-def frequent_values(docs: DataFrame, values: Callable[[Block], np.ndarray], least: Sequence[int] = (2,)) -> list[np.ndarray]:
+def frequent_values(docs: DataFrame, values: Callable[[Block], np.ndarray], n: int, least: Sequence[int] = (2,)) -> list[np.ndarray]:
     """For each count in ``least``, a bitmap set for every value that occurs at least so often.
 
-    ``values`` gives a block's 64-bit hash values, spread evenly.  Tasks sort and pack them by
+    ``values`` gives a block's 64-bit hash values, spread evenly over ``n`` (a power of two) parts.  Tasks sort and pack them by
     leading bits, so a few rows per block are exchanged and each part fills its own stretch of
     the bitmaps; only these reach the driver.
     """
-    n = parts(docs.sparkSession)
     log = n.bit_length() - 1
     most = max(least)
 

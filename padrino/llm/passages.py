@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from padrino.llm.arrays import WORD_BASE, Block, ranges, span_hash, word_hashes, words
+from padrino.llm.arrays import Block, ranges, span_numbers, window_hashes, word_hashes, words
 from padrino.llm.repeats import Stretches, Units, marked_runs, repeated_windows, with_marks
+from padrino.llm.storage import parts
 
 WINDOW, RUN = 20, 8
 
@@ -22,6 +23,22 @@ def _units(block: Block) -> Units:
     return Units(word_hashes(block, found), found.offsets, found.starts, found.ends)
 
 
+def _window_numbers(own: Units, data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Number the windows that start at words ``at`` so that exactly those with equal words have equal numbers."""
+    word = span_numbers(data, own.starts, own.ends, own.values)
+    _, first, number = np.unique(window_hashes(own.values, WINDOW)[at], return_index=True, return_inverse=True)
+    to = at[first][number]
+    if all(np.array_equal(word[at + k], word[to + k]) for k in range(WINDOW)):
+        return number
+    # Different windows share a hash: number windows of one word, then of two, four and so on.
+    number, have = word, 1
+    while have < WINDOW:
+        step = min(have, WINDOW - have)
+        number = np.unique(number[:-step] * (len(word) + 1) + number[step:], return_inverse=True)[1]
+        have += step
+    return number[at]
+
+
 def _repeated(found: Stretches, body: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sort a bucket's windows; all but the first of equal ones are repeats."""
     own = _units(Block(pa.RecordBatch.from_pydict({}), body, ends))
@@ -30,11 +47,10 @@ def _repeated(found: Stretches, body: np.ndarray, ends: np.ndarray) -> tuple[np.
     which = np.repeat(np.arange(len(n)), n)
     place = at - own.offsets[:-1][which] + found.start[which]
     doc = found.doc[which]
-    same = span_hash(own.values, at, at + WINDOW, WORD_BASE)
+    same = _window_numbers(own, body, at)
     order = np.lexsort((place, doc, same))
-    value = found.value[which][order]
     equal = np.zeros(len(order), bool)
-    equal[1:] = (same[order][1:] == same[order][:-1]) & (value[1:] == value[:-1])
+    equal[1:] = same[order][1:] == same[order][:-1]
     # A document given twice holds the same place twice: neither is earlier.
     twin = np.zeros(len(order), bool)
     twin[1:] = equal[1:] & (doc[order][1:] == doc[order][:-1]) & (place[order][1:] == place[order][:-1])
@@ -57,7 +73,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     and its ``kept_sha256``.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    marks = repeated_windows(rows, _units, WINDOW, RUN, _repeated, within_document=True)
+    n = parts(rows)
+    marks = repeated_windows(rows, _units, WINDOW, RUN, _repeated, within_document=True, n=n)
 
     def finish(block: Block, covered) -> pa.RecordBatch:
         own = words(block)
@@ -79,7 +96,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
             ["doc_id", "n_words", "n_removed", "kept_sha256", "kept"],
         )
 
-    return with_marks(rows, marks, finish, SCHEMA)
+    return with_marks(rows, marks, finish, SCHEMA, n)
 
 
 def document_passages(spark: SparkSession, base_dir: str) -> DataFrame:

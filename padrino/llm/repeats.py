@@ -22,9 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from padrino.llm.arrays import WORD_BASE, Block, blocks, mix, pack, ranges, sliding_min, span_hash, unpack
+from padrino.llm.arrays import Block, blocks, mix, pack, ranges, sliding_min, span_hashes, span_numbers, unpack, window_hashes
 from padrino.llm.frequent import frequent_values, may_hold
-from padrino.llm.storage import parts
 
 BLOCK_BYTES = 2 << 20
 #: Bytes of packed strings that are decided about together.
@@ -33,7 +32,7 @@ SETTLED_AT_ONCE = 3 << 20
 
 @dataclass
 class Units:
-    """What windows are made of: a value per unit, each row's range, and byte spans."""
+    """What windows are made of: a hash per unit (or the bytes themselves), each row's range, and byte spans."""
 
     values: np.ndarray
     offsets: np.ndarray
@@ -53,12 +52,10 @@ class Stretches:
 
 def stretches(units: Units, k: int, m: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Minimiser, row, first unit (in the block) and number of windows of each stretch."""
-    size = len(units.values)
     n = np.maximum(np.diff(units.offsets) - k + 1, 0)
     if not n.sum():
         return np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3
-    at = np.arange(size - m + 1)
-    least = sliding_min(span_hash(units.values, at, at + m, WORD_BASE), k - m + 1)
+    least = sliding_min(window_hashes(units.values, m), k - m + 1)
     start = ranges(units.offsets[:-1], n)
     value = mix(least[start])  # minima are small numbers; bucket numbers are taken from the leading bits
     new = np.ones(len(start), bool)
@@ -72,7 +69,7 @@ def recurring(units: Units, k: int, m: int, value: np.ndarray, start: np.ndarray
     """Which stretches hold their minimiser more than once, and so may repeat a window themselves."""
     length = count + k - m
     at = ranges(start, length)
-    hit = mix(span_hash(units.values, at, at + m, WORD_BASE)) == np.repeat(value, length)
+    hit = mix(window_hashes(units.values, m)[at]) == np.repeat(value, length)
     return np.add.reduceat(hit.astype(np.int64), np.cumsum(length) - length) > 1 if len(value) else np.zeros(0, bool)
 
 
@@ -112,15 +109,15 @@ def repeated_windows(
     m: int,
     settle: Callable[[Stretches, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]],
     within_document: bool,
+    n: int,
 ) -> DataFrame:
-    """Runs of windows that repeat an earlier one, packed by document part (see ``MARKS``).
+    """Runs of windows that repeat an earlier one, packed by document into ``n`` parts (see ``MARKS``).
 
     ``docs`` has ``doc_id`` and ``text``.  ``settle`` gets the stretches of a bucket with their
     texts (bytes and offsets) and returns document, first unit and number of the windows to mark.
     ``within_document``: whether an earlier place in the same document counts.
     """
     spark = docs.sparkSession
-    n = parts(spark)
     log = n.bit_length() - 1
 
     def minimisers(block: Block) -> np.ndarray:
@@ -128,7 +125,7 @@ def repeated_windows(
         value, _, start, count = stretches(own, k, m)
         return np.append(value, value[recurring(own, k, m, value, start, count)]) if within_document else value
 
-    filter_ = spark.sparkContext.broadcast(frequent_values(docs, minimisers)[0])
+    filter_ = spark.sparkContext.broadcast(frequent_values(docs, minimisers, n)[0])
     names = ["part", "doc", "start", "count", "value", "size", "body"]
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +139,8 @@ def repeated_windows(
             if not len(value):
                 continue
             doc = ids.fill_null(0).to_numpy(zero_copy_only=False)[row]
-            same = span_hash(own.values, start, start + count + k - 1, WORD_BASE)
+            low, high = own.starts[start], own.ends[start + count + k - 2]
+            same = span_numbers(block.data, low, high, span_hashes(own.values, start, start + count + k - 1))
             place = start - own.offsets[row]
             order = np.lexsort((place, doc, same))
             group = np.flatnonzero(np.concatenate([[True], same[order][1:] != same[order][:-1]]))
@@ -158,8 +156,7 @@ def repeated_windows(
                 marks = packed_marks(doc[later], place[later], count[later], n)
                 empty = pa.nulls(len(marks[0]), pa.binary())
                 yield pa.RecordBatch.from_arrays([*marks, empty, empty, empty], names)
-            value, doc, place, start, count = (x[~(later | twin)] for x in (value, doc, place, start, count))
-            low, high = own.starts[start], own.ends[start + count + k - 2]
+            value, doc, place, count, low, high = (x[~(later | twin)] for x in (value, doc, place, count, low, high))
             yield pa.RecordBatch.from_arrays(
                 pack(
                     (value >> np.uint64(64 - log)).astype(np.int32), doc=doc.astype(np.int64), start=place.astype(np.int64),
@@ -195,13 +192,12 @@ def repeated_windows(
     return moved.groupBy("part").applyInArrow(decide, MARKS)
 
 
-def with_marks(docs: DataFrame, marks: DataFrame, finish: Callable[[Block, Callable[[np.ndarray], np.ndarray]], pa.RecordBatch], schema: str) -> DataFrame:
+def with_marks(docs: DataFrame, marks: DataFrame, finish: Callable[[Block, Callable[[np.ndarray], np.ndarray]], pa.RecordBatch], schema: str, n: int) -> DataFrame:
     """Bring each document together with its marks.
 
     ``finish`` gets a block of documents and a function that turns the rows' unit offsets into
     the covered units, and returns rows of ``schema``.
     """
-    n = parts(docs.sparkSession)
     names = [x.split()[0] for x in schema.split(",")]
 
     def join(rows: pa.Table, found: pa.Table) -> pa.Table:

@@ -18,12 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from padrino.llm.arrays import WORD_BASE, LOWER, Block, blocks, mix, pack, shingles, span_hash, unpack, word_hashes, words
+from padrino.llm.arrays import LOWER, Block, blocks, mix, pack, shingles, unpack, word_hashes, words
 from padrino.llm.components import connected_components
 from padrino.llm.frequent import frequent_values, may_hold
 from padrino.llm.storage import parts, stored
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 NOT_SPACE = r"[^\x20\x09-\x0D]"
 #: Shingle counts are taken for one in so many hash values; the others come last in the order.
 COUNTED = 4
@@ -36,7 +36,8 @@ def _sets(block: Block, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Shingles, row offsets and a key per row, equal for equal sets."""
     own = words(block)
     flat, at = shingles(word_hashes(block, own, LOWER), own.offsets, size)
-    return flat, at, span_hash(flat, at[:-1], at[1:], WORD_BASE).view(np.int64)
+    total = np.concatenate([[0], np.cumsum(mix(flat), dtype=np.uint64)]).astype(np.uint64)
+    return flat, at, mix(total[at[1:]] - total[at[:-1]] + np.diff(at).astype(np.uint64)).view(np.int64)
 
 
 def _single(flat: np.ndarray, at: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -47,8 +48,8 @@ def _single(flat: np.ndarray, at: np.ndarray, key: np.ndarray) -> tuple[np.ndarr
     return first, np.repeat(first, np.diff(at)), np.repeat(np.arange(len(key)), np.diff(at))
 
 
-def prefix_edges(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs of set keys (``a``, ``b``) that connect all sets of similar length sharing a prefix shingle."""
+def prefix_edges(docs: DataFrame, size: int, percent: int, n: int) -> DataFrame:
+    """Pairs of set keys (``a``, ``b``) that connect all sets of similar length sharing a prefix shingle, found in ``n`` parts."""
     spark = docs.sparkSession
 
     def counted(block: Block) -> np.ndarray:
@@ -56,8 +57,7 @@ def prefix_edges(docs: DataFrame, size: int, percent: int) -> DataFrame:
         value = flat[_single(flat, at, key)[1]]
         return mix(value[value % np.uint64(COUNTED) == 0])
 
-    shared = spark.sparkContext.broadcast(frequent_values(docs, counted, (2, 9)))
-    n = parts(spark)
+    shared = spark.sparkContext.broadcast(frequent_values(docs, counted, n, (2, 9)))
     log = n.bit_length() - 1
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +169,8 @@ def _linked(docs: DataFrame, size: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*carried, pa.array(n), pa.array(key, mask=n == 0)], [*own, "n", "key"])
 
     info = stored(docs.mapInArrow(describe, ", ".join(f"{c} long" for c in [*own, "n", "key"])), "sets")
-    near = stored(connected_components(prefix_edges(rows, size, percent)), "neighbourhoods")
+    n = parts(rows)
+    near = stored(connected_components(prefix_edges(rows, size, percent, n)), "neighbourhoods")
 
     # One document stands for each set of a neighbourhood.
     weight = info.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("first"), F.max("n").alias("n"))
@@ -188,9 +189,8 @@ def _linked(docs: DataFrame, size: int, percent: int) -> DataFrame:
     def keys(batch_block: Block) -> np.ndarray:
         return mix(batch_block.rows.column(0).to_numpy().view(np.uint64))
 
-    bits = spark.sparkContext.broadcast(frequent_values(members.select("key", F.lit("").alias("text")), keys, (1,))[0])
+    bits = spark.sparkContext.broadcast(frequent_values(members.select("key", F.lit("").alias("text")), keys, n, (1,))[0])
     sets = rows.mapInArrow(wanted, "key long, shingles binary").join(members, "key").groupBy("key", "root", "cuts").agg(F.first("shingles").alias("shingles"))
-    n = parts(spark)
     part = F.pmod(F.xxhash64("key"), F.col("cuts")).cast("int")
     whole = F.col("cuts") == 1
     tasks = sets.withColumn("side", F.when(whole, 0).otherwise(part)).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))

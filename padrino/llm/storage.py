@@ -7,6 +7,7 @@ import uuid
 import numpy as np
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from padrino.session import work_dir
 
@@ -28,6 +29,16 @@ def open_store(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri) if "://" in uri or uri.startswith("file:") else (fs.LocalFileSystem(), uri)
 
 
-def parts(spark: SparkSession) -> int:
-    """Power of two of exchange parts for binary-packed rows: a few per shuffle partition."""
-    return 1 << int(np.ceil(np.log2(2 * int(spark.conf.get("spark.sql.shuffle.partitions")))))
+#: Text bytes dealt to one exchange part.
+PART_BYTES = 16 << 20
+
+
+def parts(docs: DataFrame) -> int:
+    """Power of two of exchange parts for binary-packed rows.
+
+    A few per shuffle partition, and more once the texts of ``docs`` need it, so that what one
+    part holds doesn't grow with the corpus.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    least = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return 1 << int(np.ceil(np.log2(max(least, size / PART_BYTES))))

@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from padrino.llm.arrays import BYTE_BASE, Block, byte_values, ranges, span_hash
+from padrino.llm.arrays import Block, ranges, span_hashes, span_numbers
 from padrino.llm.repeats import Stretches, Units, marked_runs, repeated_windows, with_marks
+from padrino.llm.storage import parts
 from padrino.llm.suffix_array import suffix_arrays
 
 LENGTH, RUN = 50, 16
@@ -22,7 +23,7 @@ SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 s
 
 def _units(block: Block) -> Units:
     at = np.arange(len(block.data))
-    return Units(byte_values(block.data), block.offsets, at, at + 1)
+    return Units(block.data, block.offsets, at, at + 1)
 
 
 def earliest(data: np.ndarray, starts: np.ndarray, count: np.ndarray, text: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -59,8 +60,12 @@ def earliest(data: np.ndarray, starts: np.ndarray, count: np.ndarray, text: np.n
 
 
 def _repeated(found: Stretches, body: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sort the distinct strings of every minimiser and mark the windows with an earlier document."""
-    same = span_hash(byte_values(body), ends[:-1], ends[1:], BYTE_BASE)
+    """Sort the distinct strings of every minimiser and mark the windows with an earlier document.
+
+    A minimiser with one distinct string needs no sorting: the earliest document of the string is
+    that of all its windows.
+    """
+    same = span_numbers(body, ends[:-1], ends[1:], span_hashes(body, ends[:-1], ends[1:]))
     order = np.lexsort((found.doc, same, found.value))
     value = found.value[order]
     new = np.concatenate([[True], (same[order][1:] != same[order][:-1]) | (value[1:] != value[:-1])])
@@ -68,30 +73,29 @@ def _repeated(found: Stretches, body: np.ndarray, ends: np.ndarray) -> tuple[np.
     string = np.empty(len(order), np.int64)
     string[order] = np.cumsum(new) - 1
     text = np.cumsum(np.concatenate([[True], found.value[one][1:] != found.value[one][:-1]])) - 1
-    size = found.count[one].astype(np.int64) + LENGTH
+    count = found.count[one].astype(np.int64)
+    first = np.cumsum(count) - count
+    least = np.repeat(found.doc[one], count)
+
     # Texts of similar length are sorted together: all advance at the same pace.
-    total = np.bincount(text, size).astype(np.int64)
-    turn = np.lexsort((text, total[text]))
-    text, one_of = text[turn], one[turn]
-    position = np.empty(len(turn), np.int64)
-    position[turn] = np.arange(len(turn))
-    count = found.count[one_of].astype(np.int64)
-    least, at = [], 0
-    run = np.cumsum(size[turn])
-    edge = np.flatnonzero(np.append(text[1:] != text[:-1], True)) + 1
+    total = np.bincount(text, count + LENGTH).astype(np.int64)
+    turn = np.flatnonzero(np.bincount(text)[text] > 1)
+    turn = turn[np.lexsort((text[turn], total[text[turn]]))]
+    run = np.cumsum(count[turn] + LENGTH)
+    edge = np.flatnonzero(np.append(text[turn][1:] != text[turn][:-1], True)) + 1
+    at = 0
     while at < len(turn):
+        # As many whole texts as fit, one at least.
         full = (run[at - 1] if at else 0) + SORTED_AT_ONCE
-        fits = edge[(edge > at) & (run[edge - 1] <= full)] if run[-1] > full else edge[-1:]
-        to = int(fits[-1]) if len(fits) else int(edge[np.searchsorted(edge, at, "right")])
-        pick = one_of[at:to]
-        least.append(earliest(body, ends[pick], count[at:to], text[at:to], found.doc[pick]))
+        k = np.searchsorted(edge, at, "right")
+        to = int(edge[max(k, np.searchsorted(run[edge - 1], full, "right") - 1)])
+        pick = turn[at:to]
+        least[ranges(first[pick], count[pick])] = earliest(body, ends[one[pick]], count[pick], text[pick], found.doc[one[pick]])
         at = to
-    least = np.concatenate(least)
-    first = np.cumsum(count) - count
     n = found.count.astype(np.int64)
     which = np.repeat(np.arange(len(n)), n)
     place = ranges(found.start, n)
-    return marked_runs(found, which, place, least[ranges(first[position[string]], n)] < found.doc[which])
+    return marked_runs(found, which, place, least[ranges(first[string], n)] < found.doc[which])
 
 
 def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
@@ -106,7 +110,8 @@ def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
     other bytes, joined) and its ``kept_sha256``.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    marks = repeated_windows(rows, _units, LENGTH, RUN, _repeated, within_document=False)
+    n = parts(rows)
+    marks = repeated_windows(rows, _units, LENGTH, RUN, _repeated, within_document=False, n=n)
 
     def finish(block: Block, covered) -> pa.RecordBatch:
         gone = covered(block.offsets, LENGTH)
@@ -122,7 +127,7 @@ def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"],
         )
 
-    return with_marks(rows, marks, finish, SCHEMA)
+    return with_marks(rows, marks, finish, SCHEMA, n)
 
 
 def document_substrings(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
-from padrino.llm.arrays import ALNUM, BYTE_BASE, LOWER, blocks, byte_values, mix, span_hash, word_hashes, words
+from padrino.llm.arrays import ALNUM, LOWER, blocks, mix, word_hashes, words
 
 BUCKETS, SIZE, WIDTHS, FILTERS = 1 << 16, 8, (1, 2, 3), 6
 PREFIX_BYTES = 4
@@ -88,7 +88,7 @@ def word_ids(texts: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, pa
     half = np.uint64(BUCKETS // 2)
     for block in blocks(iter([texts])):
         found = words(block, ALNUM)
-        first = span_hash(byte_values(block.data, LOWER), found.starts, np.minimum(found.starts + PREFIX_BYTES, found.ends), BYTE_BASE)
+        first = word_hashes(block, found, LOWER, PREFIX_BYTES)
         ids = np.column_stack([word_hashes(block, found, LOWER) % half, first % half + half])
         yield ids.astype(np.int32), found.offsets, block.rows
 
