@@ -31,6 +31,8 @@ from padrino.llm.storage import stored
 BLOCK_BYTES = 2 << 20
 #: Text bytes whose pairs are looked up together.
 CHUNK_BYTES = 16 << 20
+#: Characters of new pieces encoded as one text.
+JOINED_CHARS = 1 << 14
 SPACE = 0x20
 
 
@@ -121,7 +123,8 @@ class Aligner:
         place = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))  # of each character
         first = np.concatenate([[0], np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))])
         starts = place[first]
-        a, b = self._bpe_tokens(texts, place, first), self._model_tokens(texts, starts)
+        joined = self._joined(texts)
+        a, b = self._bpe_tokens(joined, place, starts), self._model_tokens(joined, starts)
         good = _spelled(a, self.a, data, starts) & _spelled(b, self.b, data, starts)
         number = [np.bincount(x.piece[good[x.piece]], minlength=len(texts)) for x in (a, b)]
         a, b = a.of(good), b.of(good)
@@ -159,33 +162,51 @@ class Aligner:
             i, j = at[k], at[k + 1]
             yield own.tobytes() + pair[i:j].tobytes() + times[i:j].tobytes(), raw[told[k] : told[k + 1]]
 
-    def _bpe_tokens(self, texts: list[str], place: np.ndarray, first: np.ndarray) -> Tokens:
+    def _joined(self, texts: list[str]) -> list[str]:
+        """The pieces in longer texts, encoded together as they don't affect each other.
+
+        White space at the end of a piece would join that of the next one, as would the model's mark for a space.
+        """
+        out, own, size = [], [], 0
+        for text in texts:
+            own.append(text)
+            size += len(text)
+            if size > JOINED_CHARS or text[-1].isspace() or text[-1] == "▁" or not self.cuttable:
+                out.append("".join(own))
+                own, size = [], 0
+        return out + ["".join(own)] if own else out
+
+    def _bpe_tokens(self, texts: list[str], place: np.ndarray, starts: np.ndarray) -> Tokens:
         """Tokens end where their last character does, or by their bytes if the next one starts inside it."""
         found = self.bpe.encode_batch(texts, add_special_tokens=False)
-        ids = [x.ids for x in found]
-        piece = np.repeat(np.arange(len(texts)), np.fromiter(map(len, ids), np.int64, len(ids)))
-        ids = np.fromiter(chain.from_iterable(ids), np.int64, len(piece))
-        spans = np.fromiter(chain.from_iterable(chain.from_iterable(x.offsets for x in found)), np.int64, 2 * len(piece)).reshape(-1, 2)
-        ends = place[first[piece] + spans[:, 1]]
-        inside = np.zeros(len(ids), bool)
-        inside[:-1] = (piece[1:] == piece[:-1]) & (spans[1:, 0] < spans[:-1, 1])
-        return Tokens(ids, np.where(inside, _decoded_ends(ids, piece, self.a, place[first]), ends), piece)
+        number = np.fromiter(map(len, found), np.int64, len(found))
+        ids = np.fromiter(chain.from_iterable(x.ids for x in found), np.int64, number.sum())
+        spans = np.fromiter(chain.from_iterable(chain.from_iterable(x.offsets for x in found)), np.int64, 2 * len(ids)).reshape(-1, 2)
+        size = np.fromiter(map(len, texts), np.int64, len(texts))
+        spans = spans + np.repeat(np.cumsum(size) - size, number)[:, None]
+        inside = np.append(spans[1:, 0] < spans[:-1, 1], False)[: len(ids)]
+        return _placed(ids, place[spans[:, 1]], inside, self.a, starts)
 
     def _model_tokens(self, texts: list[str], starts: np.ndarray) -> Tokens:
-        """Tokens end where their span does; byte-fallback tokens have spans of whole characters and end by their bytes."""
-        found = self.pieces.encode([t[1:] for t in texts], return_type="proto", num_threads=1)
-        # An empty text has no tokens; the space that goes before it is one.
-        found = [[(p.id, p.end) for p in x.pieces] or [(self.space, 0)] for x in found]
-        piece = np.repeat(np.arange(len(texts)), np.fromiter(map(len, found), np.int64, len(found)))
-        ids, ends = np.fromiter(chain.from_iterable(chain.from_iterable(found)), np.int64, 2 * len(piece)).reshape(-1, 2).T
-        return Tokens(ids, np.where(self.fallback[ids], _decoded_ends(ids, piece, self.b, starts), starts[piece] + 1 + ends), piece)
-
-
-def _decoded_ends(ids: np.ndarray, piece: np.ndarray, vocabulary: Vocabulary, starts: np.ndarray) -> np.ndarray:
-    """Where tokens end if each takes as many bytes as it decodes to."""
-    done = np.concatenate([[0], np.cumsum(vocabulary.bytes[2][ids])])
-    first = np.searchsorted(piece, np.arange(len(starts) - 1))
-    return done[1:] - (done[first] - starts[:-1])[piece]
+        """Tokens end where their span does; byte-fallback tokens without a span end by their bytes."""
+        ids, ends, inside, at = [], [], [], 0
+        for text, x in zip(texts, self.pieces.encode([t[1:] for t in texts], return_type="proto", num_threads=1)):
+            # Spans leave out the space that goes before each text; a text of this space alone has no tokens.
+            found = [(p.id, p.begin, p.end) for p in x.pieces] or [(self.space, -1, 0)]
+            own = np.fromiter(chain.from_iterable(found), np.int64, 3 * len(found)).reshape(-1, 3)
+            ids.append(own[:, 0])
+            ends.append(own[:, 2] + at + 1)
+            inside.append(own[:, 1] == own[:, 2])
+            at += len(text.encode())
+        return _placed(*map(np.concatenate, (ids, ends, inside)), self.b, starts)
+
+
+def _placed(ids: np.ndarray, ends: np.ndarray, inside: np.ndarray, vocabulary: Vocabulary, starts: np.ndarray) -> Tokens:
+    """Tokens with exact ends: those ``inside`` a character follow the one before by their decoded bytes."""
+    done = np.cumsum(vocabulary.bytes[2][ids])
+    known = np.maximum.accumulate(np.where(inside, -1, np.arange(len(ids))))
+    ends = np.where(inside, done + np.where(known < 0, 0, ends[known] - done[known]), ends)
+    return Tokens(ids, ends, np.searchsorted(starts, ends) - 1)
 
 
 def _spelled(tokens: Tokens, vocabulary: Vocabulary, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
