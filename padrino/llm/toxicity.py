@@ -104,7 +104,7 @@ def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             least = np.zeros(len(rows), np.uint64)
             if len(filled):
                 least[filled] = np.minimum.reduceat(pairs, offsets[filled])
-            packed = [ids[i:j].tobytes() for i, j in zip(offsets[:-1], offsets[1:])]
+            packed = [ids[i:j].astype(np.uint16).tobytes() for i, j in zip(offsets[:-1], offsets[1:])]
             label, lang = (rows.column(rows.schema.get_field_index(c)) for c in ("label", "lang"))
             columns = [label.cast(pa.float64()), lang, pa.array(packed, pa.binary()), pa.array(least.view(np.int64))]
             yield pa.RecordBatch.from_arrays(columns, ["label", "lang", "words", "least"])
@@ -192,7 +192,7 @@ def fit(labelled: DataFrame, seed: int = 5) -> Network:
         blank = [np.zeros((w, SIZE, FILTERS), np.float32) for w in WIDTHS]
         zeros = np.zeros(len(WIDTHS) * FILTERS, np.float32)
         return Network(np.zeros((BUCKETS + 1, SIZE), np.float32), blank, zeros, zeros, -30.0, {None: 0.5})
-    texts = [np.frombuffer(x.as_buffer(), np.int32).reshape(-1, 2) for x in sample["words"]]
+    texts = [np.frombuffer(x.as_buffer(), np.uint16).reshape(-1, 2) for x in sample["words"]]
     # Near copies mostly share their least word-pair hash; one of each group is enough.
     filled = np.flatnonzero([len(t) > 0 for t in texts])
     single = np.zeros(len(label), bool)
