@@ -112,31 +112,40 @@ def blend(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _eights(data: np.ndarray) -> np.ndarray:
     """Every eight consecutive bytes as one number."""
-    return np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, 8)).view(np.uint64).ravel() if len(data) >= 8 else np.zeros(0, np.uint64)
+    out = np.empty(max(len(data) - 7, 0), np.uint64)
+    for k in range(min(8, len(out))):
+        out[k::8] = data[k : k + (len(data) - k) // 8 * 8].view(np.uint64)
+    return out
+
+
+#: Values hashed at once, few enough to stay in the processor's cache.
+_WINDOWS_AT_ONCE = 1 << 15
 
 
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """Hash of every ``width`` consecutive values: 64-bit hashes, or bytes (then at least eight)."""
-    out, have = (_eights(values), 8) if values.dtype == np.uint8 else (values, 1)
-    while have < width:
-        step = min(have, width - have)
-        out = blend(out[:-step], out[step:]) if len(out) > step else out[:0]
-        have += step
+    out = np.empty(max(len(values) - width + 1, 0), np.uint64)
+    for at in range(0, len(out), _WINDOWS_AT_ONCE):
+        part = values[at : at + _WINDOWS_AT_ONCE + width - 1]
+        part, have = (_eights(part), 8) if values.dtype == np.uint8 else (part, 1)
+        while have < width:
+            step = min(have, width - have)
+            part = blend(part[:-step], part[step:])
+            have += step
+        out[at : at + len(part)] = part
     return out
 
 
-def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of each span ``values[start:end]``, from two windows that cover it; values as in :func:`window_hashes`."""
+def span_hashes(windows: np.ndarray, width: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each span of at least ``width`` values, from the hashes of windows that cover it."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
     length = ends - starts
-    out = np.zeros(len(starts), np.uint64)
-    level, width = (_eights(values), 8) if values.dtype == np.uint8 else (values, 1)
-    while len(starts):
-        pick = np.flatnonzero((length >= width) & (length < 2 * width))
-        out[pick] = blend(level[starts[pick]], level[ends[pick] - width])
-        if length.max() < 2 * width:
-            break
-        level, width = blend(level[:-width], level[width:]), 2 * width
-    return mix(out + length.astype(np.uint64))
+    number = -(-length // width)
+    place = ranges(np.zeros_like(number), number) * width
+    value = windows[np.minimum(place + np.repeat(starts, number), np.repeat(ends - width, number))]
+    value = mix(value + mix(place.astype(np.uint64)))
+    return mix(np.add.reduceat(value, np.cumsum(number) - number) + length.astype(np.uint64))
 
 
 def span_numbers(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -198,7 +207,7 @@ def shingles(hashes: np.ndarray, offsets: np.ndarray, k: int) -> tuple[np.ndarra
     whole = count[row] >= k
     found[whole] = window_hashes(hashes, k)[starts[whole]]
     short = np.flatnonzero(~whole)
-    found[short] = span_hashes(hashes, starts[short], offsets[1:][row[short]])
+    found[short] = span_hashes(hashes, 1, starts[short], offsets[1:][row[short]])
     order = np.argsort(found, kind="stable")
     order = order[np.argsort(row[order], kind="stable")]
     found, row = found[order], row[order]

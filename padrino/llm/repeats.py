@@ -50,26 +50,28 @@ class Stretches:
     count: np.ndarray
 
 
-def stretches(units: Units, k: int, m: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Minimiser, row, first unit (in the block) and number of windows of each stretch."""
-    n = np.maximum(np.diff(units.offsets) - k + 1, 0)
+def stretches(windows: np.ndarray, offsets: np.ndarray, k: int, m: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Minimiser, row, first unit (in the block) and number of windows of each stretch.
+
+    ``windows`` holds the hash of every run of ``m`` units, ``offsets`` each row's range of units.
+    """
+    n = np.maximum(np.diff(offsets) - k + 1, 0)
     if not n.sum():
         return np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3
-    least = sliding_min(window_hashes(units.values, m), k - m + 1)
-    start = ranges(units.offsets[:-1], n)
-    value = mix(least[start])  # minima are small numbers; bucket numbers are taken from the leading bits
+    start = ranges(offsets[:-1], n)
+    least = sliding_min(windows, k - m + 1)[start]
     new = np.ones(len(start), bool)
-    new[1:] = (value[1:] != value[:-1]) | (start[1:] != start[:-1] + 1)
+    new[1:] = (least[1:] != least[:-1]) | (start[1:] != start[:-1] + 1)
     first = np.flatnonzero(new)
-    row = np.repeat(np.arange(len(n)), n)[first]
-    return value[first], row, start[first], np.diff(np.append(first, len(start)))
+    row = np.searchsorted(np.cumsum(n), first, "right")
+    # Minima are small numbers; bucket numbers are taken from the leading bits.
+    return mix(least[first]), row, start[first], np.diff(np.append(first, len(start)))
 
 
-def recurring(units: Units, k: int, m: int, value: np.ndarray, start: np.ndarray, count: np.ndarray) -> np.ndarray:
+def recurring(windows: np.ndarray, k: int, m: int, value: np.ndarray, start: np.ndarray, count: np.ndarray) -> np.ndarray:
     """Which stretches hold their minimiser more than once, and so may repeat a window themselves."""
     length = count + k - m
-    at = ranges(start, length)
-    hit = mix(window_hashes(units.values, m)[at]) == np.repeat(value, length)
+    hit = mix(windows[ranges(start, length)]) == np.repeat(value, length)
     return np.add.reduceat(hit.astype(np.int64), np.cumsum(length) - length) > 1 if len(value) else np.zeros(0, bool)
 
 
@@ -122,8 +124,9 @@ def repeated_windows(
 
     def minimisers(block: Block) -> np.ndarray:
         own = units(block)
-        value, _, start, count = stretches(own, k, m)
-        return np.append(value, value[recurring(own, k, m, value, start, count)]) if within_document else value
+        windows = window_hashes(own.values, m)
+        value, _, start, count = stretches(windows, own.offsets, k, m)
+        return np.append(value, value[recurring(windows, k, m, value, start, count)]) if within_document else value
 
     filter_ = spark.sparkContext.broadcast(frequent_values(docs, minimisers, n)[0])
     names = ["part", "doc", "start", "count", "value", "size", "body"]
@@ -132,7 +135,8 @@ def repeated_windows(
         seen = filter_.value
         for block in blocks(batches, size=BLOCK_BYTES):
             own = units(block)
-            value, row, start, count = stretches(own, k, m)
+            windows = window_hashes(own.values, m)
+            value, row, start, count = stretches(windows, own.offsets, k, m)
             ids = block.rows.column(0)
             keep = may_hold(seen, value) & ids.is_valid().to_numpy(zero_copy_only=False)[row]
             value, row, start, count = (x[keep] for x in (value, row, start, count))
@@ -140,7 +144,7 @@ def repeated_windows(
                 continue
             doc = ids.fill_null(0).to_numpy(zero_copy_only=False)[row]
             low, high = own.starts[start], own.ends[start + count + k - 2]
-            same = span_numbers(block.data, low, high, span_hashes(own.values, start, start + count + k - 1))
+            same = span_numbers(block.data, low, high, span_hashes(windows, m, start, start + count + k - 1))
             place = start - own.offsets[row]
             order = np.lexsort((place, doc, same))
             group = np.flatnonzero(np.concatenate([[True], same[order][1:] != same[order][:-1]]))

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from padrino.llm.arrays import Block, ranges, span_hashes, span_numbers
+from padrino.llm.arrays import Block, ranges, span_hashes, span_numbers, window_hashes
 from padrino.llm.repeats import Stretches, Units, marked_runs, repeated_windows, with_marks
 from padrino.llm.storage import parts
 from padrino.llm.suffix_array import suffix_arrays
@@ -65,7 +65,7 @@ def _repeated(found: Stretches, body: np.ndarray, ends: np.ndarray) -> tuple[np.
     A minimiser with one distinct string needs no sorting: the earliest document of the string is
     that of all its windows.
     """
-    same = span_numbers(body, ends[:-1], ends[1:], span_hashes(body, ends[:-1], ends[1:]))
+    same = span_numbers(body, ends[:-1], ends[1:], span_hashes(window_hashes(body, RUN), RUN, ends[:-1], ends[1:]))
     order = np.lexsort((found.doc, same, found.value))
     value = found.value[order]
     new = np.concatenate([[True], (same[order][1:] != same[order][:-1]) | (value[1:] != value[:-1])])
