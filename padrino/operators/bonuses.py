@@ -9,7 +9,7 @@ stamped only for legs that are already in the ledger.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from padrino.functions.sequence import with_row_index
@@ -28,6 +28,34 @@ def leg_id(suffix: str):
     return F.concat(F.col("godfather_id"), F.lit("_"), F.col("applicant_id"), F.lit(suffix))
 
 
+def pair_id():
+    """What both bonus ids of a referrer and an applicant start with."""
+    return F.concat(F.col("godfather_id"), F.lit("_"), F.col("applicant_id"))
+
+
+def ledger_pairs(ledger: DataFrame) -> DataFrame:
+    """Per referrer and applicant (``_pair``), which of the two legs are in the ledger.
+
+    One row per pair, so a single join tells both legs of a participant.
+    """
+    bonus = F.col("referral_bonus_id")
+    role = F.when(bonus.endswith(REFERRER_SUFFIX), REFERRER_SUFFIX).when(bonus.endswith(APPLICANT_SUFFIX), APPLICANT_SUFFIX)
+    rows = ledger.select(F.substr(bonus, F.lit(1), F.length(bonus) - F.length(role)).alias("_pair"), role.alias("_role"))
+    return rows.filter(F.col("_role").isNotNull()).groupBy("_pair").agg(
+        F.max(F.col("_role") == REFERRER_SUFFIX).alias("_ref_in"), F.max(F.col("_role") == APPLICANT_SUFFIX).alias("_app_in")
+    )
+
+
+def _with_ledger(participants: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Participant rows with ``_ref_in`` and ``_app_in``: whether each leg is in the ledger."""
+    joined = participants.withColumn("_pair", pair_id()).join(ledger_pairs(ledger), "_pair", "left")
+    return joined.withColumns({c: F.coalesce(F.col(c), F.lit(False)) for c in ("_ref_in", "_app_in")})
+
+
+def _granted(role: str):
+    return F.coalesce(F.col(f"conditions_amount_granted_{role}") > 0, F.lit(False))
+
+
 def unpaid_achievers(participants: DataFrame) -> DataFrame:
     """Rows that may still be paid: achieved and never stamped."""
     return participants.filter((F.col("state") == "achieved") & F.col("bonus_request_id").isNull())
@@ -44,8 +72,24 @@ def bonus_requests(participants: DataFrame, as_of, notes: str = DEFAULT_NOTES,
     leg row wins, so the id stays a key.  A participant without a referrer or an
     applicant id has no bonus id and so gets no leg.
     """
-    rows = unpaid_achievers(participants).select(
+    shaped = participant_legs(unpaid_achievers(participants), as_of, notes, explanation)
+    rest = [c for c in shaped.columns if c != "referral_bonus_id"]
+    return (
+        shaped.groupBy("referral_bonus_id")
+        .agg(F.min(F.struct(*[F.col(c) for c in rest])).alias("_leg"))
+        .select("referral_bonus_id", *[F.col(f"_leg.{c}").alias(c) for c in rest])
+    )
+
+
+def participant_legs(participants: DataFrame, as_of, notes: str = DEFAULT_NOTES,
+                     explanation: str = DEFAULT_EXPLANATION, **carry: Column) -> DataFrame:
+    """Every leg with a positive amount of the given rows, whatever their state.
+
+    ``carry`` adds columns computed from the participant row.
+    """
+    rows = participants.select(
         *PARTICIPANT_COLUMNS,
+        *[value.alias(name) for name, value in carry.items()],
         render_template(notes).alias("_notes"),
         render_template(explanation).alias("_explanation"),
     )
@@ -64,7 +108,7 @@ def bonus_requests(participants: DataFrame, as_of, notes: str = DEFAULT_NOTES,
         ),
     )
     exploded = rows.select("*", F.inline(legs)).filter((F.col("amount") > 0) & F.col("referral_bonus_id").isNotNull())
-    shaped = exploded.select(
+    return exploded.select(
         "referral_bonus_id",
         F.col("first_do_region_id").alias("region_id"),
         "timezone",
@@ -80,12 +124,61 @@ def bonus_requests(participants: DataFrame, as_of, notes: str = DEFAULT_NOTES,
         as_of_literal(as_of).alias("created_at_utc"),
         "applicant_id",
         "type",
+        *carry,
     )
-    rest = [c for c in shaped.columns if c != "referral_bonus_id"]
+
+
+def lost_legs(participants: DataFrame, ledger: DataFrame, as_of, notes: str = DEFAULT_NOTES,
+              explanation: str = DEFAULT_EXPLANATION) -> DataFrame:
+    """Legs that an interrupted payment never wrote: the other leg, or the paid stamp, shows it was due.
+
+    A participant row is settled when it is stamped or one of its legs is in the ledger.  Its
+    legs missing there are returned once per bonus id, with the values of the row enrolled first
+    (then the one with the earliest deadline).  Legs the next regular payment appends are left to it.
+    """
+    p = _with_ledger(participants, ledger)
+    paid = (_granted("godfather") & F.col("_ref_in")) | (_granted("applicant") & F.col("_app_in"))
+    order = {
+        "_late": F.col("created_at_utc").isNull(), "_enrolled": F.col("created_at_utc"),
+        "_open": F.col("dateline_dttm").isNull(), "_deadline": F.col("dateline_dttm"),
+    }
+    legs = participant_legs(p.filter(F.col("bonus_request_id").isNotNull() | paid), as_of, notes, explanation,
+                            **order, _ref_in=F.col("_ref_in"), _app_in=F.col("_app_in"))
+    missing = legs.filter(~F.when(F.col("type") == "godfather", F.col("_ref_in")).otherwise(F.col("_app_in"))).drop("_ref_in", "_app_in")
+    regular = bonus_requests(participants, as_of).select("referral_bonus_id")
+    rest = [*order, *[c for c in missing.columns if c not in order and c != "referral_bonus_id"]]
     return (
-        shaped.groupBy("referral_bonus_id")
-        .agg(F.min(F.struct(*[F.col(c) for c in rest])).alias("_leg"))
-        .select("referral_bonus_id", *[F.col(f"_leg.{c}").alias(c) for c in rest])
+        missing.join(regular, "referral_bonus_id", "left_anti")
+        .groupBy("referral_bonus_id")
+        .agg(F.min(F.struct(*rest)).alias("_leg"))
+        .select("referral_bonus_id", *[F.col(f"_leg.{c}").alias(c) for c in rest if c not in order])
+    )
+
+
+def bonus_liability(participants: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Legs that are not in the ledger, by what becomes of them, per region and currency.
+
+    ``lost``: the row is marked paid, yet this leg never was; ``due``: achieved; ``possible``: still
+    on time; ``forfeited``: earned, but aged out before it was paid.  Repeated rows count once.
+    """
+    state, aged = F.col("state"), F.col("state").isin("clear", "obsolete") & (F.col("do_num") >= F.col("conditions_required_do"))
+    status = (
+        F.when(F.col("bonus_request_id").isNotNull(), "lost")
+        .when(state == "achieved", "due")
+        .when(state == "on_time", "possible")
+        .when(aged, "forfeited")
+    )
+    legs = F.array(
+        F.struct(leg_id(REFERRER_SUFFIX).alias("referral_bonus_id"), F.col("conditions_amount_granted_godfather").alias("amount"), F.col("_ref_in").alias("paid")),
+        F.struct(leg_id(APPLICANT_SUFFIX).alias("referral_bonus_id"), F.col("conditions_amount_granted_applicant").alias("amount"), F.col("_app_in").alias("paid")),
+    )
+    rows = _with_ledger(participants.withColumn("status", status).filter(F.col("status").isNotNull()), ledger)
+    return (
+        rows.select(F.col("first_do_region_id").alias("region_id"), "currency", "status", F.inline(legs))
+        .filter((F.col("amount") > 0) & F.col("referral_bonus_id").isNotNull() & ~F.col("paid"))
+        .distinct()
+        .groupBy("region_id", "currency", "status")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("legs"), F.sum("amount").cast("bigint").alias("amount_minor"))
     )
 
 
@@ -112,31 +205,22 @@ def append_ledger(ledger: DataFrame, requests: DataFrame) -> DataFrame:
     return ledger.select(*LEDGER_COLUMNS).unionByName(number_ledger_rows(ledger, new_ledger_rows(ledger, requests)))
 
 
-def mark_paid(participants: DataFrame, ledger_after: DataFrame, as_of) -> DataFrame:
-    """Stamp rows whose every payable leg is in the ledger.
+def mark_paid(participants: DataFrame, ledger_after: DataFrame, as_of, any_state: bool = False) -> DataFrame:
+    """Stamp achieved rows (or, with ``any_state``, all) whose every payable leg is in the ledger.
 
     The stamp is the applicant leg's id when there is one, else the referrer
-    leg's.  Rows with no positive amount are never stamped.  Other rows and
-    columns pass through, preserving the row multiset.
+    leg's.  Rows with no positive amount are never stamped.  Only rows that may be
+    stamped meet the ledger; the others pass through, preserving the row multiset.
     """
-    ids = ledger_after.select(F.col("referral_bonus_id").alias("_id")).distinct()
-    ref_id, app_id = leg_id(REFERRER_SUFFIX), leg_id(APPLICANT_SUFFIX)
-    has_ref = F.coalesce(F.col("conditions_amount_granted_godfather") > 0, F.lit(False))
-    has_app = F.coalesce(F.col("conditions_amount_granted_applicant") > 0, F.lit(False))
-    p = participants.select(*PARTICIPANT_COLUMNS).withColumn("_ref", ref_id).withColumn("_app", app_id)
-    p = (
-        p.join(ids.withColumnRenamed("_id", "_ref").withColumn("_ref_in", F.lit(True)), "_ref", "left")
-        .join(ids.withColumnRenamed("_id", "_app").withColumn("_app_in", F.lit(True)), "_app", "left")
-    )
-    eligible = (F.col("state") == "achieved") & F.col("bonus_request_id").isNull() & (has_ref | has_app)
-    complete = (~has_ref | F.coalesce(F.col("_ref_in"), F.lit(False))) & (
-        ~has_app | F.coalesce(F.col("_app_in"), F.lit(False))
-    )
-    stamp = eligible & complete
+    has_ref, has_app = _granted("godfather"), _granted("applicant")
+    achieved = F.lit(True) if any_state else F.coalesce(F.col("state") == "achieved", F.lit(False))
+    eligible = achieved & F.col("bonus_request_id").isNull() & (has_ref | has_app)
+    rows = participants.select(*PARTICIPANT_COLUMNS)
+    stamp = (~has_ref | F.col("_ref_in")) & (~has_app | F.col("_app_in"))
     changes = {
-        "bonus_request_id": F.when(stamp, F.when(has_app, F.col("_app")).otherwise(F.col("_ref"))).otherwise(
-            F.col("bonus_request_id")
-        ),
+        "bonus_request_id": F.when(stamp, F.when(has_app, leg_id(APPLICANT_SUFFIX)).otherwise(leg_id(REFERRER_SUFFIX))),
         "updated_at_utc": F.when(stamp, as_of_literal(as_of)).otherwise(F.col("updated_at_utc")),
     }
-    return p.select(*[changes[c].alias(c) if c in changes else F.col(c) for c in PARTICIPANT_COLUMNS])
+    met = _with_ledger(rows.filter(eligible), ledger_after)
+    stamped = met.select(*[changes[c].alias(c) if c in changes else F.col(c) for c in PARTICIPANT_COLUMNS])
+    return rows.filter(~eligible).unionByName(stamped)

@@ -135,7 +135,7 @@ def score(model, rows: DataFrame) -> DataFrame:
 def achievement_propensity(participants: DataFrame) -> DataFrame:
     """Probability that each on-time participant reaches its goal."""
     feats = enrolment_features(participants)
-    train = feats.filter(F.col("label").isNotNull() & (F.col("state") != "on_time"))
+    train = feats.filter((F.col("label") == 1) | (F.col("label").isNotNull() & (F.col("state") != "on_time")))
     model = fit_propensity(train)
     open_rows = feats.filter(F.col("state") == "on_time")
     first = Window.partitionBy("applicant_id", "dateline_dttm").orderBy(F.col("created_at_utc").asc_nulls_last(), *[F.col(c) for c in FEATURES])

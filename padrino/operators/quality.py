@@ -117,14 +117,14 @@ def journey_validation(t: Tables, stats: DataFrame | None = None, clean: DataFra
 def first_dropoff_per_driver(t: Tables, journeys: DataFrame | None = None) -> DataFrame:
     """Each driver's first completed journey, recomputed from the facts.
 
-    ``min`` over (start, journey key) is a partial aggregate: every map task
+    A journey without a start time counts last.  ``min`` over (start, journey key) is a partial aggregate: every map task
     keeps one row per driver, so a very active driver costs no more than any
     other at the shuffle.
     """
     j = progress.completed_journeys(t, ["sk_journey", "fk_driver_id", "fk_region_id", "tm_start_utc_at", "dt_start_local_at"]) \
         if journeys is None else journeys
     first = j.groupBy("fk_driver_id").agg(
-        F.min(F.struct("tm_start_utc_at", "sk_journey", "fk_region_id", "dt_start_local_at")).alias("_f")
+        F.min(F.struct(F.col("tm_start_utc_at").isNull().alias("_none"), "tm_start_utc_at", "sk_journey", "fk_region_id", "dt_start_local_at")).alias("_f")
     )
     return (
         first.select("fk_driver_id", "_f.*")

@@ -119,8 +119,8 @@ def counted_journeys(t: Tables, participants: DataFrame, rule: str) -> DataFrame
     return (
         j.join(keys, "applicant_id")
         .filter(F.col("local_start") < F.col("dateline_dttm"))
-        .groupBy("applicant_id", "dateline_dttm", "sk_journey", "local_start")
-        .agg(F.coalesce(F.max("is_strange"), F.lit(False)).alias("is_strange"))
+        .groupBy("applicant_id", "dateline_dttm", "sk_journey")
+        .agg(F.min("local_start").alias("local_start"), F.coalesce(F.max("is_strange"), F.lit(False)).alias("is_strange"))
     )
 
 

@@ -50,6 +50,8 @@ CATALOG: dict[str, Query] = {
     "refresh_job": jobs.refresh_job,
     "refresh_staged_job": jobs.refresh_staged_job,
     "pay_job": jobs.pay_job,
+    "catch_up_job": jobs.catch_up_job,
+    "repair_payments_job": jobs.repair_payments_job,
     # reports
     "referral_funnel": reports.referral_funnel,
     "bonus_cost_by_region": reports.bonus_cost_by_region,
@@ -82,6 +84,10 @@ CATALOG: dict[str, Query] = {
     "participants_validation": reports.participants_validation,
     "ledger_validation": reports.ledger_validation,
     "ledger_reconciliation": reports.ledger_reconciliation,
+    "bonus_liability": reports.bonus_liability,
+    "terms_what_if": reports.terms_what_if,
+    "referral_uplift": reports.referral_uplift,
+    "unenrolled_referrals": reports.unenrolled_referrals,
     # approximate statistics, graph and models
     "approx_distinct_drivers_by_region_day": sketches.approx_distinct_drivers_by_region_day,
     "approx_dropoff_quantiles": sketches.approx_dropoff_quantiles,

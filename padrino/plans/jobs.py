@@ -1,4 +1,4 @@
-"""The three daily jobs, end to end: read, compute, write, in a restart-safe order.
+"""The daily jobs and their repairs, end to end: read, compute, write, in a restart-safe order.
 
 State lives under ``state_dir`` (shared storage): versioned participant
 snapshots, the append-only ledger parts, outboxes and staged tables.  The
@@ -15,21 +15,27 @@ Write order makes a stop at any point harmless:
 * pay     -- ledger part, outbox, then the stamped snapshot.  A rerun's
   anti-join finds the legs already in the ledger and appends only what is
   missing; participants are stamped only for legs present in the ledger.
+* repair  -- as pay, for legs that an interrupted payment never wrote.
+* catch up -- the three jobs for each missed day; a finished step is noted in a
+  journal and not run again.
 * refresh -- a pure function of (snapshot, journeys, as_of); rerunning it
   with the same clock gives the same snapshot.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padrino import DEFAULT_AS_OF
 from padrino.functions.time import as_of_literal
-from padrino.operators import bonuses, enrolment, outbox, profiles, progress, terms
+from padrino.operators import bonuses, enrolment, outbox, profiles, progress, reports, terms
 from padrino.plans.core import DEFAULT_CAMPAIGNS
 from padrino.plans.state import open_state, run_label
 from padrino.sources import schemas
+from padrino.sources.snapshots import AppendStore
 
 
 def enrol_job(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, state_dir: str | None = None,
@@ -126,3 +132,68 @@ def pay_job(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, state_dir:
     legs = st.ledger.read().where(F.col("created_at_utc") == as_of_literal(as_of))
     st.publish("payment_totals", outbox.run_totals(participants, no_candidates, no_candidates, legs), f"pay-{run_label(as_of)}")
     return appended.select(*schemas.LEDGER_WRITTEN_COLUMNS)
+
+
+def repair_payments_job(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, state_dir: str | None = None,
+                        notes: str = bonuses.DEFAULT_NOTES, explanation: str = bonuses.DEFAULT_EXPLANATION,
+                        **campaigns: str) -> DataFrame:
+    """Settle payments that stopped half-way; returns the ledger rows (13 written columns) this run appended.
+
+    Writes, in order: the lost legs to the ledger, a message to each payee, the stamped participant
+    snapshot and the bonus ids paid more than once (``overpaid``).  Messages are made from what this
+    run's clock has appended, so a rerun after a stop still sends them, under the same keys.
+    """
+    st = open_state(spark, base_dir, state_dir)
+    run = f"repair-{run_label(as_of)}"
+    participants, version = st.current_participants()
+    ledger = st.ledger.read()
+    lost = st.write_table("lost_legs", bonuses.lost_legs(participants, ledger, as_of, notes, explanation))
+    part = st.ledger.append(bonuses.number_ledger_rows(ledger, lost.select(*schemas.LEDGER_WRITTEN_COLUMNS)), run)
+    role = F.when(F.col("referral_bonus_id").endswith(bonuses.REFERRER_SUFFIX), "godfather").otherwise("applicant")
+    empty_enrol = spark.createDataFrame([], schemas.REFERRAL_PARTICIPANTS)
+    messages = outbox.campaign_outbox(empty_enrol, st.ledger.read_label(run).withColumn("type", role), **{**DEFAULT_CAMPAIGNS, **campaigns})
+    st.outbox.append(messages, run)
+    after = st.ledger.read()
+    st.participants.write_next(bonuses.mark_paid(participants, after, as_of, any_state=True), version)
+    st.publish("overpaid", reports.double_payment_audit(after), run)
+    return spark.read.schema(schemas.REFERRAL_BONUS_REQUEST).parquet(f"{st.ledger.root}/{part}").select(*schemas.LEDGER_WRITTEN_COLUMNS)
+
+
+STATES = ("on_time", "achieved", "expired", "clear", "obsolete")
+
+
+def catch_up_job(spark: SparkSession, base_dir: str, first_as_of=DEFAULT_AS_OF, runs: int = 3,
+                 state_dir: str | None = None) -> DataFrame:
+    """Make up missed daily runs in order; returns one row per run.
+
+    Each day is enrolled, refreshed and paid on the state the day before left.  Finished steps are
+    noted in the state folder's journal with the run's row, so calling again after a stop goes on
+    with the step that was not finished, and a second call may continue with later days.
+    """
+    st = open_state(spark, base_dir, state_dir)
+    columns = ["enrolled", *STATES, "paid", "legs"]
+    journal = AppendStore(spark, f"{st.state_dir}/journal", spark.createDataFrame([], "as_of timestamp_ntz, " + ", ".join(f"{c} bigint" for c in columns)).schema)
+    first, clocks = dt.datetime.fromisoformat(str(first_as_of)), []
+    for k in range(runs):
+        as_of = str(first + dt.timedelta(days=k))
+        clocks.append(as_of_literal(as_of))
+        run = run_label(as_of)
+        if journal.read_label(f"run-{run}") is not None:
+            continue
+        for step, job in (("enrol", enrol_job), ("refresh", refresh_job), ("pay", pay_job)):
+            if journal.read_label(f"{step}-{run}") is None:
+                job(spark, st.tables, as_of, state_dir=st.state_dir)
+                journal.append(spark.createDataFrame([], journal.schema), f"{step}-{run}")
+        journal.append(_run_row(st, as_of, columns), f"run-{run}")
+    return journal.read().filter(F.col("as_of").isin(clocks))
+
+
+def _run_row(st, as_of, columns: list[str]) -> DataFrame:
+    """What one day's run did, counted from what it committed, whether in one go or after a stop."""
+    snapshot, _ = st.current_participants()
+    mine = F.count_if(F.col("created_at_utc").eqNullSafe(as_of_literal(as_of)))
+    before = st.tables.referral_participants.agg(mine).first()[0]
+    counts = [F.count_if(F.col("state").eqNullSafe(s)).alias(s) for s in STATES]
+    legs = st.ledger.read_label(f"pay-{run_label(as_of)}")
+    row = snapshot.agg((mine - before).alias("enrolled"), *counts, F.count("bonus_request_id").alias("paid"))
+    return row.select(as_of_literal(as_of).alias("as_of"), "*", F.lit(legs.count() if legs else 0).cast("bigint").alias("legs")).select("as_of", *columns)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padrino import DEFAULT_AS_OF
-from padrino.operators import progress, quality, reports, terms
+from padrino.operators import bonuses, effect, enrolment, progress, quality, reports, terms
 from padrino.plans.state import current_tables, open_state
 
 
@@ -192,3 +192,28 @@ def ledger_reconciliation(spark: SparkSession, base_dir: str, state_dir: str | N
     """Pairs whose paid stamps and ledger rows disagree."""
     t = current_tables(spark, base_dir, state_dir)
     return quality.ledger_reconciliation(t.referral_participants, t.referral_bonus_request)
+
+
+def bonus_liability(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Unpaid bonus legs per region and currency: due, possible, lost or forfeited."""
+    t = current_tables(spark, base_dir, state_dir)
+    return bonuses.bonus_liability(t.referral_participants, t.referral_bonus_request)
+
+
+def terms_what_if(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, weeks: tuple[int, ...] = (1, 2, 3, 4),
+                  goals: tuple[int, ...] = (5, 10, 15, 20, 25), state_dir: str | None = None) -> DataFrame:
+    """Applicants who would have met other goals in other time limits, per region."""
+    return effect.terms_what_if(current_tables(spark, base_dir, state_dir), as_of, weeks, goals)
+
+
+def referral_uplift(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Early activity and retention of referred and of other drivers, per region and cohort week."""
+    return effect.referral_uplift(current_tables(spark, base_dir, state_dir))
+
+
+def unenrolled_referrals(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, state_dir: str | None = None) -> DataFrame:
+    """Applicants with a valid invitation code who are not in the programme, with the reason."""
+    t = current_tables(spark, base_dir, state_dir)
+    referrals = enrolment.attribute_referrals(t, enrolment.lookback_filter(as_of))
+    candidates = enrolment.enrolment_candidates(referrals, terms.current_terms(t.referral_region_config, as_of), as_of)
+    return effect.unenrolled_referrals(t, candidates, as_of)

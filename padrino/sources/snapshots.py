@@ -95,6 +95,11 @@ class AppendStore:
             return self.spark.createDataFrame([], self.schema)
         return reduce(DataFrame.unionByName, frames)
 
+    def read_label(self, label: str) -> DataFrame | None:
+        """Only the parts committed under ``label``; None if there are none."""
+        paths = [f"{self.root}/{p}" for p in self.parts() if p.rsplit("-", 1)[0] == f"part={label}"]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else None
+
     def append(self, df: DataFrame, label: str) -> str:
         """Commit ``df`` as a new part; each attempt writes its own folder."""
         name = f"part={label}-{uuid.uuid4().hex[:12]}"

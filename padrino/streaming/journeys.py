@@ -73,8 +73,8 @@ def first_dropoff_stream(stream: DataFrame, t: Tables) -> DataFrame:
     """Running earliest completed journey per driver (update mode); a late earlier start wins."""
     completed = stream.join(t.dropoff_states(), "fk_end_state_id", "left_semi")
     return completed.groupBy("fk_driver_id").agg(
-        F.min(F.struct("tm_start_utc_at", "sk_journey", "fk_region_id", "dt_start_local_at")).alias("_f")
-    ).select("fk_driver_id", "_f.*")
+        F.min(F.struct(F.col("tm_start_utc_at").isNull().alias("_none"), "tm_start_utc_at", "sk_journey", "fk_region_id", "dt_start_local_at")).alias("_f")
+    ).select("fk_driver_id", "_f.*").drop("_none")
 
 
 def late_arrivals_stream(stream: DataFrame, t: Tables, late_hours: int = 24) -> DataFrame:
@@ -102,7 +102,7 @@ def ledger_first_seen_stream(stream: DataFrame) -> DataFrame:
 
 def ledger_dedup_stream(stream: DataFrame) -> DataFrame:
     """One row per bonus id: its first row by creation time, then id (update mode)."""
-    first = F.min(F.struct("created_at_utc", "id", "driver_id", "amount", "currency")).alias("_f")
+    first = F.min(F.struct(F.col("created_at_utc").isNull(), "created_at_utc", "id", "driver_id", "amount", "currency")).alias("_f")
     return stream.groupBy("referral_bonus_id").agg(first).select(
         F.col("_f.id").alias("id"),
         "referral_bonus_id",
