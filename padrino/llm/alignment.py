@@ -70,7 +70,7 @@ class Tokens:
 class Aligner:
     """Both tokenizers, and what is known about up to ``MOST`` pieces of text."""
 
-    MOST = 200_000
+    MOST = 300_000
     _by_definition: dict[tuple, Aligner] = {}
 
     def __init__(self, definition: str, model: bytes):
@@ -156,11 +156,16 @@ class Aligner:
         text[end[last] - 1] = np.where(side[last] % 2, ord(";"), ord("|"))
         told = np.concatenate([[0], end])[np.searchsorted(side, 2 * np.searchsorted(cuts, starts, "right"))].tolist()
 
-        head = np.column_stack([*number, groups, np.diff(links)]).astype(np.int64)
-        raw, at = text.tobytes(), links.tolist()
-        for k, own in enumerate(head):
-            i, j = at[k], at[k + 1]
-            yield own.tobytes() + pair[i:j].tobytes() + times[i:j].tobytes(), raw[told[k] : told[k + 1]]
+        # Records one after the other: four numbers, the pairs, and how often each is linked.
+        length = np.diff(links)
+        head = np.arange(len(length)) * 4 + 2 * links[:-1]
+        record = np.empty(4 * len(length) + 2 * len(pair), np.int64)
+        record[head[:, None] + np.arange(4)] = np.column_stack([*number, groups, length])
+        at = ranges(head + 4, length)
+        record[at], record[at + np.repeat(length, length)] = pair, times
+        raw, flat, edge = text.tobytes(), record.tobytes(), np.append(8 * head, 8 * len(record)).tolist()
+        for k in range(len(texts)):
+            yield flat[edge[k] : edge[k + 1]], raw[told[k] : told[k + 1]]
 
     def _joined(self, texts: list[str]) -> list[str]:
         """The pieces in longer texts, encoded together as they don't affect each other.
