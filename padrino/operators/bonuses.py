@@ -9,13 +9,13 @@ stamped only for legs that are already in the ledger.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from padrino.functions.sequence import with_row_index
 from padrino.functions.text import render_template
 from padrino.functions.time import as_of_date, as_of_literal
-from padrino.sources.schemas import LEDGER_COLUMNS, LEDGER_WRITTEN_COLUMNS, PARTICIPANT_COLUMNS
+from padrino.sources.schemas import LEDGER_COLUMNS, LEDGER_WRITTEN_COLUMNS, PARTICIPANT_COLUMNS, PAYMENT_COLUMNS
 
 DEFAULT_NOTES = "referral reward; referrer {godfather_id}; applicant {applicant_id}"
 DEFAULT_EXPLANATION = "Reward for referral of {applicant_fullname} <{applicant_email}>"
@@ -182,6 +182,69 @@ def bonus_liability(participants: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def recheck_bonuses(participants: DataFrame, ledger: DataFrame, progress: DataFrame) -> DataFrame:
+    """What each payee was paid per bonus id beside what today's drop-offs earn, where the two differ.
+
+    ``progress`` counts the drop-offs of participants in any state
+    (:func:`padrino.operators.progress.journey_progress` with ``any_state``).  ``action`` is ``recover`` if too
+    much was paid, repeated payments included, and ``pay`` if too little.  Bonuses that are not in the
+    ledger and that the daily jobs can still pay are left out.  Legs and ledger rows are stacked and
+    summed instead of joined, so payments without a participant appear too.
+    """
+    net = progress.select("applicant_id", "dateline_dttm", F.col("do_net").alias("_net"))
+    earned = F.coalesce(F.coalesce("_net", F.lit(0)) >= F.col("conditions_required_do"), F.lit(False))
+    payable = F.col("bonus_request_id").isNull() & F.coalesce(F.col("state").isin("on_time", "achieved", "expired"), F.lit(False))
+    legs = F.array(*[
+        F.struct(leg_id(suffix).alias("referral_bonus_id"), F.col(payee).alias("driver_id"), F.col(f"conditions_amount_granted_{role}").alias("_amount"))
+        for suffix, payee, role in ((REFERRER_SUFFIX, "godfather_id", "godfather"), (APPLICANT_SUFFIX, "applicant_id", "applicant"))
+    ])
+    due = (
+        participants.join(net, ["applicant_id", "dateline_dttm"], "left")
+        .select("currency", earned.alias("_earned"), payable.alias("_payable"), F.inline(legs))
+        .filter((F.col("_amount") > 0) & F.col("referral_bonus_id").isNotNull())
+    )
+    keys = ["referral_bonus_id", "driver_id", "currency"]
+    stacked = due.select(
+        *keys, F.when(F.col("_earned"), F.col("_amount")).otherwise(0).cast("bigint").alias("due"), F.lit(0).cast("bigint").alias("paid"), "_payable", F.lit(False).alias("_stored")
+    ).unionByName(ledger.select(
+        *keys, F.lit(0).cast("bigint").alias("due"), F.coalesce("amount", F.lit(0)).cast("bigint").alias("paid"), F.lit(False).alias("_payable"), F.lit(True).alias("_stored")
+    ))
+    bonus = Window.partitionBy("referral_bonus_id")
+    return (
+        stacked.groupBy(*keys)
+        .agg(F.max("due").alias("due"), F.sum("paid").alias("paid"), F.max("_payable").alias("_payable"), F.max("_stored").alias("_stored"))
+        .withColumns({c: F.max(c).over(bonus) for c in ("_payable", "_stored")})
+        .filter((F.col("due") != F.col("paid")) & (F.col("_stored") | ~F.col("_payable")))
+        .select(*keys, "due", "paid", F.when(F.col("paid") > F.col("due"), "recover").otherwise("pay").alias("action"))
+    )
+
+
+def stamps_from_ledger(participants: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Participants with ``bonus_request_id`` set from the ledger alone: the applicant's leg, else the referrer's, else none."""
+    stamp = F.when(F.col("_app_in"), leg_id(APPLICANT_SUFFIX)).when(F.col("_ref_in"), leg_id(REFERRER_SUFFIX))
+    return _with_ledger(participants, ledger).select(*[stamp.alias(c) if c == "bonus_request_id" else F.col(c) for c in PARTICIPANT_COLUMNS])
+
+
+def unsent_payments(ledger: DataFrame, documents: DataFrame) -> DataFrame:
+    """The ledger row to hand to the payment store for each bonus id that it has never been given.
+
+    A bonus id with any marked row, or with a payment document, is never sent again.  Of the others the
+    first row by creation time, then id, is sent, if its amount is positive.
+    """
+    marked = F.col("sended_to_couch").isNotNull() | F.col("couchdb_id").isNotNull()
+    rest = [c for c in PAYMENT_COLUMNS if c not in ("referral_bonus_id", "created_at_utc", "id")]
+    first = F.min(F.struct(F.col("created_at_utc").isNull().alias("_undated"), "created_at_utc", "id", *rest)).alias("_first")
+    return (
+        ledger.filter(F.col("referral_bonus_id").isNotNull())
+        .groupBy("referral_bonus_id")
+        .agg(first, F.max(marked).alias("_marked"))
+        .filter(~F.col("_marked") & (F.col("_first.amount") > 0))
+        .select(*[F.col(c) if c == "referral_bonus_id" else F.col(f"_first.{c}").alias(c) for c in PAYMENT_COLUMNS])
+        .join(documents.select("referral_bonus_id").distinct(), "referral_bonus_id", "left_anti")
+        .select(*PAYMENT_COLUMNS)
+    )
+
+
 def new_ledger_rows(ledger: DataFrame, requests: DataFrame) -> DataFrame:
     """Legs whose bonus id is not in the ledger yet (13 written columns)."""
     stored = ledger.select("referral_bonus_id").distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from padrino.functions.time import add_days, as_of_date, known_zone, local_now
-from padrino.operators import enrolment, progress, quality, terms
+from padrino.operators import bonuses, enrolment, progress, quality, terms
 from padrino.operators.reports import monday_of
 from padrino.sources.tables import Tables
 
@@ -53,6 +53,42 @@ def terms_what_if(t: Tables, as_of, weeks: Sequence[int] = (1, 2, 3, 4), goals:
     return grid.select("region_id", "weeks", "applicants", F.inline(reached)).select("region_id", "weeks", "goal", "applicants", "reaching")
 
 
+def acquisition_cost(t: Tables, rule: str = "alerts") -> DataFrame:
+    """What the programme paid per valid drop-off of the drivers it brought, by region, cohort week and currency.
+
+    An applicant counts once, with its earliest first drop-off; its drop-offs count at any time.  The cost sums the
+    ledger over the bonus ids of all referrers the applicant was enrolled with, repeated payments included.
+    """
+    rows = t.referral_participants.filter(F.col("applicant_id").isNotNull())
+    first = F.min(F.struct("first_do_local_dttm", "godfather_id", "first_do_region_id", "currency")).alias("_first")
+    people = rows.groupBy("applicant_id").agg(first).select(
+        "applicant_id", F.col("_first.first_do_region_id").alias("region_id"), monday_of(F.col("_first.first_do_local_dttm")).alias("cohort_week"), F.col("_first.currency").alias("currency")
+    )
+    drivers = t.ops_dim_driver.select(F.col("sk_driver").alias("fk_driver_id"), F.col("id_driver").alias("applicant_id"))
+    invited = drivers.join(rows.select("applicant_id").distinct(), "applicant_id", "left_semi").distinct()
+    counts = (
+        progress.completed_journeys(t, ["sk_journey", "fk_driver_id"])
+        .join(invited, "fk_driver_id")
+        .join(progress.strange_journeys(t, rule), "sk_journey", "left_anti")
+        .groupBy("sk_journey", "applicant_id")
+        .agg(F.lit(1).alias("_once"))
+        .groupBy("applicant_id")
+        .agg(F.count(F.lit(1)).alias("_dropoffs"))
+    )
+    group = ["region_id", "cohort_week", "currency"]
+    legs = F.explode(F.array(bonuses.leg_id(bonuses.REFERRER_SUFFIX), bonuses.leg_id(bonuses.APPLICANT_SUFFIX))).alias("referral_bonus_id")
+    ids = rows.select("applicant_id", legs).join(people, "applicant_id").select(*group, "referral_bonus_id").distinct()
+    paid = t.referral_bonus_request.groupBy("referral_bonus_id", "currency").agg(F.sum("amount").alias("_paid"))
+    cost = ids.join(paid, ["referral_bonus_id", "currency"]).groupBy(*group).agg(F.sum("_paid").alias("_cost"))
+    activity = people.join(counts, "applicant_id", "left").groupBy(*group).agg(
+        F.count(F.lit(1)).cast("bigint").alias("applicants"), F.coalesce(F.sum("_dropoffs"), F.lit(0)).cast("bigint").alias("dropoffs")
+    )
+    minor = F.coalesce("_cost", F.lit(0)).cast("bigint")
+    return activity.join(cost, group, "left").select(
+        *group, "applicants", "dropoffs", minor.alias("cost_minor"), F.when(F.col("dropoffs") > 0, minor / F.col("dropoffs")).alias("cost_per_dropoff")
+    )
+
+
 def referral_uplift(t: Tables, days: int = 28, last_days: int = 7) -> DataFrame:
     """Early activity and retention of referred drivers beside drivers who came on their own.
 

@@ -128,9 +128,12 @@ def enrolment_candidates(referrals: DataFrame, terms: DataFrame, as_of, lookback
         (F.col("first_do_local_date") > F.date_sub(d, lookback_days)) & (F.col("first_do_local_date") < d)
     )
     terms = bounded_broadcast(terms.withColumnRenamed("region_id", "first_do_region_id"), 100_000)
-    now = as_of_literal(as_of)
-    joined = recent.join(terms, "first_do_region_id")
-    return joined.select(
+    return _as_participants(recent.join(terms, "first_do_region_id"), as_of_literal(as_of))
+
+
+def _as_participants(referrals_with_terms: DataFrame, now: Column) -> DataFrame:
+    """Referrals joined to the terms in force as new participant rows, enrolled at ``now``."""
+    return referrals_with_terms.select(
         "applicant_id",
         "applicant_email",
         "applicant_fullname",
@@ -178,6 +181,39 @@ def new_participants(participants: DataFrame, candidates: DataFrame) -> DataFram
     )
 
 
+def replayed_enrolments(referrals: DataFrame, intervals: DataFrame, ledger_pairs: DataFrame, as_of,
+                        lookback_days: int = 5) -> DataFrame:
+    """The rows that daily runs up to ``as_of`` would have enrolled, starting from no participants.
+
+    A run at the clock time of ``as_of`` is taken for each day.  A referral can be enrolled by the
+    ``lookback_days - 1`` runs after its first drop-off's date, with the terms in force at that run, so
+    the runs are computed from the date instead of being replayed one after the other.  An applicant's
+    first possible run enrols it; there, a referrer whose bonus for it (``ledger_pairs``, from
+    :func:`padrino.operators.bonuses.ledger_pairs`) is in the ledger goes first, then the order of
+    :func:`new_participants` holds.
+    """
+    run_date = F.explode(F.sequence(F.date_add("first_do_local_date", 1), F.date_add("first_do_local_date", lookback_days - 1)))
+    runs = (
+        referrals.filter(F.col("first_do_local_date").isNotNull())
+        .withColumn("_run_date", run_date)
+        .filter(F.col("_run_date") <= as_of_date(as_of))
+        .withColumn("_run", add_days(as_of_literal(as_of), F.date_diff("_run_date", as_of_date(as_of))))
+    )
+    versions = bounded_broadcast(intervals.withColumnRenamed("region_id", "first_do_region_id"), 100_000)
+    in_force = (F.col("valid_from") <= F.col("_run")) & (F.col("valid_to").isNull() | (F.col("_run") < F.col("valid_to")))
+    candidates = _as_participants(runs.join(versions, "first_do_region_id").filter(in_force), F.col("_run"))
+    paid = ledger_pairs.select("_pair", F.lit(False).alias("_unpaid"))
+    pair = F.concat("godfather_id", F.lit("_"), "applicant_id")
+    ranked = candidates.withColumn("_pair", pair).join(paid, "_pair", "left").withColumn("_unpaid", F.coalesce("_unpaid", F.lit(True)))
+    lead = ["created_at_utc", "_unpaid", "first_do_local_dttm", "godfather_id", "first_do_journey_id"]
+    rest = [c for c in PARTICIPANT_COLUMNS if c not in lead and c != "applicant_id"]
+    return (
+        ranked.groupBy("applicant_id")
+        .agg(F.min(F.struct(*lead, *rest)).alias("_best"))
+        .select(*[F.col("applicant_id") if c == "applicant_id" else F.col(f"_best.{c}").alias(c) for c in PARTICIPANT_COLUMNS])
+    )
+
+
 def enrol(participants: DataFrame, appended: DataFrame) -> DataFrame:
     """The new participant snapshot: every stored row plus the appended rows."""
     cols = REFERRAL_PARTICIPANTS.fieldNames()

@@ -16,6 +16,7 @@ from padrino.functions.payloads import json_text
 from padrino.functions.sequence import with_row_index
 from padrino.operators.enrolment import participant_cohort, skipped_candidates
 from padrino.operators.profiles import PROFILE_FIELDS
+from padrino.sources.schemas import PAYMENT_COLUMNS
 
 
 def _trigger_payload(campaign, recipient) -> F.Column:
@@ -62,6 +63,21 @@ def profile_outbox(referrer_profiles: DataFrame, applicant_profiles: DataFrame)
     )
 
 
+def changed_profile_outbox(changes: DataFrame) -> DataFrame:
+    """The documents of :func:`padrino.operators.profiles.changed_profiles`, in the form of :func:`profile_outbox`."""
+
+    def docs(audience: str, prefix: str) -> DataFrame:
+        renamed = [F.col(f).alias(f"{prefix}{f}_str") for f in PROFILE_FIELDS]
+        return changes.filter(F.col("audience") == audience).select(F.col("recipient").alias("external_id"), *renamed)
+
+    return profile_outbox(docs("referrer", "referrals_"), docs("applicant", "referrals_gf_"))
+
+
+def payment_documents(payments: DataFrame) -> DataFrame:
+    """One payment document per ledger row handed to the payment store."""
+    return payments.withColumn("payload", json_text(*[F.col(c) for c in PAYMENT_COLUMNS]))
+
+
 def cohort_outbox(cohort: DataFrame, bucket_size: int = 10_000, extra: dict[str, str] | None = None) -> DataFrame:
     """The cohort as sorted id arrays of at most ``bucket_size`` ids each.
 

@@ -10,10 +10,14 @@ document itself and grows only with that person's referrals.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from padrino.functions.time import format_local
+from padrino.sources.schemas import PARTICIPANT_COLUMNS
 
 PROFILE_FIELDS = [
     "name",
@@ -93,6 +97,51 @@ def build_profiles(participants: DataFrame, key: str, order: list[str], name_col
     return grouped.select("external_id", *lists)
 
 
+def touched_people(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Applicants and referrers of the participant rows that differ between two snapshots.
+
+    Rows that are the same in both, but for their refresh time, cancel out in one aggregation.
+    """
+    identity = ["applicant_id", "godfather_id", "created_at_utc", "applicant_email", "dateline_dttm"]
+    values = F.struct(*[c for c in PARTICIPANT_COLUMNS if c not in (*identity, "updated_at_utc", "updated_at_local")])
+    both = before.withColumn("_new", F.lit(0)).unionByName(after.select(*before.columns).withColumn("_new", F.lit(1)))
+    # Rows that share all sort keys of a list may change places with their refresh time: they count as touched.
+    steady = (F.col("_rows") == 2) & (F.col("_after") == 1) & F.col("_low").eqNullSafe(F.col("_high"))
+    return (
+        both.groupBy(*identity)
+        .agg(F.count(F.lit(1)).alias("_rows"), F.sum("_new").alias("_after"), F.min(values).alias("_low"), F.max(values).alias("_high"))
+        .filter(~steady)
+        .select("applicant_id", "godfather_id")
+    )
+
+
+def changed_profiles(before: DataFrame, after: DataFrame, touched: DataFrame, style: str = "dmy") -> DataFrame:
+    """Profiles that differ between two participant snapshots, for referrers and applicants alike.
+
+    One row per ``audience`` and ``recipient`` with ``change`` (``new``, ``changed`` or ``removed``) and the ten new
+    lists; a later refresh time alone is no change, and the lists of a removed profile are empty texts.
+    Lists are built only for ``touched`` people (:func:`touched_people`), not for everyone in the programme.
+    """
+
+    def compare(audience: str, key: str, build, prefix: str) -> DataFrame:
+        people = touched.select(key).distinct()
+
+        def lists(snapshot: DataFrame, mark: str) -> DataFrame:
+            made = build(snapshot.join(people, key, "left_semi"), style)
+            return made.select(F.col("external_id").alias("recipient"), F.struct(*[F.col(f"{prefix}{f}_str").alias(f) for f in PROFILE_FIELDS]).alias(mark))
+
+        pairs = lists(before, "_old").join(lists(after, "_now"), "recipient", "full")
+        same = [F.col(f"_old.{f}").eqNullSafe(F.col(f"_now.{f}")) for f in PROFILE_FIELDS if f != "updated_at_local"]
+        change = F.when(F.col("_old").isNull(), "new").when(F.col("_now").isNull(), "removed").when(~reduce(and_, same), "changed")
+        return pairs.select(
+            F.lit(audience).alias("audience"), "recipient", change.alias("change"), *[F.coalesce(f"_now.{f}", F.lit("")).alias(f) for f in PROFILE_FIELDS]
+        ).filter(F.col("change").isNotNull())
+
+    return compare("referrer", "godfather_id", referrer_profiles, "referrals_").unionByName(
+        compare("applicant", "applicant_id", applicant_profiles, "referrals_gf_")
+    )
+
+
 def referrer_profiles(participants: DataFrame, style: str = "dmy") -> DataFrame:
     """One row per referrer; slots ordered by enrolment time, e-mail, applicant, deadline."""
     return build_profiles(

@@ -117,8 +117,8 @@ def participant_journeys(t: Tables, keys: DataFrame) -> DataFrame:
 
 
 def journey_progress(t: Tables, participants: DataFrame | None = None, rule: str = "alerts",
-                     journeys: DataFrame | None = None) -> DataFrame:
-    """Gross, strange and net drop-offs of each open participant before its deadline.
+                     journeys: DataFrame | None = None, any_state: bool = False) -> DataFrame:
+    """Gross, strange and net drop-offs of each open (with ``any_state``, every) participant before its deadline.
 
     A journey counts when its start, in its own region's zone, is strictly
     before the deadline; counts are summed across regions.  ``journeys`` may
@@ -126,7 +126,8 @@ def journey_progress(t: Tables, participants: DataFrame | None = None, rule: str
     instead of reading the warehouse.
     """
     participants = t.referral_participants if participants is None else participants
-    keys = open_participants(participants).select("applicant_id", "dateline_dttm").distinct()
+    counted_rows = participants if any_state else open_participants(participants)
+    keys = counted_rows.select("applicant_id", "dateline_dttm").distinct()
     if journeys is None:
         journeys = participant_journeys(t, keys).join(
             strange_journeys(t, rule).withColumn("is_strange", F.lit(True)), "sk_journey", "left"

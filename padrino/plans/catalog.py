@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from padrino.plans import core, graph, jobs, models, reports, sketches, streams
+from padrino.plans import core, graph, handover, jobs, models, reports, sketches, streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -52,6 +52,10 @@ CATALOG: dict[str, Query] = {
     "pay_job": jobs.pay_job,
     "catch_up_job": jobs.catch_up_job,
     "repair_payments_job": jobs.repair_payments_job,
+    "profile_sync_job": handover.profile_sync_job,
+    "ledger_sync_job": handover.ledger_sync_job,
+    "bonus_recheck_job": handover.bonus_recheck_job,
+    "rebuild_participants_job": handover.rebuild_participants_job,
     # reports
     "referral_funnel": reports.referral_funnel,
     "bonus_cost_by_region": reports.bonus_cost_by_region,
@@ -87,6 +91,7 @@ CATALOG: dict[str, Query] = {
     "bonus_liability": reports.bonus_liability,
     "terms_what_if": reports.terms_what_if,
     "referral_uplift": reports.referral_uplift,
+    "acquisition_cost": reports.acquisition_cost,
     "unenrolled_referrals": reports.unenrolled_referrals,
     # approximate statistics, graph and models
     "approx_distinct_drivers_by_region_day": sketches.approx_distinct_drivers_by_region_day,

@@ -33,7 +33,7 @@ from padrino import DEFAULT_AS_OF
 from padrino.functions.time import as_of_literal
 from padrino.operators import bonuses, enrolment, outbox, profiles, progress, reports, terms
 from padrino.plans.core import DEFAULT_CAMPAIGNS
-from padrino.plans.state import open_state, run_label
+from padrino.plans.state import ProgrammeState, open_state, run_label
 from padrino.sources import schemas
 from padrino.sources.snapshots import AppendStore
 
@@ -76,16 +76,20 @@ def refresh_job(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, rule: s
     that have no counted journey.
     """
     st = open_state(spark, base_dir, state_dir)
-    participants, version = st.current_participants()
-    prog = progress.journey_progress(st.tables, participants, rule=rule)
-    refreshed = progress.refresh_participants(participants, prog, as_of, age_idle=age_idle)
-    new_version = st.participants.write_next(refreshed, version)
-    snapshot = st.participants.read(new_version)
+    snapshot = refresh_snapshot(st, as_of, rule, age_idle)
     documents = outbox.profile_outbox(profiles.referrer_profiles(snapshot, style), profiles.applicant_profiles(snapshot, style))
     st.publish("profiles", documents, f"refresh-{run_label(as_of)}")
     return snapshot
 
 
+def refresh_snapshot(st: ProgrammeState, as_of, rule: str = "alerts", age_idle: bool = False) -> DataFrame:
+    """Write the refreshed participants as the next snapshot version and read them back."""
+    participants, version = st.current_participants()
+    prog = progress.journey_progress(st.tables, participants, rule=rule)
+    refreshed = progress.refresh_participants(participants, prog, as_of, age_idle=age_idle)
+    return st.participants.read(st.participants.write_next(refreshed, version))
+
+
 def refresh_staged_job(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, state_dir: str | None = None,
                        style: str = "iso", states: tuple[str, ...] = ("on_time",)) -> DataFrame:
     """Staged refresh (pricing rule): stage zones and journeys, then update on-time rows only."""

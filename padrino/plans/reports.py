@@ -206,6 +206,11 @@ def terms_what_if(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, weeks
     return effect.terms_what_if(current_tables(spark, base_dir, state_dir), as_of, weeks, goals)
 
 
+def acquisition_cost(spark: SparkSession, base_dir: str, rule: str = "alerts", state_dir: str | None = None) -> DataFrame:
+    """Bonus cost per drop-off of referred drivers, per region, cohort week and currency."""
+    return effect.acquisition_cost(current_tables(spark, base_dir, state_dir), rule)
+
+
 def referral_uplift(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Early activity and retention of referred and of other drivers, per region and cohort week."""
     return effect.referral_uplift(current_tables(spark, base_dir, state_dir))

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from padrino.session import work_dir
 from padrino.sources import schemas
-from padrino.sources.snapshots import AppendStore, SnapshotStore
+from padrino.sources.snapshots import AppendStore, LedgerStore, SnapshotStore
 from padrino.sources.tables import Tables
 
 
@@ -28,8 +28,8 @@ class ProgrammeState:
         self.spark, self.state_dir = spark, state_dir.rstrip("/")
         self.tables = Tables.of(spark, base_dir)
         self.participants = SnapshotStore(spark, f"{self.state_dir}/referral_participants", schemas.REFERRAL_PARTICIPANTS)
-        self.ledger = AppendStore(spark, f"{self.state_dir}/referral_bonus_request", schemas.REFERRAL_BONUS_REQUEST,
-                                  base=self.tables.referral_bonus_request)
+        self.ledger = LedgerStore(spark, f"{self.state_dir}/referral_bonus_request", schemas.REFERRAL_BONUS_REQUEST,
+                                  schemas.LEDGER_MARKS, base=self.tables.referral_bonus_request)
         self.outbox = AppendStore(spark, f"{self.state_dir}/outbox/campaigns", schemas.OUTBOX)
 
     def current_participants(self) -> tuple[DataFrame, int | None]:

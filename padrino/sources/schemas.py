@@ -122,6 +122,15 @@ REFERRAL_BONUS_REQUEST = StructType(
 )
 LEDGER_COLUMNS = REFERRAL_BONUS_REQUEST.fieldNames()
 
+# What the payment store is told about a ledger row.
+PAYMENT = _schema(
+    ("id", L), ("referral_bonus_id", S), ("region_id", S), ("driver_id", S), ("amount", I), ("currency", S),
+    ("currency_factor", I), ("tax_code", S), ("amount_dated_at", D), ("category", S), ("created_at_utc", TS),
+)
+PAYMENT_COLUMNS = PAYMENT.fieldNames()
+PAYMENT_DOCUMENT = StructType([*PAYMENT.fields, StructField("payload", S, True)])
+LEDGER_MARKS = _schema(("id", L), ("referral_bonus_id", S), ("sended_to_couch", S), ("couchdb_id", S))
+
 # A bonus request is a ledger row plus the two routing columns that are not stored.
 BONUS_REQUEST = StructType(
     list(LEDGER_WRITTEN.fields) + [StructField("applicant_id", S, True), StructField("type", S, True)]
@@ -130,6 +139,7 @@ BONUS_REQUEST = StructType(
 OUTBOX = _schema(
     ("dedup_key", S), ("kind", S), ("campaign_id", S), ("recipient", S), ("payload", S)
 )
+PROFILE_DOCUMENT = _schema(("audience", S), ("recipient", S), ("payload", S))
 
 TABLES: dict[str, StructType] = {
     "ops_dim_region": OPS_DIM_REGION,
@@ -159,4 +169,5 @@ __all__ = [
     "PARTICIPANT_COLUMNS",
     "LEDGER_COLUMNS",
     "LEDGER_WRITTEN_COLUMNS",
+    "PAYMENT_COLUMNS",
 ]

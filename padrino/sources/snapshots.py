@@ -16,6 +16,7 @@ import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -105,3 +106,26 @@ class AppendStore:
         name = f"part={label}-{uuid.uuid4().hex[:12]}"
         df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(f"{self.root}/{name}")
         return name
+
+
+class LedgerStore(AppendStore):
+    """The ledger: appended rows, plus marks that tell which of them the payment store has.
+
+    Rows are never rewritten.  A run that hands rows over commits their marks as a part of their own,
+    and reading fills them in, so each committed part of marks is a new version of the ledger.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, marks: StructType, base: DataFrame):
+        super().__init__(spark, root, schema, base)
+        self.marks = AppendStore(spark, f"{self.root}_marks", marks)
+
+    def read(self) -> DataFrame:
+        rows = super().read()
+        if not self.marks.parts():
+            return rows
+        key = ["id", "referral_bonus_id"]
+        filled = [c for c in self.marks.schema.fieldNames() if c not in key]
+        marks = self.marks.read().dropDuplicates(key).select(*key, *[F.col(c).alias(f"_{c}") for c in filled])
+        return rows.join(marks, key, "left").select(
+            *[F.coalesce(F.col(c), F.col(f"_{c}")).alias(c) if c in filled else F.col(c) for c in self.schema.fieldNames()]
+        )
