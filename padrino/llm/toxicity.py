@@ -48,7 +48,11 @@ class Network:
         padded = np.full((len(ids) + pad * (n + 1), 2), BUCKETS, np.int32)
         shift = np.repeat(np.arange(1, n + 1), np.diff(offsets)) * pad
         padded[np.arange(len(ids)) + shift] = ids
-        starts = offsets[:-1] + np.arange(n) * pad
+        return self.responses(padded, offsets[:-1] + np.arange(n) * pad)
+
+    def responses(self, padded: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Largest response of each filter from each start up to the next one, and the word where it stands."""
+        n = len(starts)
         best = np.empty((n, len(WIDTHS) * FILTERS), np.float32)
         where = np.empty(best.shape, np.int64)
         x = self.embedding[padded[:, 0]] + self.embedding[padded[:, 1]]
@@ -67,15 +71,21 @@ class Network:
     _training = False
 
     def score(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Scores of all texts; a long text is pooled in pieces that overlap by a filter's width."""
+        """Scores of all texts.
+
+        A long text is pooled in pieces that overlap by a filter's width.  Blank words stand
+        only at its own start and end, so its score does not depend on where it is cut.
+        """
         out = np.empty(len(offsets) - 1)
+        blank = np.full((max(WIDTHS) - 1, 2), BUCKETS, np.int32)
         at = 0
         while at < len(out):
             to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + WORDS_AT_ONCE, "right")) - 1)
             first, last = offsets[at], offsets[to]
-            if last - first > 2 * WORDS_AT_ONCE:
-                pieces = [ids[c : min(last, c + WORDS_AT_ONCE + max(WIDTHS))] for c in range(first, last, WORDS_AT_ONCE)]
-                best = np.max([self.pooled(piece, np.array([0, len(piece)]))[0] for piece in pieces], axis=0)
+            if last - first > WORDS_AT_ONCE:
+                padded = np.concatenate([blank, ids[first:last], blank])
+                pieces = (padded[c : c + WORDS_AT_ONCE + len(blank)] for c in range(0, len(padded) - len(blank), WORDS_AT_ONCE))
+                best = np.max([self.responses(piece, np.zeros(1, np.int64))[0] for piece in pieces], axis=0)
             else:
                 best, _ = self.pooled(ids[first:last], offsets[at : to + 1] - first)
             out[at:to] = 1 / (1 + np.exp(-np.clip(np.maximum(best + self.bias, 0) @ self.output + self.intercept, -30, 30)))

@@ -241,3 +241,15 @@ def test_toxicity_of_a_very_long_text_before_a_short_one():
     net = train([t[:50] for t in texts], np.array([0.0, 1.0]), epochs=1)
     alone = [net.score(t, np.array([0, len(t)]))[0] for t in texts]
     assert net.score(np.concatenate(texts), np.cumsum([0, *map(len, texts)])).tolist() == pytest.approx(alone)
+
+
+def test_toxicity_does_not_depend_on_where_a_text_is_cut(monkeypatch):
+    from padrino.llm import toxicity
+
+    rng = np.random.default_rng(3)
+    texts = [rng.integers(0, toxicity.BUCKETS, (n, 2)).astype(np.int32) for n in (0, 1, 6, 7, 8, 9, 14, 60, 3)]
+    net = toxicity.train([t for t in texts], np.array([0.0, 1.0] * 4 + [1.0]), epochs=3)
+    joined, offsets = np.concatenate(texts), np.cumsum([0, *map(len, texts)])
+    whole = net.score(joined, offsets).tolist()
+    monkeypatch.setattr(toxicity, "WORDS_AT_ONCE", 7)
+    assert net.score(joined, offsets).tolist() == pytest.approx(whole, abs=1e-6)
