@@ -25,6 +25,7 @@ from padrino.sources import schemas
 from padrino.sources.snapshots import AppendStore, SnapshotStore
 from padrino.sources.tables import Tables
 from padrino.streaming import journeys as js
+from padrino.streaming.daily_counts import DailyCounts, placed_stream, progress_from_counts, strange_stream
 from padrino.streaming.sinks import AppendSink, UpsertSink
 
 
@@ -59,10 +60,19 @@ def _delivered(spark: SparkSession, t: Tables, root: str) -> Tables:
 def streaming_progress(spark: SparkSession, base_dir: str, rule: str = "alerts", state_dir: str | None = None) -> DataFrame:
     """Participant drop-off counts kept current from the journey stream.
 
-    Journeys that arrived before their driver was enrolled count as well.
+    Each run reads only journeys and alerts that arrived since the last one and adds them to stored
+    counts per driver and day.  Journeys that arrived before their driver was enrolled count as well.
     """
-    root = _state_dir(spark, state_dir, "progress")
-    return progress.journey_progress(_delivered(spark, current_tables(spark, base_dir, state_dir), root), rule=rule)
+    root = _state_dir(spark, state_dir, "daily_progress")
+    t = current_tables(spark, base_dir, state_dir)
+    placed = placed_stream(js.journey_stream(spark, t.path("ops_fac_journey")), t)
+    completed = DailyCounts(spark, f"{root}/completed")
+    run_available(placed.dropDuplicates(["sk_journey"]), completed, f"{root}/checkpoint-completed", mode="append")
+    alerts = js.totals_stream(spark, t.path("ops_fac_journeytotals"))
+    strange = DailyCounts(spark, f"{root}/strange-{rule}")
+    matched = strange_stream(placed, alerts, rule).dropDuplicates(["sk_journey"])
+    run_available(matched, strange, f"{root}/checkpoint-strange-{rule}", mode="append")
+    return progress_from_counts(t, completed, strange)
 
 
 def streaming_first_dropoffs(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -115,11 +125,13 @@ def streaming_ledger_dedup(spark: SparkSession, base_dir: str, state_dir: str |
     Two queries share the source: one hands every bonus id downstream the
     first time it is seen (its seen-id state survives restarts in the
     checkpoint), the other keeps the table of first rows by creation time,
-    then id, which is returned.
+    then id, which is returned.  With ``state_dir`` the legs that payment runs
+    appended there are part of the stream.
     """
     root = _state_dir(spark, state_dir, "ledger_dedup")
     t = current_tables(spark, base_dir)
-    source = js.ledger_stream(spark, t.path("referral_bonus_request"))
+    parts = f"{state_dir.rstrip('/')}/referral_bonus_request" if state_dir else None
+    source = js.ledger_stream(spark, t.path("referral_bonus_request"), parts)
     first_seen = js.ledger_first_seen_stream(source)
     passed = AppendSink(spark, f"{root}/passed", first_seen.schema)
     run_available(first_seen, passed, f"{root}/checkpoint-passed", mode="append")

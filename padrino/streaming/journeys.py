@@ -8,8 +8,9 @@ DataFrames, and keeps its running result in Spark's state store:
 * repeated rows are dropped by journey key without a watermark, so a row counts however
   late it arrives; the state keeps one key per completed journey;
 * counts and minima are incremental aggregations emitted in update mode;
-* participants are counted from the completed journeys delivered so far, which are kept as a table:
+* goals are looked for in the completed journeys delivered so far, which are kept as a table:
   drivers are enrolled after their first journeys, and alerts can follow a journey days later.
+  Progress is added up from counts per day instead, see :mod:`padrino.streaming.daily_counts`.
 
 Every function returns the streaming DataFrame to run; see
 :mod:`padrino.plans.streams` for running them to completion.
@@ -51,9 +52,21 @@ def journey_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(stream_path(spark, path))
 
 
-def ledger_stream(spark: SparkSession, path: str) -> DataFrame:
-    """The bonus ledger read as a file stream with its declared schema."""
-    return spark.readStream.schema(schemas.REFERRAL_BONUS_REQUEST).parquet(stream_path(spark, path))
+def totals_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Journey totals, which carry the alerts, read as a file stream with their declared schema."""
+    return spark.readStream.schema(schemas.OPS_FAC_JOURNEYTOTALS).parquet(stream_path(spark, path))
+
+
+def ledger_stream(spark: SparkSession, path: str, parts: str | None = None) -> DataFrame:
+    """The bonus ledger read as a file stream with its declared schema.
+
+    ``parts`` is the folder where payment runs append their legs; it may not exist yet.
+    """
+    reader = spark.readStream.schema(schemas.REFERRAL_BONUS_REQUEST)
+    rows = reader.parquet(stream_path(spark, path))
+    if parts is None:
+        return rows
+    return rows.unionByName(reader.parquet(f"{parts}/part=*").select(*rows.columns))
 
 
 def completed_stream(stream: DataFrame, t: Tables) -> DataFrame:
