@@ -63,10 +63,9 @@ def ledger_stream(spark: SparkSession, path: str, parts: str | None = None) -> D
     ``parts`` is the folder where payment runs append their legs; it may not exist yet.
     """
     reader = spark.readStream.schema(schemas.REFERRAL_BONUS_REQUEST)
-    rows = reader.parquet(stream_path(spark, path))
-    if parts is None:
-        return rows
-    return rows.unionByName(reader.parquet(f"{parts}/part=*").select(*rows.columns))
+    columns = schemas.REFERRAL_BONUS_REQUEST.fieldNames()
+    rows = reader.parquet(stream_path(spark, path)).select(*columns)
+    return rows if parts is None else rows.unionByName(reader.parquet(f"{parts}/part=*").select(*columns))
 
 
 def completed_stream(stream: DataFrame, t: Tables) -> DataFrame:
