@@ -1,9 +1,11 @@
 """Join documents whose sets of word shingles are alike, and group what is linked.
 
-Equal sets are one class from the start.  Two different sets can only reach the threshold
-if they share one of the few shingles that come first in a common order, rare ones first;
-shingles that occur once are never exchanged.  Sets connected by such shingles form small
-neighbourhoods.  In each, shingles are hashed into groups and a set becomes the point of its
+Equal sets are one class from the start.  With its shingles in the order of their hashes, a set
+is a ring of neighbouring pairs.  A shingle that only one of two sets has breaks at most one pair
+they would share, so similar sets share many pairs, while unrelated texts with a few common
+phrases share next to none.  Two different sets can only reach the threshold if they share one
+of the pairs that come first in a common order, rare ones first; pairs that occur once are never
+exchanged.  Sets connected by such pairs form small neighbourhoods, however large the corpus.  In each, shingles are hashed into groups and a set becomes the point of its
 group counts.  A packed R-tree over these points bounds the overlap of two sets by the sum of
 the smaller coordinates, and pairs that pass are compared exactly.  A pair that is connected
 already needs no comparison, so many copies of one text cost little more than one each.
@@ -18,15 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from padrino.llm.arrays import LOWER, Block, blocks, mix, pack, shingles, unpack, word_hashes, words
+from padrino.llm.arrays import LOWER, Block, blend, blocks, mix, pack, shingles, unpack, word_hashes, words
 from padrino.llm.components import connected_components
 from padrino.llm.frequent import frequent_values, may_hold
 from padrino.llm.storage import parts, stored
 
 BLOCK_BYTES = 1 << 20
 NOT_SPACE = r"[^\x20\x09-\x0D]"
-#: Shingle counts are taken for one in so many hash values; the others come last in the order.
-COUNTED = 4
+#: Pair counts are taken for one in so many hash values; the others come last in the order.
+COUNTED = 2
 GROUPS, LEAF = 32, 64
 #: Shingles of a neighbourhood handled by one task; larger ones are split and each pair of parts compared.
 SHINGLES_PER_PART = 4_000_000
@@ -48,13 +50,31 @@ def _single(flat: np.ndarray, at: np.ndarray, key: np.ndarray) -> tuple[np.ndarr
     return first, np.repeat(first, np.diff(at)), np.repeat(np.arange(len(key)), np.diff(at))
 
 
+def ring(flat: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Hash of each shingle with the next one of its row's sorted shingles; the last is followed by the first."""
+    following = np.append(flat[1:], flat[:1])
+    filled = np.diff(at) > 0
+    following[at[1:][filled] - 1] = flat[at[:-1][filled]]
+    return blend(flat, following)
+
+
 def prefix_edges(docs: DataFrame, size: int, percent: int, n: int) -> DataFrame:
-    """Pairs of set keys (``a``, ``b``) that connect all sets of similar length sharing a prefix shingle, found in ``n`` parts."""
+    """Pairs of set keys (``a``, ``b``) that connect all sets of similar length sharing a prefix element, found in ``n`` parts.
+
+    Elements are neighbouring shingles (see :func:`ring`): of a union of u shingles, sets that share s
+    have at least s - (u - s) in common.  At 50 percent or less this may be none, and single shingles serve.
+    """
     spark = docs.sparkSession
+    least = 2 * percent - 100 if percent > 50 else percent
 
-    def counted(block: Block) -> np.ndarray:
+    def elements(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Elements of the block's different sets, the row of each, and the rows' keys."""
         flat, at, key = _sets(block, size)
-        value = flat[_single(flat, at, key)[1]]
+        _, keep, row = _single(flat, at, key)
+        return (ring(flat, at) if percent > 50 else flat)[keep], row[keep], key
+
+    def counted(block: Block) -> np.ndarray:
+        value = elements(block)[0]
         return mix(value[value % np.uint64(COUNTED) == 0])
 
     shared = spark.sparkContext.broadcast(frequent_values(docs, counted, n, (2, 9)))
@@ -63,18 +83,17 @@ def prefix_edges(docs: DataFrame, size: int, percent: int, n: int) -> DataFrame:
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         twice, often = shared.value
         for block in blocks(batches, size=BLOCK_BYTES):
-            flat, at, key = _sets(block, size)
-            _, keep, row = _single(flat, at, key)
-            value, row = mix(flat[keep]), row[keep]
-            if not len(value):
+            element, row, key = elements(block)
+            if not len(element):
                 continue
+            value = mix(element)
             rank = may_hold(twice, value).astype(np.int8) + may_hold(often, value)
-            rank[flat[keep] % np.uint64(COUNTED) != 0] = 3
+            rank[element % np.uint64(COUNTED) != 0] = 3
             order = np.lexsort((value, rank, row))
             value, rank, row = value[order], rank[order], row[order]
             first = np.flatnonzero(np.concatenate([[True], row[1:] != row[:-1]]))
             count = np.diff(np.append(first, len(row)))
-            prefix = count - -(-count * percent // 100) + 1
+            prefix = count - -(-count * least // 100) + 1
             place = np.arange(len(row)) - np.repeat(first, count)
             use = (place < np.repeat(prefix, count)) & (rank > 0)
             value, own, length = value[use], key[row[use]], np.repeat(count, count)[use].astype(np.int32)
@@ -85,7 +104,7 @@ def prefix_edges(docs: DataFrame, size: int, percent: int, n: int) -> DataFrame:
         value, key, length = (unpack(table[c], t) for c, t in (("value", np.uint64), ("key", np.int64), ("length", np.int32)))
         order = np.lexsort((key, length, value))
         value, key, length = value[order], key[order], length[order].astype(np.int64)
-        # Similar sets are of similar length, so a gap in the sorted lengths separates what shares the shingle.
+        # Similar sets are of similar length, so a gap in the sorted lengths separates what shares the element.
         first = np.flatnonzero(np.concatenate([[True], (value[1:] != value[:-1]) | (100 * length[:-1] < percent * length[1:])]))
         centre = np.repeat(key[first], np.diff(np.append(first, len(key))))
         pairs = np.unique(np.column_stack([key, centre])[key != centre], axis=0)

@@ -122,6 +122,18 @@ def test_similar_groups(docs, rows, nothing, size, percent):
         assert one_of_each_group(nothing).count() == 0
 
 
+def test_common_phrases_do_not_join_unrelated_texts(spark):
+    from padrino.llm.components import connected_components
+    from padrino.llm.similar import prefix_edges
+
+    rng = random.Random(8)
+    texts = [" ".join(rng.choice("abcdefgh") for _ in range(80)) for _ in range(1000)]
+    texts += [texts[0] + " h", "a " + texts[0]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    sizes = [r["count"] for r in connected_components(prefix_edges(docs, 5, 80, 16)).groupBy("root").count().collect()]
+    assert 3 <= max(sizes) <= 20
+
+
 def test_near_copies_under_one_id(spark, rows):
     from padrino.llm.similar import one_of_each_group
 
