@@ -16,7 +16,7 @@ from padrino.llm.suffix_array import suffix_arrays
 
 LENGTH, RUN = 50, 16
 #: Symbols sorted at once; only the strings of a single minimiser can exceed it.
-SORTED_AT_ONCE = 1 << 20
+SORTED_AT_ONCE = 1 << 18
 
 SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
 
@@ -41,7 +41,7 @@ def earliest(data: np.ndarray, starts: np.ndarray, count: np.ndarray, text: np.n
     symbols[inside] = flat[inside].astype(np.int64) + 2
     last = np.append(text[1:] != text[:-1], True)
     symbols[(at + size)[last]] = 0
-    order = suffix_arrays(symbols, np.concatenate([[0], (at + size + 1)[last]]))
+    order = suffix_arrays(symbols, np.concatenate([[0], (at + size + 1)[last]]), LENGTH)
 
     windows = ranges(at, count)
     string = np.full(len(flat), -1)
@@ -77,10 +77,7 @@ def _repeated(found: Stretches, body: np.ndarray, ends: np.ndarray) -> tuple[np.
     first = np.cumsum(count) - count
     least = np.repeat(found.doc[one], count)
 
-    # Texts of similar length are sorted together: all advance at the same pace.
-    total = np.bincount(text, count + LENGTH).astype(np.int64)
     turn = np.flatnonzero(np.bincount(text)[text] > 1)
-    turn = turn[np.lexsort((text[turn], total[text[turn]]))]
     run = np.cumsum(count[turn] + LENGTH)
     edge = np.flatnonzero(np.append(text[turn][1:] != text[turn][:-1], True)) + 1
     at = 0

@@ -1,123 +1,47 @@
-"""Suffix arrays of many texts at once, by linear grouping.
+"""Suffix arrays of many texts at once, by prefix doubling.
 
-The construction sorts suffixes without renaming or recursion, in two phases.
-
-1. Suffixes are grouped by first symbol.  Groups are processed from the highest down.  For
-   each suffix of a group, the nearest earlier suffix that belongs to a lower group (its
-   previous smaller suffix) leaves its own group for a new one just above it, because its
-   Lyndon prefix grows by the processed group's; one that is reached from several members grows
-   by as many repetitions and goes higher.  In the end, a group holds the suffixes with the same
-   longest Lyndon prefix.
-2. What follows a suffix's Lyndon prefix is its next smaller suffix.  Going through the suffix
-   array from the front, each suffix puts those that it follows at the next free place of
-   their groups.
-
-All texts advance together, one group (or suffix) of each per step, so that the steps are
-numpy operations over thousands of texts rather than Python loops over symbols.
+Suffixes are first sorted by as many leading symbols as fit one number.  Then those that are
+still tied are sorted by the rank of what follows the part compared so far, which doubles it.
+Each round is a few numpy operations over the tied suffixes of all texts, and the number of
+rounds grows with the logarithm of the longest repeat, not with the length of a text.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-from padrino.llm.arrays import ranges
-
-
-def _group(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Phase 1: first place of each suffix's group, and each suffix's next smaller suffix."""
-    size = len(symbols)
-    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    key = text * (int(symbols.max()) + 1) + symbols
-    order = np.argsort(key, kind="stable")
-    place = np.empty(size, np.int64)
-    place[order] = np.arange(size)
-    new = np.concatenate([[True], key[order][1:] != key[order][:-1]])
-    first = np.flatnonzero(new)
-    start = np.empty(size, np.int64)
-    start[order] = np.repeat(first, np.diff(np.append(first, size)))
-    end = np.zeros(size, np.int64)
-    end[first] = np.append(first[1:], size)
-
-    none = size  # stands before and behind every text
-    left, right = np.arange(-1, size), np.arange(1, size + 2)
-    left[offsets[:-1]] = none
-    right[offsets[1:] - 1] = none
-    done = np.zeros(size + 1, bool)
-    moving = np.zeros(size, bool)
-    after = np.empty(size, np.int64)
 
-    base, top = offsets[:-1].copy(), offsets[1:].copy()
-    while len(top):
-        low = start[order[top - 1]]
-        group = order[ranges(low, top - low)]
-        after[group] = right[group]
-        done[group] = True
-        before, behind = left[group], right[group]
-        while (inside := done[before]).any():
-            before[inside] = left[before[inside]]
-        while (inside := done[behind]).any():
-            behind[inside] = right[behind[inside]]
-        left[behind], right[before] = before, behind
-        open_ = low > base
-        base, top = base[open_], low[open_]
-
-        reached = np.sort(before[before != none])
-        if not len(reached):
-            continue
-        at = np.flatnonzero(np.concatenate([[True], reached[1:] != reached[:-1]]))
-        times = np.diff(np.append(at, len(reached)))
-        reached = reached[at]
-        rank = np.argsort(start[reached] * (int(times.max()) + 1) + times)
-        reached, times = reached[rank], times[rank]
-        old = start[reached]
-        other = np.concatenate([[True], old[1:] != old[:-1]])
-        at = np.flatnonzero(other)
-        count = np.diff(np.append(at, len(old)))
-        tail = end[old[at]] - count
-        to = ranges(tail, count)
-        # Members that stand where the new groups go change places with those that leave.
-        moving[reached] = True
-        there = order[to]
-        stay = there[~moving[there]]
-        free = place[reached]
-        free = free[free < np.repeat(tail, count)]
-        order[free], place[stay] = stay, free
-        order[to], place[reached] = reached, to
-        moving[reached] = False
-        other[1:] |= times[1:] != times[:-1]
-        new = np.flatnonzero(other)
-        length = np.diff(np.append(new, len(old)))
-        end[old[at]] = tail
-        end[to[new]] = to[new] + length
-        start[reached] = np.repeat(to[new], length)
-    return start, after
-
-
-def suffix_arrays(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def suffix_arrays(symbols: np.ndarray, offsets: np.ndarray, depth: int | None = None) -> np.ndarray:
     """Suffix array of each text ``symbols[offsets[i]:offsets[i + 1]]``, one after the other.
 
-    Positions count from the start of ``symbols``.  Every text must end with a symbol that is
-    smaller than all its others.
+    Positions count from the start of ``symbols``, which are small numbers from 0 on.  Every text must
+    end with a symbol that is smaller than all its others.  With ``depth``, suffixes that agree in so
+    many symbols may stand in any order.
     """
-    if not len(symbols):
-        return np.zeros(0, np.int64)
-    start, after = _group(symbols, offsets)
     size = len(symbols)
-    order = np.argsort(after, kind="stable")
-    first = np.searchsorted(after[order], np.arange(size + 1))
-    out = np.empty(size, np.int64)
-    free = np.arange(size)
-    base, length = offsets[:-1], np.diff(offsets)
-    out[base] = offsets[1:] - 1
-    step = 0
-    while len(base):
-        now = out[base + step]
-        followed = order[ranges(first[now], first[now + 1] - first[now])]
-        group = start[followed]
-        out[free[group]] = followed
-        free[group] += 1
-        step += 1
-        open_ = length > step
-        if not open_.all():
-            base, length = base[open_], length[open_]
-    return out
+    if not size:
+        return np.zeros(0, np.int64)
+    bits = max(int(symbols.max()).bit_length(), 1)
+    have = max((63 - len(offsets).bit_length()) // bits, 1)
+    key = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    padded = np.append(symbols, np.zeros(have, symbols.dtype))
+    for k in range(have):
+        key = key << bits | padded[k : k + size]
+
+    # The rank of a suffix is the first place of those tied with it; ``open_`` are the places of ties.
+    order, rank, open_ = np.empty(size, np.int64), np.empty(size, np.int64), np.arange(size)
+    tied = open_
+    while True:
+        turn = np.argsort(key)
+        tied, key = tied[turn], key[turn]
+        new = np.concatenate([[True], key[1:] != key[:-1], [True]])
+        first = np.flatnonzero(new)
+        order[open_] = tied
+        rank[tied] = np.repeat(open_[first[:-1]], np.diff(first))
+        more = ~(new[:-1] & new[1:])
+        open_, tied = open_[more], tied[more]
+        if not len(open_) or (depth is not None and have >= depth):
+            return order
+        # Tied suffixes hold no end of a text in what was compared, so both go on within it.
+        key = rank[tied] * size + rank[tied + have]
+        have *= 2

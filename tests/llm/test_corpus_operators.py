@@ -70,6 +70,23 @@ def test_suffix_arrays_match_sorting():
     assert suffix_arrays(np.concatenate(texts), offsets).tolist() == want
 
 
+def test_suffix_array_of_one_long_text():
+    from time import process_time
+
+    from padrino.llm.suffix_array import suffix_arrays
+
+    line = np.random.default_rng(4).integers(2, 6, 120)
+    text = np.append(np.tile(np.append(line, 1), 3000), 0)
+    before = process_time()
+    order = suffix_arrays(text, np.array([0, len(text)]))
+    assert process_time() - before < 4
+    place = np.empty(len(text), np.int64)
+    place[order] = np.arange(len(text))
+    a, b = order[1:-1], order[2:]
+    assert order[0] == len(text) - 1 and np.array_equal(np.sort(order), np.arange(len(text)))
+    assert np.all((text[a] < text[b]) | ((text[a] == text[b]) & (place[a + 1] < place[b + 1])))
+
+
 def test_passages(docs, rows, nothing):
     from padrino.llm.passages import remove_repeated_passages
 
