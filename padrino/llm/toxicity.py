@@ -3,27 +3,36 @@
 Words are hashed to embeddings, each the sum of one for the word and one for its first
 letters, so that inflected forms share what is learned; filters of several widths slide over them, each filter
 keeps its largest response over the whole text, and a logistic layer turns these into a
-score.  The network is trained on the driver from the word ids of a bounded sample of labelled rows and
-scores every text inside Spark tasks, a few megabytes of text at a time.
+score.  The network learns from every labelled row: these are dealt out in parts of bounded
+size, each part improves the same weights on its own, and the mean of their changes starts the
+next pass.  Only sums of weights and counts reach the driver.  Texts are scored inside Spark
+tasks too, a few megabytes at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from copy import deepcopy
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 from padrino.llm.arrays import ALNUM, LOWER, blocks, mix, word_hashes, words
+from padrino.llm.storage import stored
 
 BUCKETS, SIZE, WIDTHS, FILTERS = 1 << 16, 8, (1, 2, 3), 6
 PREFIX_BYTES = 4
-#: At most so many labelled rows are used for training, a quarter of them toxic, and none longer than MAX_TRAIN_CHARS.
-TRAIN_ROWS, MAX_TRAIN_CHARS = 12_000, 50_000
+#: Passes over the labelled rows, and the text bytes of a part that learns on its own during a pass.
+PASSES, PART_BYTES = 8, 8 << 20
+#: Rows in which a sum of weights is exchanged.
+SLICES = 16
+#: Thresholds to choose from.
+GRID = np.linspace(0.5, 0.95, 46)
 WORDS_AT_ONCE = 1 << 18
 
 
@@ -116,23 +125,86 @@ def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 least[filled] = np.minimum.reduceat(pairs, offsets[filled])
             packed = [ids[i:j].astype(np.uint16).tobytes() for i, j in zip(offsets[:-1], offsets[1:])]
             label, lang = (rows.column(rows.schema.get_field_index(c)) for c in ("label", "lang"))
-            columns = [label.cast(pa.float64()), lang, pa.array(packed, pa.binary()), pa.array(least.view(np.int64))]
-            yield pa.RecordBatch.from_arrays(columns, ["label", "lang", "words", "least"])
+            part = rows.column(rows.schema.get_field_index("part"))
+            columns = [part, label.cast(pa.float64()), lang, pa.array(packed, pa.binary()), pa.array(least.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["part", "label", "lang", "words", "least"])
 
 
-def train(texts: list[np.ndarray], label: np.ndarray, epochs: int = 8, seed: int = 5) -> Network:
-    """Fit the network by stochastic gradients (Adam) on labelled texts, given as word ids.
+PART = "part int, label array<double>, lang array<string>, size array<int>, held array<boolean>, words binary"
+
+
+def gathered(table: pa.Table) -> pa.Table:
+    """One row for all labelled texts of a part.
+
+    A fifth of them is held back to choose thresholds.  Near copies mostly share their least
+    word-pair hash, which decides about it, so they are held back together.
+    """
+    size = pc.binary_length(table["words"]).to_numpy() // 4
+    least = table["least"].to_numpy().view(np.uint64)
+    table = table.take(np.lexsort((table["label"].to_numpy(), size, least)))
+    size = pc.binary_length(table["words"]).to_numpy() // 4
+    held = mix(table["least"].to_numpy().view(np.uint64) + np.uint64(1)) % np.uint64(5) == 0
+    kinds = [pa.int32(), pa.list_(pa.float64()), pa.list_(pa.string()), pa.list_(pa.int32()), pa.list_(pa.bool_()), pa.binary()]
+    values = [table["part"][0].as_py(), table["label"].to_pylist(), table["lang"].to_pylist(), size, held, b"".join(table["words"].to_pylist())]
+    return pa.table([pa.array([x], kind) for x, kind in zip(values, kinds)], ["part", "label", "lang", "size", "held", "words"])
+
+
+@dataclass
+class Part:
+    """Labelled texts that learn together."""
+
+    number: int
+    label: np.ndarray
+    lang: np.ndarray
+    texts: list[np.ndarray]
+
+    @staticmethod
+    def read(batches: Iterator[pa.RecordBatch], held: bool) -> Iterator[Part]:
+        """The parts in ``batches``, with the texts held back or the others."""
+        for batch in batches:
+            for at in range(len(batch)):
+                row = batch.slice(at, 1).to_pylist()[0]
+                texts = np.split(np.frombuffer(row["words"], np.uint16).reshape(-1, 2), np.cumsum(row["size"])[:-1])
+                pick = np.flatnonzero(np.array(row["held"], bool) == held)
+                yield Part(row["part"], np.array(row["label"])[pick], np.array(row["lang"], object)[pick], [texts[i] for i in pick])
+
+
+def total(parts: DataFrame, values: Callable[[Part], np.ndarray]) -> np.ndarray:
+    """Sum over all parts of the numbers that ``values`` finds in the texts to learn from."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = sum(values(part) for part in Part.read(batches, held=False))
+        if np.ndim(found):
+            cuts = [x.astype(np.float32).tobytes() for x in np.array_split(found, SLICES)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array(cuts, pa.binary())], ["slice", "sums"])
+
+    def join(table: pa.Table) -> pa.Table:
+        sums = sum(np.frombuffer(x, np.float32).astype(np.float64) for x in sorted(table["sums"].to_pylist()))
+        return pa.table({"slice": table["slice"][:1], "sums": pa.array([sums.tobytes()], pa.binary())})
+
+    rows = parts.mapInArrow(add, "slice int, sums binary").groupBy("slice").applyInArrow(join, "slice int, sums binary").collect()
+    return np.concatenate([np.zeros(0), *(np.frombuffer(r.sums) for r in sorted(rows))])
+
+
+def class_counts(texts: list[np.ndarray], label: np.ndarray) -> np.ndarray:
+    """For either label, in how many texts each id occurs, and the number of texts."""
+    hits = np.zeros((2, BUCKETS + 1))
+    for y, text in zip(label.astype(int), texts):
+        hits[y, np.unique(text)] += 1
+        hits[y, BUCKETS] += 1
+    return hits.ravel()
+
+
+def untrained(counts: np.ndarray, seed: int = 5) -> Network:
+    """The network that training starts from, given :func:`class_counts`.
 
     Embeddings start from small random values plus the smoothed log-odds of the document
     frequency in either class, of the word in the first place and of its first letters in
     the second, which the first two filters of each width read.
     """
     rng = np.random.default_rng(seed)
-    n = len(label)
-    hits = np.zeros((2, BUCKETS), np.int64)
-    for y, text in zip(label.astype(int), texts):
-        hits[y, np.unique(text)] += 1
-    odds = np.log((hits[1] + 0.5) / (label.sum() + 1)) - np.log((hits[0] + 0.5) / ((1 - label).sum() + 1))
+    hits, texts = counts.reshape(2, -1)[:, :-1], counts.reshape(2, -1)[:, -1]
+    odds = np.log((hits[1] + 0.5) / (texts[1] + 1)) - np.log((hits[0] + 0.5) / (texts[0] + 1))
     embedding = np.zeros((BUCKETS + 1, SIZE), np.float32)
     embedding[:-1] = rng.normal(0, 0.1, (BUCKETS, SIZE))
     odds = np.where(hits[0] + hits[1] >= 8, np.clip(odds, -4, 4), 0) / 4
@@ -144,13 +216,26 @@ def train(texts: list[np.ndarray], label: np.ndarray, epochs: int = 8, seed: int
         f[:, 1, 1] += 1.0
     net = Network(embedding, filters, np.zeros(len(WIDTHS) * FILTERS, np.float32), rng.normal(0, 0.3, len(WIDTHS) * FILTERS).astype(np.float32), 0.0)
     net.output[::FILTERS] = net.output[1::FILTERS] = 1.0
+    return net
+
+
+def train(texts: list[np.ndarray], label: np.ndarray, epochs: int = PASSES, seed: int = 5) -> Network:
+    """Fit a network on labelled texts, given as word ids."""
+    net = untrained(class_counts(texts, label), seed)
+    improve(net, texts, label, range(epochs), np.random.default_rng(seed))
+    return net
+
+
+def improve(net: Network, texts: list[np.ndarray], label: np.ndarray, passes: range, rng: np.random.Generator) -> None:
+    """Go through labelled texts by stochastic gradients (Adam) and change the network's weights in place."""
+    n, filters = len(label), net.filters
     net._training = True
     dense = [*filters, net.bias, net.output]
     state = [[np.zeros_like(p), np.zeros_like(p)] for p in dense]
     moment = np.zeros(BUCKETS + 1, np.float32)
     step = 0
-    for epoch in range(epochs):
-        rate = 0.02 * (1 - epoch / epochs) + 0.001
+    for epoch in passes:
+        rate = 0.02 * (1 - epoch / PASSES) + 0.001
         order = rng.permutation(n)
         for at in range(0, n, 64):
             pick = order[at : at + 64]
@@ -180,7 +265,6 @@ def train(texts: list[np.ndarray], label: np.ndarray, epochs: int = 8, seed: int
             change[touched == BUCKETS] = 0
             np.add.at(net.embedding, touched, -change)
     net._training = False
-    return net
 
 
 def _joined(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -190,55 +274,84 @@ def _joined(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit(labelled: DataFrame, seed: int = 5) -> Network:
-    """Train on the rows of ``labelled`` (``text``, ``label``, ``lang``), copies left out.
+    """Train on all rows of ``labelled`` (``text``, ``label``, ``lang``).
 
-    A fifth of the sample is set aside to calibrate, for each language, the threshold
+    A fifth of them is set aside to calibrate, for each language, the threshold
     that separates the labels best; languages with few toxic rows share a common one.
     Without rows of both labels every score is 0.
     """
-    sample = labelled.mapInArrow(coded, "label double, lang string, words binary, least long").toArrow()
-    label = np.array(sample["label"].to_pylist(), np.float64)
-    if len(set(label.tolist())) < 2:
+    spark = labelled.sparkSession
+    n = 1 + (labelled.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
+    dealt = labelled.withColumn("part", F.pmod(F.xxhash64(*labelled.columns), F.lit(n)).cast("int")).select("part", "text", "label", "lang")
+    rows = dealt.mapInArrow(coded, "part int, label double, lang string, words binary, least long")
+    parts = stored(rows.groupBy("part").applyInArrow(gathered, PART), "labelled")
+
+    counts = total(parts, lambda part: class_counts(part.texts, part.label))
+    if not len(counts) or not counts.reshape(2, -1)[:, -1].all():
         blank = [np.zeros((w, SIZE, FILTERS), np.float32) for w in WIDTHS]
         zeros = np.zeros(len(WIDTHS) * FILTERS, np.float32)
         return Network(np.zeros((BUCKETS + 1, SIZE), np.float32), blank, zeros, zeros, -30.0, {None: 0.5})
-    texts = [np.frombuffer(x.as_buffer(), np.uint16).reshape(-1, 2) for x in sample["words"]]
-    # Near copies mostly share their least word-pair hash; one of each group is enough.
-    filled = np.flatnonzero([len(t) > 0 for t in texts])
-    single = np.zeros(len(label), bool)
-    single[filled[np.unique(sample["least"].to_numpy()[filled], return_index=True)[1]]] = True
-    held = np.random.default_rng(seed).random(len(label)) < 0.2
-    rows = np.flatnonzero(~held & single)
-    held &= single
-    net = train([texts[r] for r in rows], label[rows], seed=seed)
-    score = np.zeros(len(label))
-    score[held] = net.score(*_joined([texts[r] for r in np.flatnonzero(held)]))
-    lang = np.array([x or "" for x in sample["lang"].to_pylist()])
-    net.thresholds = {None: _threshold(score[held], label[held])}
-    for name in set(lang[held].tolist()) - {""}:
-        of = held & (lang == name)
-        if min(label[of].sum(), (1 - label[of]).sum()) >= 20:
-            net.thresholds[name] = _threshold(score[of], label[of])
+    net = untrained(counts, seed)
+    for epoch in range(PASSES):
+        shared = spark.sparkContext.broadcast(net)
+        net = moved(net, total(parts, lambda part: changes(shared.value, part, epoch, seed)))
+    net.thresholds = thresholds(parts, net)
     return net
 
 
-def _threshold(score: np.ndarray, label: np.ndarray) -> float:
-    """The threshold with the fewest errors, a false alarm counting twice, between 0.5 and 0.95."""
-    grid = np.linspace(0.5, 0.95, 46)
-    cost = [2 * np.sum((score >= t) & (label == 0)) + np.sum((score < t) & (label == 1)) for t in grid]
-    return float(np.median(grid[np.array(cost) == min(cost)])) if len(score) else 0.5
+def changes(net: Network, part: Part, epoch: int, seed: int) -> np.ndarray:
+    """How one pass over a part changes the weights: embeddings, which of them changed, the other weights, and a one."""
+    own = deepcopy(net)
+    improve(own, part.texts, part.label, range(epoch, epoch + 1), np.random.default_rng([seed, epoch, part.number]))
+    embedding = own.embedding - net.embedding
+    dense = [a - b for a, b in zip([*own.filters, own.bias, own.output], [*net.filters, net.bias, net.output])]
+    return np.concatenate([embedding.ravel(), embedding.any(axis=1), *(x.ravel() for x in dense), [own.intercept - net.intercept, len(part.texts) > 0]])
+
+
+def moved(net: Network, change: np.ndarray) -> Network:
+    """The network after the mean change of all parts; an embedding takes the mean of those that changed it."""
+    embedding, often, rest = np.split(change, np.cumsum([net.embedding.size, len(net.embedding)]))
+    embedding = embedding.reshape(net.embedding.shape) / np.maximum(often, 1)[:, None]
+    rest, out = rest[:-1] / rest[-1], []
+    for old in (*net.filters, net.bias, net.output):
+        out.append((old + rest[: old.size].reshape(old.shape)).astype(np.float32))
+        rest = rest[old.size :]
+    return Network((net.embedding + embedding).astype(np.float32), out[:-2], out[-2], out[-1], net.intercept + float(rest[0]))
+
+
+def thresholds(parts: DataFrame, net: Network) -> dict[str | None, float]:
+    """Calibrated threshold of each language, and under None that of all texts held back."""
+    shared = parts.sparkSession.sparkContext.broadcast(net)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in Part.read(batches, held=True):
+            above = np.searchsorted(GRID, shared.value.score(*_joined(part.texts)), "right")
+            yield pa.RecordBatch.from_arrays([pa.array(part.lang, pa.string()), pa.array(part.label.astype(np.int32)), pa.array(above.astype(np.int32))], ["lang", "label", "above"])
+
+    found = parts.mapInArrow(place, "lang string, label int, above int").groupBy("lang", "label", "above").count().collect()
+    counts: dict[str | None, np.ndarray] = {None: np.zeros((2, len(GRID) + 1))}
+    for lang, label, above, n in found:
+        for name in {None, lang or None}:
+            counts.setdefault(name, np.zeros((2, len(GRID) + 1)))[label, above] += n
+    return {name: _threshold(x) for name, x in counts.items() if name is None or x.sum(1).min() >= 20}
+
+
+def _threshold(counts: np.ndarray) -> float:
+    """The threshold with the fewest errors, a false alarm counting twice, between 0.5 and 0.95.
+
+    ``counts`` has, for either label, how many texts reach none, one, two, ... of the thresholds.
+    """
+    if not counts.any():
+        return 0.5
+    cost = 2 * (counts[0].sum() - np.cumsum(counts[0])[:-1]) + np.cumsum(counts[1])[:-1]
+    return float(np.median(GRID[cost == cost.min()]))
 
 
-def training_rows(docs: DataFrame, labels: DataFrame, allowed: Column, train_rows: int = TRAIN_ROWS) -> DataFrame:
-    """A seeded sample of labelled documents: ids first, a quarter of them toxic, then their texts."""
+def training_rows(docs: DataFrame, labels: DataFrame, allowed: Column) -> DataFrame:
+    """All labelled documents with their texts; one with several labels is toxic if any says so."""
     labels = labels.where(allowed & F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
-    ids = None
-    for y, most in ((0, train_rows - train_rows // 4), (1, train_rows // 4)):
-        some = labels.where(F.col("toxic") == y).select("doc_id", F.col("toxic").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-        ids = some if ids is None else ids.unionByName(some)
-    # At most train_rows ids: small enough to broadcast.
-    texts = docs.where(F.length("text") <= MAX_TRAIN_CHARS).select("doc_id", "text", "lang")
-    return texts.join(F.broadcast(ids.dropDuplicates(["doc_id"])), "doc_id").select("text", "lang", "label", "doc_id").orderBy("doc_id", "text").drop("doc_id")
+    labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("label"))
+    return docs.select("doc_id", "text", "lang").join(labels, "doc_id")
 
 
 def score_documents(docs: DataFrame, net: Network) -> DataFrame:

@@ -262,6 +262,30 @@ def test_toxicity_on_held_out_rows(spark):
     assert all(0 <= r.score <= 1 for r in score_documents(empty, net).collect())
 
 
+def test_toxicity_learns_from_every_labelled_row(spark):
+    from padrino.llm.toxicity import training_rows
+
+    ids = spark.range(13_000).withColumnRenamed("id", "doc_id")
+    docs = ids.selectExpr("doc_id", "repeat('word ', if(doc_id = 5, 20000, 1)) text", "'en' lang")
+    labels = ids.selectExpr("doc_id", "cast(doc_id % 2 as int) toxic")
+    rows = training_rows(docs, labels, labels.doc_id != 7)
+    assert sorted(r.doc_id for r in rows.select("doc_id").collect()) == [i for i in range(13_000) if i != 7]
+
+
+def test_toxicity_learned_in_many_parts(spark, monkeypatch):
+    from padrino.llm import toxicity
+
+    monkeypatch.setattr(toxicity, "PART_BYTES", 20_000)
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(4))
+    made = [(i, " ".join([word() for _ in range(30)] + ["rudeword"] * (i % 4 == 0)), "en", float(i % 4 == 0)) for i in range(2000)]
+    table = spark.createDataFrame(made, "doc_id long, text string, lang string, label double")
+    net = toxicity.fit(table.where("doc_id < 1500"))
+    scored = toxicity.score_documents(table.where("doc_id >= 1500"), net).collect()
+    assert sum(r.toxic == (r.label == 1) for r in scored) >= 0.95 * len(scored)
+    assert set(net.thresholds) == {None, "en"}
+
+
 def test_toxicity_of_a_very_long_text_before_a_short_one():
     from padrino.llm.toxicity import BUCKETS, WORDS_AT_ONCE, train
 
