@@ -273,15 +273,17 @@ def _joined(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.zeros((0, 2), np.int32), *texts]), offsets
 
 
-def fit(labelled: DataFrame, seed: int = 5) -> Network:
-    """Train on all rows of ``labelled`` (``text``, ``label``, ``lang``).
+def fit(labelled: DataFrame, seed: int = 5, size: int | None = None) -> Network:
+    """Train on all rows of ``labelled`` (``text``, ``label``, ``lang``), ``size`` bytes of text (counted if not given).
 
     A fifth of them is set aside to calibrate, for each language, the threshold
     that separates the labels best; languages with few toxic rows share a common one.
     Without rows of both labels every score is 0.
     """
     spark = labelled.sparkSession
-    n = 1 + (labelled.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
+    if size is None:
+        size = labelled.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n = 1 + size // PART_BYTES
     dealt = labelled.withColumn("part", F.pmod(F.xxhash64(*labelled.columns), F.lit(n)).cast("int")).select("part", "text", "label", "lang")
     rows = dealt.mapInArrow(coded, "part int, label double, lang string, words binary, least long")
     parts = stored(rows.groupBy("part").applyInArrow(gathered, PART), "labelled")
@@ -384,7 +386,10 @@ def held_out() -> Column:
 def toxicity_network(spark: SparkSession, base_dir: str, docs: DataFrame | None = None) -> Network:
     """The network learned from the ``labels`` table, without the held-out fifth."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet") if docs is None else docs
-    return fit(training_rows(docs, spark.read.parquet(f"{base_dir}/labels.parquet"), ~held_out()))
+    labels = spark.read.parquet(f"{base_dir}/labels.parquet")
+    # Lengths are joined and added up first, so that the texts move only once.
+    lengths = training_rows(docs.withColumn("text", F.octet_length("text")), labels, ~held_out())
+    return fit(training_rows(docs, labels, ~held_out()), size=lengths.agg(F.sum("text")).first()[0] or 0)
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
