@@ -26,12 +26,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from padrino.llm.arrays import Block, blocks, ranges, ragged
+from padrino.llm.arrays import Block, blocks, ranges
 from padrino.llm.storage import new_folder, open_store
 
 END_ID = 2
 #: Text bytes encoded at once: distinct words of a block are encoded once.
-ENCODE_BYTES = 12 << 20
+ENCODE_BYTES = 4 << 20
 NO_ID = np.iinfo(np.int64).min
 
 
@@ -57,6 +57,8 @@ class Encoder:
     """Encodes each distinct piece once and remembers the ids of up to ``MOST`` pieces."""
 
     MOST = 1_000_000
+    #: Pieces given to the tokenizer at once; what it returns takes far more memory than their ids.
+    AT_ONCE = 4096
     _by_definition: dict[str, Encoder] = {}
 
     def __init__(self, definition: str):
@@ -76,9 +78,10 @@ class Encoder:
 
     def __call__(self, pieces: list[str]) -> list[bytes]:
         new = [x for x in pieces if x not in self.known]
-        found = {
-            x: array("I", y.ids).tobytes() for x, y in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))
-        }
+        found = {}
+        for at in range(0, len(new), self.AT_ONCE):
+            part = new[at : at + self.AT_ONCE]
+            found.update((x, array("I", y.ids).tobytes()) for x, y in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)))
         out = [self.known.get(x) or found.get(x, b"") for x in pieces]
         if len(self.known) < self.MOST:
             self.known.update(found)
@@ -88,7 +91,8 @@ class Encoder:
 def encode(block: Block, encoder: Encoder) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of the block's texts and each row's end offset."""
     at, rows = word_pieces(block)
-    pieces = ragged(block.data, at[:-1], at[1:], pa.large_string()).dictionary_encode()
+    # The pieces follow each other without gaps, so the block's own bytes serve as their text.
+    pieces = pa.Array.from_buffers(pa.large_string(), len(at) - 1, [None, pa.py_buffer(at), pa.py_buffer(block.data)]).dictionary_encode()
     ids = encoder(pieces.dictionary.to_pylist())
     length = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
     flat = np.frombuffer(b"".join(ids), np.uint32)

@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string"
@@ -248,6 +249,25 @@ def test_licenses_of_notices_wrapped_over_lines(spark):
     assert [(r.labels, r.score) for r in found] == [("bsd", 1.0), ("mit", 1.0), ("", 0.0), ("", 0.0), ("", 0.0), ("cc-by-nc", 1.0)]
 
 
+def test_encoding_takes_little_more_memory_than_its_texts():
+    import tracemalloc
+
+    from padrino.llm.arrays import blocks
+    from padrino.llm.token_files import Encoder, encode
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = Encoder(file.read())
+    text = ("a" * 60 + " ") * 50_000
+    (block,) = blocks(iter([pa.record_batch({"text": [text]})]))
+    tracemalloc.start()
+    ids, ends = encode(block, encoder)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert ends.tolist() == [len(ids)]
+    assert peak < 12 * len(text)
+
+
 def test_toxicity_on_held_out_rows(spark):
     from padrino.llm.toxicity import fit, score_documents
 
