@@ -23,12 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 from padrino.llm.arrays import ALNUM, LOWER, blocks, mix, word_hashes, words
+from padrino.llm.frequent import frequent_values, may_hold
 from padrino.llm.storage import stored
 
 BUCKETS, SIZE, WIDTHS, FILTERS = 1 << 16, 8, (1, 2, 3), 6
 PREFIX_BYTES = 4
 #: Passes over the labelled rows, and the text bytes of a part that learns on its own during a pass.
 PASSES, PART_BYTES = 8, 8 << 20
+#: Parts in which the bitmap of labelled rows is put together (a power of two).
+BITMAP_PARTS = 256
 #: Rows in which a sum of weights is exchanged.
 SLICES = 16
 #: Thresholds to choose from.
@@ -124,29 +127,32 @@ def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(filled):
                 least[filled] = np.minimum.reduceat(pairs, offsets[filled])
             packed = [ids[i:j].astype(np.uint16).tobytes() for i, j in zip(offsets[:-1], offsets[1:])]
-            label, lang = (rows.column(rows.schema.get_field_index(c)) for c in ("label", "lang"))
-            part = rows.column(rows.schema.get_field_index("part"))
-            columns = [part, label.cast(pa.float64()), lang, pa.array(packed, pa.binary()), pa.array(least.view(np.int64))]
-            yield pa.RecordBatch.from_arrays(columns, ["part", "label", "lang", "words", "least"])
+            rows = rows.drop_columns(["text"])
+            columns = [*rows.columns, pa.array(packed, pa.binary()), pa.array(least.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, [*rows.schema.names, "words", "least"])
 
 
+CODED = "part int, label double, lang string, words binary, least long"
 PART = "part int, label array<double>, lang array<string>, size array<int>, held array<boolean>, words binary"
 
 
 def gathered(table: pa.Table) -> pa.Table:
-    """One row for all labelled texts of a part.
+    """One row for all labelled texts of a part, none without texts.
 
     A fifth of them is held back to choose thresholds.  Near copies mostly share their least
     word-pair hash, which decides about it, so they are held back together.
     """
+    names = ["part", "label", "lang", "size", "held", "words"]
+    kinds = [pa.int32(), pa.list_(pa.float64()), pa.list_(pa.string()), pa.list_(pa.int32()), pa.list_(pa.bool_()), pa.binary()]
+    if not len(table):
+        return pa.schema(zip(names, kinds)).empty_table()
     size = pc.binary_length(table["words"]).to_numpy() // 4
     least = table["least"].to_numpy().view(np.uint64)
     table = table.take(np.lexsort((table["label"].to_numpy(), size, least)))
     size = pc.binary_length(table["words"]).to_numpy() // 4
     held = mix(table["least"].to_numpy().view(np.uint64) + np.uint64(1)) % np.uint64(5) == 0
-    kinds = [pa.int32(), pa.list_(pa.float64()), pa.list_(pa.string()), pa.list_(pa.int32()), pa.list_(pa.bool_()), pa.binary()]
     values = [table["part"][0].as_py(), table["label"].to_pylist(), table["lang"].to_pylist(), size, held, b"".join(table["words"].to_pylist())]
-    return pa.table([pa.array([x], kind) for x, kind in zip(values, kinds)], ["part", "label", "lang", "size", "held", "words"])
+    return pa.table([pa.array([x], kind) for x, kind in zip(values, kinds)], names)
 
 
 @dataclass
@@ -273,21 +279,22 @@ def _joined(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.zeros((0, 2), np.int32), *texts]), offsets
 
 
-def fit(labelled: DataFrame, seed: int = 5, size: int | None = None) -> Network:
-    """Train on all rows of ``labelled`` (``text``, ``label``, ``lang``), ``size`` bytes of text (counted if not given).
+def fit(labelled: DataFrame, seed: int = 5) -> Network:
+    """Train on all rows of ``labelled`` (``text``, ``label``, ``lang``), see :func:`learn`."""
+    n = 1 + (labelled.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
+    part = F.pmod(F.xxhash64(*labelled.columns), F.lit(n)).cast("int").alias("part")
+    rows = labelled.select(part, F.col("label").cast("double").alias("label"), "lang", "text").mapInArrow(coded, CODED)
+    return learn(stored(rows.groupBy("part").applyInArrow(gathered, PART), "labelled"), seed)
+
+
+def learn(parts: DataFrame, seed: int = 5) -> Network:
+    """Train on labelled texts dealt out in parts.
 
     A fifth of them is set aside to calibrate, for each language, the threshold
     that separates the labels best; languages with few toxic rows share a common one.
     Without rows of both labels every score is 0.
     """
-    spark = labelled.sparkSession
-    if size is None:
-        size = labelled.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n = 1 + size // PART_BYTES
-    dealt = labelled.withColumn("part", F.pmod(F.xxhash64(*labelled.columns), F.lit(n)).cast("int")).select("part", "text", "label", "lang")
-    rows = dealt.mapInArrow(coded, "part int, label double, lang string, words binary, least long")
-    parts = stored(rows.groupBy("part").applyInArrow(gathered, PART), "labelled")
-
+    spark = parts.sparkSession
     counts = total(parts, lambda part: class_counts(part.texts, part.label))
     if not len(counts) or not counts.reshape(2, -1)[:, -1].all():
         blank = [np.zeros((w, SIZE, FILTERS), np.float32) for w in WIDTHS]
@@ -353,7 +360,47 @@ def training_rows(docs: DataFrame, labels: DataFrame, allowed: Column) -> DataFr
     """All labelled documents with their texts; one with several labels is toxic if any says so."""
     labels = labels.where(allowed & F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    return docs.select("doc_id", "text", "lang").join(labels, "doc_id")
+    return docs.join(labels, "doc_id")
+
+
+def labelled_parts(docs: DataFrame, labels: DataFrame, allowed: Column) -> DataFrame:
+    """All :func:`training_rows` dealt out in parts, as :func:`fit` deals them.
+
+    Each labelled text moves once, straight to its part, and few others move at all.  Which part a
+    row belongs to follows from a hash of the row with its label.  Ids and hashes are joined with the
+    labels first; a bitmap of these hashes then tells which texts may be labelled, and within
+    the part the joined ids decide.
+    """
+    docs = docs.select("doc_id", "text", "lang")
+    hashes = [F.xxhash64(*docs.columns, F.lit(y).cast(labels.schema["toxic"].dataType)).alias(f"hash{y}") for y in (0, 1)]
+    short = training_rows(docs.select("doc_id", F.octet_length("text").alias("size"), *hashes), labels, allowed)
+    own = F.when(F.col("label") == 1, F.col("hash1")).otherwise(F.col("hash0"))
+    known = stored(short.select("doc_id", F.col("label").cast("double").alias("label"), own.alias("hash"), "size"), "labelled-ids")
+    n = 1 + (known.agg(F.sum("size")).first()[0] or 0) // PART_BYTES
+    hashed = known.select("hash", F.lit("").alias("text"))
+    (bitmap,) = frequent_values(hashed, lambda block: block.rows.column(0).to_numpy().view(np.uint64), BITMAP_PARTS, least=(1,))
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for y in (0, 1):
+                value = batch.column(3 + y).to_numpy()
+                met = may_hold(shared.value, value.view(np.uint64))
+                rows = batch.select(["doc_id", "lang", "text"]).filter(pa.array(met))
+                part, label = pa.array((value[met] % n).astype(np.int32)), pa.array(np.full(len(rows), float(y)))
+                yield pa.RecordBatch.from_arrays([part, label, *rows.columns], ["part", "label", *rows.schema.names])
+
+    def match(texts: pa.Table, known: pa.Table) -> pa.Table:
+        right = [
+            pc.and_(pc.equal(texts["label"], y), pc.is_in(texts["doc_id"], known["doc_id"].filter(pc.equal(known["label"], y))))
+            for y in (0.0, 1.0)
+        ]
+        return gathered(texts.filter(pc.or_(*right)))
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    texts = docs.select("*", *hashes).mapInArrow(lambda batches: coded(pick(batches)), f"part int, label double, doc_id {kind}, lang string, words binary, least long")
+    known = known.select(F.pmod("hash", F.lit(n)).cast("int").alias("part"), "doc_id", "label")
+    return stored(texts.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(match, PART), "labelled")
 
 
 def score_documents(docs: DataFrame, net: Network) -> DataFrame:
@@ -387,9 +434,7 @@ def toxicity_network(spark: SparkSession, base_dir: str, docs: DataFrame | None
     """The network learned from the ``labels`` table, without the held-out fifth."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet") if docs is None else docs
     labels = spark.read.parquet(f"{base_dir}/labels.parquet")
-    # Lengths are joined and added up first, so that the texts move only once.
-    lengths = training_rows(docs.withColumn("text", F.octet_length("text")), labels, ~held_out())
-    return fit(training_rows(docs, labels, ~held_out()), size=lengths.agg(F.sum("text")).first()[0] or 0)
+    return learn(labelled_parts(docs, labels, ~held_out()))
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:

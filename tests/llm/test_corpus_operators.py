@@ -306,6 +306,38 @@ def test_toxicity_learned_in_many_parts(spark, monkeypatch):
     assert set(net.thresholds) == {None, "en"}
 
 
+def test_toxicity_parts_hold_every_labelled_text_and_move_no_other(spark, monkeypatch):
+    from padrino.llm import toxicity
+
+    monkeypatch.setattr(toxicity, "PART_BYTES", 2_000)
+    moved = spark.sparkContext.accumulator(0)
+    coded = toxicity.coded
+
+    def counted(batches):
+        for batch in coded(batches):
+            moved.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(toxicity, "coded", counted)
+    ids = spark.range(3_000).withColumnRenamed("id", "doc_id")
+    docs = ids.selectExpr("doc_id", "if(doc_id = 30, null, concat('word', doc_id)) text", "if(doc_id = 60, null, 'en') lang")
+    docs = docs.union(docs.where("doc_id = 90"))
+    labels = ids.where("doc_id % 10 = 0").selectExpr("doc_id", "cast(doc_id % 20 = 0 as int) toxic")
+    labels = labels.union(spark.createDataFrame([(10, 1), (20, None), (None, 1)], "doc_id long, toxic int"))
+    parts = toxicity.labelled_parts(docs, labels, labels.doc_id != 50).collect()
+    assert len(parts) > 1
+    assert moved.value < 310
+    found = sorted((y, x) for part in parts for y, x in zip(part.label, _cut(part.words, part.size)))
+    rows = toxicity.training_rows(docs, labels, labels.doc_id != 50).select("text", "label").collect()
+    ids_of = lambda text: next(toxicity.word_ids(pa.record_batch({"text": [text or ""]})))[0].astype(np.uint16).tobytes()
+    assert found == sorted((float(r.label), ids_of(r.text)) for r in rows)
+
+
+def _cut(words, sizes):
+    ends = 4 * np.cumsum(sizes)
+    return [bytes(words[end - 4 * size : end]) for end, size in zip(ends, sizes)]
+
+
 def test_toxicity_of_a_very_long_text_before_a_short_one():
     from padrino.llm.toxicity import BUCKETS, WORDS_AT_ONCE, train
 
