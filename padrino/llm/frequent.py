@@ -20,7 +20,22 @@ FILTER_BITS = 28
 BLOCK_BYTES = 2 << 20
 
 
-def frequent_values(docs: DataFrame, values: Callable[[Block], np.ndarray], n: int, least: Sequence[int] = (2,)) -> list[np.ndarray]:
+class Bitmap(np.ndarray):
+    """Bits packed into bytes, compressed when pickled.
+
+    Every machine keeps a file of what is broadcast to it.  In a small corpus most bits are
+    clear, and a compressed bitmap takes room in proportion to the corpus.
+    """
+
+    def __reduce__(self) -> tuple:
+        return _restored, (zlib.compress(self.tobytes(), 1),)
+
+
+def _restored(compressed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(compressed), np.uint8)
+
+
+def frequent_values(docs: DataFrame, values: Callable[[Block], np.ndarray], n: int, least: Sequence[int] = (2,)) -> list[Bitmap]:
     """For each count in ``least``, a bitmap set for every value that occurs at least so often.
 
     ``values`` gives a block's 64-bit hash values, spread evenly over ``n`` (a power of two) parts.  Tasks sort and pack them by
@@ -53,7 +68,7 @@ def frequent_values(docs: DataFrame, values: Callable[[Block], np.ndarray], n: i
     out = np.zeros((len(least), n, 1 << (FILTER_BITS - log - 3)), np.uint8)
     for row in marked.toLocalIterator():
         out[:, row.part] = np.frombuffer(zlib.decompress(row.bits), np.uint8).reshape(len(least), -1)
-    return list(out.reshape(len(least), -1))
+    return list(out.reshape(len(least), -1).view(Bitmap))
 
 
 def may_hold(bitmap: np.ndarray, values: np.ndarray) -> np.ndarray:

@@ -110,7 +110,10 @@ def prefix_edges(docs: DataFrame, size: int, percent: int, n: int) -> DataFrame:
         pairs = np.unique(np.column_stack([key, centre])[key != centre], axis=0)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    return docs.mapInArrow(emit, "part int, value binary, key binary, length binary").groupBy("part").applyInArrow(star, "a long, b long")
+    packed = docs.mapInArrow(emit, "part int, value binary, key binary, length binary")
+    edges = stored(packed.groupBy("part").applyInArrow(star, "a long, b long"), "prefix-edges")
+    shared.destroy()
+    return edges
 
 
 class PointTree:
@@ -233,6 +236,7 @@ def _linked(docs: DataFrame, size: int, percent: int) -> DataFrame:
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     linked = connected_components(tasks.groupBy("task", "i", "j").applyInArrow(connect, "a long, b long"))
+    bits.destroy()
     classes = weight.join(linked, F.col("key") == F.col("node"), "left").select("key", "first", F.coalesce("root", "key").alias("root"))
     smallest = classes.groupBy("root").agg(F.min("first").alias("component"))
     named = classes.join(smallest, "root").select(F.col("key").alias("set"), "component", "root")

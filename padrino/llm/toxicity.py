@@ -304,6 +304,7 @@ def learn(parts: DataFrame, seed: int = 5) -> Network:
     for epoch in range(PASSES):
         shared = spark.sparkContext.broadcast(net)
         net = moved(net, total(parts, lambda part: changes(shared.value, part, epoch, seed)))
+        shared.destroy()
     net.thresholds = thresholds(parts, net)
     return net
 
@@ -338,6 +339,7 @@ def thresholds(parts: DataFrame, net: Network) -> dict[str | None, float]:
             yield pa.RecordBatch.from_arrays([pa.array(part.lang, pa.string()), pa.array(part.label.astype(np.int32)), pa.array(above.astype(np.int32))], ["lang", "label", "above"])
 
     found = parts.mapInArrow(place, "lang string, label int, above int").groupBy("lang", "label", "above").count().collect()
+    shared.destroy()
     counts: dict[str | None, np.ndarray] = {None: np.zeros((2, len(GRID) + 1))}
     for lang, label, above, n in found:
         for name in {None, lang or None}:
@@ -400,7 +402,9 @@ def labelled_parts(docs: DataFrame, labels: DataFrame, allowed: Column) -> DataF
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("*", *hashes).mapInArrow(lambda batches: coded(pick(batches)), f"part int, label double, doc_id {kind}, lang string, words binary, least long")
     known = known.select(F.pmod("hash", F.lit(n)).cast("int").alias("part"), "doc_id", "label")
-    return stored(texts.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(match, PART), "labelled")
+    dealt = stored(texts.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(match, PART), "labelled")
+    shared.destroy()
+    return dealt
 
 
 def score_documents(docs: DataFrame, net: Network) -> DataFrame:

@@ -152,6 +152,27 @@ def test_common_phrases_do_not_join_unrelated_texts(spark):
     assert 3 <= max(sizes) <= 20
 
 
+def test_broadcast_values_take_little_disk_and_are_removed(spark, docs):
+    import pickle
+
+    from padrino.llm.arrays import mix
+    from padrino.llm.frequent import frequent_values, may_hold
+    from padrino.llm.similar import similar_groups
+    from padrino.llm.toxicity import fit
+
+    values = mix(np.arange(1000, dtype=np.uint64))
+    (bitmap,) = frequent_values(docs, lambda block: values, 16, least=(1,))
+    sent = pickle.dumps(bitmap)
+    assert len(sent) < 1 << 20
+    assert np.array_equal(pickle.loads(sent), bitmap) and may_hold(pickle.loads(sent), values).all()
+
+    folder = spark.sparkContext._temp_dir
+    before = set(os.listdir(folder))
+    similar_groups(docs, 3, 90)
+    fit(docs.selectExpr("text", "doc_id % 2 as label", "lang"))
+    assert set(os.listdir(folder)) <= before
+
+
 def test_near_copies_under_one_id(spark, rows):
     from padrino.llm.similar import one_of_each_group
 
